@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import events, marts, payloads
+from stationflow.operators import events, forecasts, history, marts, payloads, quality
 from stationflow.sources.tables import read_input
 
 DEFAULT_RUN_TS = "2026-04-01 06:00:00"
@@ -108,3 +108,127 @@ def dashboard_tiles(
     spark: SparkSession, data_dir: str, start=DASHBOARD_START, end=DASHBOARD_END, run_ts=DEFAULT_RUN_TS
 ) -> DataFrame:
     return marts.dashboard_tiles(staging_events(spark, data_dir, run_ts), start, end)
+
+
+# -- quality and monitoring -------------------------------------------------------
+
+URL_TEMPLATE = "https://wx.example.invalid/v1/forecast?latitude={lat}&longitude={lon}&timezone={tz}"
+ARCHIVE_START = "2026-01-01"
+ARCHIVE_END = "2026-03-31"
+
+
+def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "weather_sites")
+
+
+def duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_raw_keys(_raw(spark, data_dir))
+
+
+def validate_loaded_tables(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Row-count checks of raw, hourly, daily and final plus the duplicate-key warning.
+
+    The report is returned as data; ``quality.raise_on_empty`` turns an empty
+    table into an error when the caller needs the run to stop.
+    """
+    hourly = hourly_flatten(spark, data_dir, run_ts)
+    return quality.validate_loaded(
+        _raw(spark, data_dir),
+        hourly,
+        events.daily_rollup(hourly, run_ts),
+        events.final_union(hourly, _forecasts(spark, data_dir), run_ts),
+    )
+
+
+def test_weather_models(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    staging = staging_events(spark, data_dir, run_ts)
+    return quality.weather_model_tests(
+        staging,
+        marts.daily_summary(staging),
+        marts.temp_trends(marts.daily_means(staging)),
+        marts.location_summary(staging),
+    )
+
+
+def stage_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stage_batch_check(read_input(spark, data_dir, "payload_batch"))
+
+
+def location_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.location_identity_conflicts(_raw(spark, data_dir))
+
+
+def ingest_freshness(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    latest = payloads.with_problem_reason(payloads.latest_payload_per_location(raw))
+    return quality.ingest_freshness(_sites(spark, data_dir), raw, latest, run_ts)
+
+
+def orphan_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_forecasts(_forecasts(spark, data_dir), _sites(spark, data_dir))
+
+
+def missing_ingest_days(spark: SparkSession, data_dir: str, start=ARCHIVE_START, end=ARCHIVE_END) -> DataFrame:
+    return quality.missing_ingest_days(_sites(spark, data_dir), _raw(spark, data_dir), start, end)
+
+
+def request_urls(spark: SparkSession, data_dir: str, template: str = URL_TEMPLATE) -> DataFrame:
+    return quality.request_urls(_sites(spark, data_dir), template)
+
+
+# -- forecasts ------------------------------------------------------------------
+
+BIAS_CUTOFF = "2026-03-15 00:00:00"
+
+
+def latest_forecast_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.latest_forecast_per_hour(_forecasts(spark, data_dir))
+
+
+def paired_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.paired_forecast_errors(_forecasts(spark, data_dir), payloads.hourly_history(_raw(spark, data_dir)))
+
+
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.forecast_error_by_lead(paired_forecast_errors(spark, data_dir))
+
+
+def forecast_bias_correction(spark: SparkSession, data_dir: str, cutoff=BIAS_CUTOFF) -> DataFrame:
+    return forecasts.forecast_bias_correction(paired_forecast_errors(spark, data_dir), cutoff)
+
+
+def temperature_quantiles_by_location(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return forecasts.temperature_quantiles_by_location(staging_events(spark, data_dir, run_ts))
+
+
+def daily_distinct_places(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return forecasts.daily_distinct_places(staging_events(spark, data_dir, run_ts))
+
+
+# -- history --------------------------------------------------------------------
+
+AS_OF = "2026-03-31 00:00:00"
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "final_history")
+
+
+def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.current_history(_history(spark, data_dir))
+
+
+def history_as_of(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return history.history_as_of(_history(spark, data_dir), as_of)
+
+
+def history_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_change_counts(_history(spark, data_dir))
+
+
+def snapshot_key_conflicts(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return history.snapshot_key_conflicts(final_union(spark, data_dir, run_ts))
+
+
+def snapshot_first_run(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return history.snapshot_first_run(final_union(spark, data_dir, run_ts), run_ts)
