@@ -7,7 +7,7 @@ inside the JVM without a Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Payload arrays under ``hourly`` and the hourly column each one feeds.
@@ -34,9 +34,11 @@ OK = "ok"
 # Wall-clock time text: YYYY-MM-DDTHH:MM with optional :SS, no zone or offset.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
 
-# Variant type names of JSON numbers and of JSON null.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_NULL_TYPE = "VOID"
+# Type names ``schema_of_variant`` gives a whole array.  Numbers of mixed kinds
+# widen to one numeric element type; any other element kind makes the element
+# type STRING, BOOLEAN, OBJECT, ARRAY or VARIANT.  VOID means only nulls.
+_NUMBER_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$"
+_TEXT_ARRAY = r"^ARRAY<(STRING|VOID)>$"
 
 
 def parse_document(text: Column) -> Column:
@@ -44,46 +46,69 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def _array(doc: Column, name: str) -> Column:
-    # NULL when the key is absent, JSON null or not an array.
-    return F.try_variant_get(doc, f"$.hourly.{name}", "array<variant>")
+_HOURLY_FIELDS = "struct<" + ", ".join(f"{name}: variant" for name in PAYLOAD_ARRAYS) + ">"
 
 
-def _bad_time(element: Column) -> Column:
-    text = F.variant_get(element, "$", "string")
-    well_formed = (F.schema_of_variant(element) == "STRING") & text.rlike(TIME_PATTERN)
-    real_time = text.try_cast("timestamp_ntz").isNotNull()
-    return ~F.is_variant_null(element) & ~(well_formed & real_time)
+def add_problem_reason(df: DataFrame, text: str = "response_json") -> DataFrame:
+    """Add ``_doc`` (the parsed document) and ``reason``, its first validation problem.
 
-
-def _bad_value(element: Column) -> Column:
-    kind = F.schema_of_variant(element)
-    return ~((kind == _NULL_TYPE) | kind.rlike(_NUMBER_TYPE))
-
-
-def problem_reason(doc: Column) -> Column:
-    """First validation reason of a parsed document, or NULL when it can be flattened."""
-    hourly_kind = F.schema_of_variant(F.try_variant_get(doc, "$.hourly", "variant"))
-    arrays = [_array(doc, name) for name in PAYLOAD_ARRAYS]
-    sizes = [F.size(a) for a in arrays]
+    ``reason`` is NULL for a document that can be flattened.  Each array's
+    type and length are computed once, in their own projection, and the
+    element types come from one ``schema_of_variant`` per array (numbers of
+    mixed kinds widen to one numeric type), so only time text is examined
+    element by element.
+    """
+    hourly = F.try_variant_get(F.col("_doc"), "$.hourly", _HOURLY_FIELDS)
+    staged = df.withColumn("_doc", parse_document(F.col(text))).withColumn("_hourly", hourly)
+    kinds = {
+        f"_kind_{i}": F.schema_of_variant(F.col(f"_hourly.{name}")) for i, name in enumerate(PAYLOAD_ARRAYS)
+    }
+    sizes = {
+        f"_size_{i}": F.array_size(F.try_variant_get(F.col(f"_hourly.{name}"), "$", "array<variant>"))
+        for i, name in enumerate(PAYLOAD_ARRAYS)
+    }
+    staged = staged.withColumns({**kinds, **sizes})
+    kind = [F.col(k) for k in kinds]
+    size = [F.col(n) for n in sizes]
     missing = F.lit(False)
-    for a in arrays:
-        missing = missing | a.isNull()
+    for k in kind:
+        missing = missing | ~F.coalesce(k.startswith("ARRAY<"), F.lit(False))
     unequal = F.lit(False)
-    for s in sizes[1:]:
-        unequal = unequal | (s != sizes[0])
+    for n in size[1:]:
+        unequal = unequal | (n != size[0])
+    times = F.variant_get(F.col(f"_hourly.{TIME_ARRAY}"), "$", "array<string>")
+    bad_text = F.exists(
+        times, lambda t: t.isNotNull() & (~t.rlike(TIME_PATTERN) | t.try_cast("timestamp_ntz").isNull())
+    )
     bad_value = F.lit(False)
-    for a in arrays[1:]:
-        bad_value = bad_value | F.exists(a, _bad_value)
-    return (
-        F.when(doc.isNull(), F.lit(NOT_JSON))
-        .when(hourly_kind.isNull() | ~hourly_kind.startswith("OBJECT"), F.lit(NO_HOURLY))
+    for k in kind[1:]:
+        bad_value = bad_value | ~k.rlike(_NUMBER_ARRAY)
+    reason = (
+        F.when(F.col("_doc").isNull(), F.lit(NOT_JSON))
+        .when(F.col("_hourly").isNull(), F.lit(NO_HOURLY))
         .when(missing, F.lit(MISSING_ARRAY))
         .when(unequal, F.lit(UNEQUAL_LENGTHS))
-        .when(sizes[0] == 0, F.lit(EMPTY))
-        .when(F.exists(arrays[0], _bad_time), F.lit(BAD_TIME))
+        .when(size[0] == 0, F.lit(EMPTY))
+        .when(~kind[0].rlike(_TEXT_ARRAY) | bad_text, F.lit(BAD_TIME))
         .when(bad_value, F.lit(BAD_VALUE))
     )
+    return staged.withColumn("reason", reason).drop("_hourly", *kinds, *sizes)
+
+
+def valid_hours(reason: Column, doc: Column) -> Column:
+    """Position and hour struct of each array element of a valid document (for ``posexplode``).
+
+    Invalid documents give NULL, so the generator emits nothing for them.
+    Rows are chosen by the generator rather than by a filter: a filter on
+    ``reason`` would be pushed below the projections and re-parse each
+    document for every reference.
+    """
+    return F.when(reason.isNull(), hourly_arrays(doc))
+
+
+def problem_of(reason: Column) -> Column:
+    """One-element array with the reason of an invalid document (for ``explode``)."""
+    return F.when(reason.isNotNull(), F.array(reason))
 
 
 def hourly_arrays(doc: Column) -> Column:

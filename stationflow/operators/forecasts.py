@@ -175,3 +175,74 @@ def forecast_bias_correction(pairs: DataFrame, cutoff, shrink: float = 24.0) ->
         later["obs_temp_c"],
         (later["pred_temp_c"] - F.coalesce(bias["_bias"], F.lit(0.0))).alias("corrected_temp_c"),
     )
+
+
+# -- a learned hourly forecaster ---------------------------------------------------
+
+FORECASTER_NAME = "level-shape"
+SHAPE_DAYS = 14
+
+
+def fit_level_shape(history: DataFrame, cutoff, shape_days: int = SHAPE_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Fit a per-place forecaster on observations before ``cutoff``.
+
+    The model has two parts, both plain aggregations:
+
+    * level: the mean temperature of the place's most recent observed day
+      (falling back to the place's mean over all training rows);
+    * shape: per clock hour, the mean deviation of the hour from its day's
+      mean over the last ``shape_days`` days, i.e. the diurnal cycle.
+
+    Co-located stations are averaged first.  Returns ``(levels, shapes)``.
+    """
+    cut = ntz(cutoff)
+    train = history.where(
+        (F.col("obs_ts_utc") < cut) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    hourly = (
+        train.where(F.col("temp_c").isNotNull())
+        .groupBy("lat", "lon", F.to_date("obs_ts_utc").alias("day"), F.hour("obs_ts_utc").alias("hour"))
+        .agg(F.avg("temp_c").alias("t"))
+    )
+    days = hourly.groupBy("lat", "lon", "day").agg(F.avg("t").alias("day_mean"))
+    overall = train.agg(F.avg("temp_c").alias("_global"))
+    levels = (
+        train.groupBy("lat", "lon")
+        .agg(F.avg("temp_c").alias("_place_mean"))
+        .join(days.groupBy("lat", "lon").agg(F.max_by("day_mean", "day").alias("_last_day")), ["lat", "lon"], "left")
+        .select("lat", "lon", F.coalesce("_last_day", "_place_mean", overall.scalar()).alias("level"))
+    )
+    recent = F.col("day") >= F.date_sub(F.to_date(cut), shape_days)
+    shapes = (
+        hourly.where(recent)
+        .join(days, ["lat", "lon", "day"])
+        .groupBy("lat", "lon", "hour")
+        .agg(F.avg(F.col("t") - F.col("day_mean")).alias("shape"))
+    )
+    return levels, shapes
+
+
+def forecast_level_shape(
+    levels: DataFrame, shapes: DataFrame, issued, first_hour, last_hour, version: str = f"{SHAPE_DAYS}d"
+) -> DataFrame:
+    """Hourly forecasts from ``first_hour`` to ``last_hour`` for every fitted place.
+
+    Each place expands to its own hours (a generator, not a cross join); the
+    prediction is the place's level plus the shape of the clock hour (0 when
+    that hour was never observed).
+    """
+    grid = levels.select(
+        "lat",
+        "lon",
+        "level",
+        F.explode(F.sequence(ntz(first_hour), ntz(last_hour), F.expr("INTERVAL 1 HOUR"))).alias("forecast_ts_utc"),
+    ).withColumn("hour", F.hour("forecast_ts_utc"))
+    return grid.join(shapes, ["lat", "lon", "hour"], "left").select(
+        "forecast_ts_utc",
+        ntz(issued).alias("issued_ts_utc"),
+        "lat",
+        "lon",
+        (F.col("level") + F.coalesce("shape", F.lit(0.0))).alias("pred_temp_c"),
+        F.lit(FORECASTER_NAME).alias("model_name"),
+        F.lit(version).alias("model_version"),
+    )

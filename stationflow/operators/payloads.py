@@ -83,18 +83,19 @@ def latest_payload_per_location(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_problem_reason(raw: DataFrame, doc_column: str = "_doc") -> DataFrame:
-    """Add the parsed document and its first validation reason (NULL when valid)."""
-    return raw.withColumn(doc_column, P.parse_document(F.col("response_json"))).withColumn(
-        "reason", P.problem_reason(F.col(doc_column))
-    )
+def with_problem_reason(raw: DataFrame) -> DataFrame:
+    """Add the parsed document ``_doc`` and its first validation reason (NULL when valid)."""
+    return P.add_problem_reason(raw)
+
+
+def problem_rows(checked: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and reason of each checked document that fails validation."""
+    return checked.select(*keep, F.explode(P.problem_of(F.col("reason"))).alias("reason"))
 
 
 def payload_problems(raw: DataFrame) -> DataFrame:
     """One row per archived document that cannot be flattened, with its first reason."""
-    return with_problem_reason(raw).where(F.col("reason").isNotNull()).select(
-        "location_name", "ingest_ts_utc", "reason"
-    )
+    return problem_rows(with_problem_reason(raw), ["location_name", "ingest_ts_utc"])
 
 
 def payload_problem_summary(raw: DataFrame) -> DataFrame:
@@ -112,11 +113,10 @@ def payload_problem_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def _explode_hours(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per array position of valid parsed documents (``_doc``)."""
-    return docs.select(
-        *keep, F.posexplode(P.hourly_arrays(F.col("_doc"))).alias("_pos", "_hour")
-    ).select(*keep, "_pos", "_hour.*")
+def _explode_hours(checked: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per array position of each valid checked document."""
+    hours = P.valid_hours(F.col("reason"), F.col("_doc"))
+    return checked.select(*keep, F.posexplode(hours).alias("_pos", "_hour")).select(*keep, "_pos", "_hour.*")
 
 
 HOURLY_MEASURES = list(P.MEASURE_ARRAYS.values())
@@ -130,8 +130,7 @@ def flatten_hourly(latest: DataFrame, run_ts) -> DataFrame:
     older documents.  Times keep their wall clock; values pass through without
     unit conversion; ``load_ts_utc`` is ``run_ts``.
     """
-    valid = with_problem_reason(latest).where(F.col("reason").isNull())
-    hours = _explode_hours(valid, ["location_name", "lat", "lon"])
+    hours = _explode_hours(with_problem_reason(latest), ["location_name", "lat", "lon"])
     return hours.select(
         "location_name", "obs_ts_utc", "lat", "lon", *HOURLY_MEASURES, ntz(run_ts).alias("load_ts_utc")
     )
@@ -148,20 +147,22 @@ def hourly_history(raw: DataFrame) -> DataFrame:
     time and coordinates, which is rare; it is carried only for those rows, so
     the hourly aggregation does not move document text.
     """
-    keyed = raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull())
     tie_keys = ["location_name", "ingest_ts_utc", "lat", "lon"]
+    keyed = raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).select(
+        *tie_keys, "response_json"
+    )
     shared = (
         keyed.groupBy(*tie_keys)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
         .select(*tie_keys, F.lit(True).alias("_shared"))
     )
-    docs = with_problem_reason(keyed).where(F.col("reason").isNull())
-    docs = docs.join(shared, [docs[k].eqNullSafe(shared[k]) for k in tie_keys], "left").select(
-        *[docs[c] for c in ["location_name", "ingest_ts_utc", "lat", "lon", "_doc"]],
-        F.when(shared["_shared"], docs["response_json"]).alias("_tie_text"),
+    d, s = keyed.alias("d"), shared.alias("s")
+    docs = d.join(s, [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in tie_keys], "left").select(
+        *[F.col(f"d.{c}") for c in [*tie_keys, "response_json"]],
+        F.when(F.col("s._shared"), F.col("d.response_json")).alias("_tie_text"),
     )
-    hours = _explode_hours(docs, ["location_name", "ingest_ts_utc", "lat", "lon", "_tie_text"]).where(
+    hours = _explode_hours(with_problem_reason(docs), [*tie_keys, "_tie_text"]).where(
         F.col("obs_ts_utc").isNotNull()
     )
     order = [

@@ -26,16 +26,18 @@ def _has_key() -> F.Column:
     return F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_batch(batch: DataFrame, batch_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows to apply and quarantined rows with a reason.
 
     Identical rows count once.  Rows whose document is not JSON are
     quarantined as ``not_json``; every row of a non-NULL key carrying more
     than one distinct (lat, lon, document) is quarantined as
-    ``conflicting_key``.
+    ``conflicting_key``.  With ``batch_col``, rows hold several batches and
+    each batch is judged on its own.
     """
-    rows = batch.select(*KEY, "lat", "lon", "response_json").distinct()
-    variants = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
+    per_batch = [batch_col] if batch_col else []
+    rows = batch.select(*per_batch, *KEY, "lat", "lon", "response_json").distinct()
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*per_batch, *KEY))
     judged = rows.withColumn(
         "reason",
         F.when(F.try_parse_json("response_json").isNull(), F.lit("not_json")).when(
@@ -78,16 +80,43 @@ def apply_batch(archive: DataFrame, applied: DataFrame) -> DataFrame:
 def upsert(archive: DataFrame, batch: DataFrame) -> DataFrame:
     """Split the batch, then apply its accepted rows to the archive."""
     applied, _ = split_batch(batch)
-    return apply_batch(archive, applied)
+    return apply_batch(archive, applied.select(*KEY, *UPDATED))
+
+
+def upsert_in_order(archive: DataFrame, batches: DataFrame, batch_col: str) -> DataFrame:
+    """The archive after upserting several batches one after another, in ``batch_col`` order.
+
+    Applying upserts in sequence leaves each key with the values of the last
+    batch that carried it (a key quarantined in a batch is not carried by it),
+    and adds every batch's NULL-key rows.  That is computed in one pass: each
+    batch is judged on its own, a max-by aggregate picks the last accepted row
+    of every key, and the archive is rewritten once instead of once per batch.
+    """
+    applied, _ = split_batch(batches, batch_col)
+    last = (
+        applied.where(_has_key())
+        .groupBy(*KEY)
+        .agg(F.max_by(F.struct(*UPDATED), F.col(batch_col)).alias("_last"))
+        .select(*KEY, *[F.col(f"_last.{c}").alias(c) for c in UPDATED])
+    )
+    unkeyed = applied.where(~_has_key()).select(*KEY, *UPDATED)
+    return apply_batch(archive, last.unionByName(unkeyed))
+
+
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON rendering: equal rows, equal digests."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
 
 
 def same_bag(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One boolean row: the two DataFrames hold the same rows with the same counts."""
-    cols = left.columns
-    l_counts = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    r_counts = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    cond = [l_counts[c].eqNullSafe(r_counts[c]) for c in cols] + [l_counts["_n"] == r_counts["_n"]]
-    unmatched = l_counts.join(r_counts, cond, "full_outer").where(
-        l_counts["_n"].isNull() | r_counts["_n"].isNull()
+    """One boolean row: the two DataFrames hold the same rows with the same counts.
+
+    Rows are compared by digest, so the shuffle moves 32 bytes per distinct
+    row instead of the documents.
+    """
+    l_counts = left.groupBy(row_digest(left).alias("_row")).agg(F.count(F.lit(1)).alias("_left"))
+    r_counts = right.groupBy(row_digest(right).alias("_row")).agg(F.count(F.lit(1)).alias("_right"))
+    unmatched = l_counts.join(r_counts, "_row", "full_outer").where(
+        ~F.col("_left").eqNullSafe(F.col("_right"))
     )
     return unmatched.agg((F.count(F.lit(1)) == 0).alias("same"))

@@ -75,9 +75,7 @@ def transform(spark: SparkSession, wh: Warehouse, run_ts) -> int:
     """
     latest = payloads.with_problem_reason(payloads.latest_payload_per_location(read(spark, wh.raw)))
     refresh(
-        latest.where(F.col("reason").isNotNull()).select("location_name", "ingest_ts_utc", "reason"),
-        wh.transform_quarantine,
-        allow_empty=True,
+        payloads.problem_rows(latest, ["location_name", "ingest_ts_utc"]), wh.transform_quarantine, allow_empty=True
     )
     if read(spark, wh.raw).where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).isEmpty():
         raise EmptyRefreshError("the archive has no usable row")
@@ -162,6 +160,22 @@ def snapshot_final(spark: SparkSession, wh: Warehouse, run_ts, check_cols=None)
     return refresh(merged, wh.final_history, allow_empty=True, ddl=schemas.HISTORY)
 
 
+# -- forecasts --------------------------------------------------------------------
+
+
+def publish_forecasts(spark: SparkSession, wh: Warehouse, new: DataFrame) -> int:
+    """Write model forecasts into ``forecast``, replacing the same model's same issue.
+
+    Rows already in the table for a (model, version, issue time) present in
+    ``new`` are dropped first, so publishing twice gives one copy.
+    """
+    issues = new.select("model_name", "model_version", "issued_ts_utc").distinct()
+    current = read(spark, wh.forecast)
+    kept = current.join(issues, ["model_name", "model_version", "issued_ts_utc"], "left_anti")
+    stamped = new.withColumn("load_ts_utc", F.col("issued_ts_utc"))
+    return refresh(kept.unionByName(stamped), wh.forecast, allow_empty=True, ddl=schemas.FORECASTS)
+
+
 # -- the daily run ------------------------------------------------------------------
 
 STEPS = ["ingest", "transform", "union", "validate", "marts", "tests", "snapshot"]

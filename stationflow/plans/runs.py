@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz
-from stationflow.operators import events, payloads, upsert
+from stationflow.operators import events, forecasts, payloads, upsert
 from stationflow.plans import jobs
 from stationflow.plans.queries import DEFAULT_RUN_TS, final_union, hourly_flatten
 from stationflow.sources.tables import new_database, read, read_input, refresh
@@ -75,29 +75,20 @@ UPSERT_BACKFILL_END = "2026-03-31"
 def upsert_batches_in_order(
     spark: SparkSession, data_dir: str, start=UPSERT_BACKFILL_START, end=UPSERT_BACKFILL_END
 ) -> DataFrame:
-    """Backfill the archive day by day: each later ingest day is its own batch.
+    """Backfill the archive with each ingest day from ``start`` to ``end`` as its own batch.
 
-    The archive starts as the rows ingested before ``start``; each day's batch
-    is applied under the upsert rules and the archive is written after every
-    day, so each step reads a short plan from stored files.
+    The archive starts as the rows ingested before ``start``.  Batches are
+    applied in day order under the upsert rules, each with its own quarantine
+    (see ``upsert.upsert_in_order``); the archive is written once.  Rows
+    without an ingest time take no part.
     """
     wh = _warehouse(spark)
     raw = read_input(spark, data_dir, "weather_payloads").where(F.col("ingest_ts_utc").isNotNull())
-    first, last = date.fromisoformat(str(start)), date.fromisoformat(str(end))
-    refresh(raw.where(F.to_date("ingest_ts_utc") < F.lit(first)), wh.raw, allow_empty=True, ddl=schemas.RAW)
-    refresh(
-        raw.where(F.to_date("ingest_ts_utc").between(F.lit(first), F.lit(last))),
-        wh.backfill_source,
-        allow_empty=True,
-        ddl=schemas.RAW,
-    )
-    source = read(spark, wh.backfill_source)
-    day = first
-    while day <= last:
-        batch = source.where(F.to_date("ingest_ts_utc") == F.lit(day))
-        applied, _ = upsert.split_batch(batch)
-        refresh(upsert.apply_batch(read(spark, wh.raw), applied), wh.raw, allow_empty=True, ddl=schemas.RAW)
-        day += timedelta(days=1)
+    day = F.to_date("ingest_ts_utc")
+    first, last = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
+    archive = raw.where(day < first)
+    batches = raw.where(day.between(first, last)).withColumn("_batch_day", day)
+    refresh(upsert.upsert_in_order(archive, batches, "_batch_day"), wh.raw, allow_empty=True, ddl=schemas.RAW)
     return read(spark, wh.raw)
 
 
@@ -200,3 +191,29 @@ def daily_weather_run(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS)
     )
 
 
+
+
+FORECAST_CUTOFF = "2026-03-29 00:00:00"
+FORECAST_LAST_HOUR = "2026-03-30 23:00:00"
+
+
+def train_temperature_forecaster(
+    spark: SparkSession, data_dir: str, cutoff=FORECAST_CUTOFF, last_hour=FORECAST_LAST_HOUR
+) -> DataFrame:
+    """Fit the level-and-shape forecaster on history before ``cutoff`` and publish forecasts.
+
+    The forecasts (issued at ``cutoff``, hourly up to ``last_hour``) are
+    written into the forecast table next to the supplied forecasts, replacing
+    earlier rows of the same model and issue time; the published rows are
+    returned.
+    """
+    wh = _warehouse(spark)
+    _seed(spark, wh, data_dir, {"forecast": "weather_forecasts"})
+    levels, shapes = forecasts.fit_level_shape(payloads.hourly_history(read_input(spark, data_dir, "weather_payloads")), cutoff)
+    new = forecasts.forecast_level_shape(levels, shapes, cutoff, cutoff, last_hour)
+    jobs.publish_forecasts(spark, wh, new)
+    return (
+        read(spark, wh.forecast)
+        .where((F.col("model_name") == forecasts.FORECASTER_NAME) & (F.col("issued_ts_utc") == ntz(cutoff)))
+        .select("forecast_ts_utc", "issued_ts_utc", "lat", "lon", "pred_temp_c", "model_name", "model_version")
+    )
