@@ -19,8 +19,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from this environment; they must import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
     scratch = tempfile.mkdtemp(prefix="stationflow-test-")
     session = build_session(
         "local[4]",
