@@ -19,7 +19,7 @@ RAW_KEY = ["location_name", "ingest_ts_utc"]
 PAYLOAD_COLUMNS = ["location_name", "ingest_ts_utc", "lat", "lon", "response_json"]
 
 
-def _asc_nulls_last(*cols: str) -> list[Column]:
+def asc_nulls_last_fields(*cols: str) -> list[Column]:
     # Struct fields compare NULL as smallest; a leading null flag puts NULLs last.
     fields = []
     for c in cols:
@@ -73,7 +73,7 @@ def latest_payload_per_location(raw: DataFrame) -> DataFrame:
     Rows need a location name and an ingest time.  Greatest ``ingest_ts_utc``
     wins; ties go to the smallest lat, lon and document text, NULLs last.
     """
-    order = [ntz_micros(F.col("ingest_ts_utc")) * -1, *_asc_nulls_last("lat", "lon", "response_json")]
+    order = [ntz_micros(F.col("ingest_ts_utc")) * -1, *asc_nulls_last_fields("lat", "lon", "response_json")]
     best = pick_min(order, PAYLOAD_COLUMNS[1:])
     return (
         raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull())
@@ -167,7 +167,7 @@ def hourly_history(raw: DataFrame) -> DataFrame:
     )
     order = [
         ntz_micros(F.col("ingest_ts_utc")) * -1,
-        *_asc_nulls_last("lat", "lon", "_tie_text"),
+        *asc_nulls_last_fields("lat", "lon", "_tie_text"),
         F.col("_pos"),
     ]
     values = ["lat", "lon", *HOURLY_MEASURES, "ingest_ts_utc"]
