@@ -29,6 +29,23 @@ def daily_rollup(hourly: DataFrame, run_ts) -> DataFrame:
     )
 
 
+def daily_history(hourly_history: DataFrame) -> DataFrame:
+    """Daily weather per location over the merged hourly history.
+
+    Rows with NULL lat or lon are dropped.  Same rules as ``daily_rollup``,
+    plus ``hours``, the number of hourly rows in the day.
+    """
+    kept = hourly_history.dropna(subset=["lat", "lon"]).withColumn("date", F.to_date("obs_ts_utc"))
+    return kept.groupBy("location_name", "date", "lat", "lon").agg(
+        F.max("temp_c").alias("temp_max"),
+        F.min("temp_c").alias("temp_min"),
+        F.avg("temp_c").alias("temp_mean"),
+        F.coalesce(F.sum("precip_mm"), F.lit(0.0)).alias("precip_total"),
+        F.avg("wind_speed_ms").alias("wind_speed_avg"),
+        F.count(F.lit(1)).alias("hours"),
+    )
+
+
 def daily_table_rows(daily: DataFrame) -> DataFrame:
     """The daily table as stored: the rollup without lat and lon, nothing merged."""
     return daily.select(*schemas.column_names(schemas.DAILY))

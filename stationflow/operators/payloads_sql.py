@@ -50,6 +50,11 @@ def _reason(j: str) -> str:
     END"""
 
 
+def document_reason(column: str) -> str:
+    """SQL expression: first validation reason of the JSON text in ``column``, NULL if valid."""
+    return _reason(column)
+
+
 # Every archive row with its first validation reason (NULL when valid).
 PAYLOAD_REASONS_CTE = f"""payload_reasons AS (
   SELECT *, {_reason('response_json')} AS reason FROM weather_payloads
@@ -102,14 +107,17 @@ def _flatten(source: str, keep: str) -> str:
   ) arrays, unnest(range(len(times))) AS r(i)"""
 
 
-# Hourly rows of each location's newest document, when that document is valid.
-HOURLY_FLATTEN_CTE = f"""{LATEST_PER_LOCATION_CTE},
-hourly_flatten AS (
+# Hourly rows of each location's newest document, when that document is valid
+# (needs latest_per_location).
+HOURLY_FLATTEN_PART = f"""hourly_flatten AS (
   SELECT location_name, obs_ts_utc, lat, lon, temp_c, rel_humidity_pct, wind_speed_ms, precip_mm,
          TIMESTAMP '2026-04-01 06:00:00' AS load_ts_utc
   FROM ({_flatten('SELECT * FROM latest_per_location', 'location_name, lat, lon')})
 )"""
 
+HOURLY_FLATTEN_CTE = f"""{LATEST_PER_LOCATION_CTE},
+{HOURLY_FLATTEN_PART}"""
+
 HOURLY_FLATTEN_SQL = f"""WITH {HOURLY_FLATTEN_CTE}
 SELECT * FROM hourly_flatten"""
 
@@ -130,3 +138,10 @@ HOURLY_HISTORY_CTE = f"""hourly_history AS (
 
 HOURLY_HISTORY_ALL_PAYLOADS_SQL = f"""WITH {HOURLY_HISTORY_CTE}
 SELECT * FROM hourly_history"""
+
+DAILY_HISTORY_ALL_PAYLOADS_SQL = f"""WITH {HOURLY_HISTORY_CTE}
+SELECT location_name, CAST(obs_ts_utc AS DATE) AS date, lat, lon,
+       max(temp_c) AS temp_max, min(temp_c) AS temp_min, avg(temp_c) AS temp_mean,
+       coalesce(sum(precip_mm), 0.0) AS precip_total, avg(wind_speed_ms) AS wind_speed_avg, count(*) AS hours
+FROM hourly_history WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY 1, 2, 3, 4"""

@@ -54,6 +54,10 @@ def hourly_history_all_payloads(spark: SparkSession, data_dir: str) -> DataFrame
     return payloads.hourly_history(_raw(spark, data_dir))
 
 
+def daily_history_all_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.daily_history(payloads.hourly_history(_raw(spark, data_dir)))
+
+
 # -- hourly, daily and events ---------------------------------------------------
 
 
