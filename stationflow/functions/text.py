@@ -7,7 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "1970-01-01 00:00:00"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -25,18 +24,32 @@ def date_lit(value: str | date) -> Column:
 
 
 def ntz_micros(col: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (no zone shift)."""
-    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), col)
+    """Microseconds since 1970-01-01 of a zone-less timestamp.
+
+    The wall-clock fields are read as UTC explicitly, so the result does not
+    depend on the session time zone (whose daylight-saving gaps would shift
+    or merge wall-clock times).
+    """
+    instant = F.make_timestamp(
+        F.year(col),
+        F.month(col),
+        F.dayofmonth(col),
+        F.hour(col),
+        F.minute(col),
+        F.extract(F.lit("SECOND"), col),
+        F.lit("UTC"),
+    )
+    return F.unix_micros(instant)
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours, as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(MICROS_PER_HOUR))
+    return (ntz_micros(end) - ntz_micros(start)) / F.lit(float(MICROS_PER_HOUR))
 
 
 def whole_hours_floor(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, rounded down (negative if ``end`` is earlier)."""
-    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    return F.floor((ntz_micros(end) - ntz_micros(start)) / F.lit(MICROS_PER_HOUR)).cast("bigint")
 
 
 def timestamp_text(col: Column) -> Column:
