@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_root, same_bags
+from compare import same_bags
+from conftest import data_root
 from helpers import G1_DOCUMENT, raw_frame
 from pyspark.sql import functions as F
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, data_root
+from compare import assert_same_rows
+from conftest import data_root
 
 from stationflow.operators import (
     events_sql,

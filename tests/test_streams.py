@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import data_root, same_bags
+from compare import same_bags
+from conftest import data_root
 from pyspark.sql import functions as F
 
 from stationflow import schemas
