@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import payload as P
 from stationflow.functions.text import ntz, ntz_micros
+from stationflow.operators.sizing import broadcast_if_small
 
 RAW_KEY = ["location_name", "ingest_ts_utc"]
 PAYLOAD_COLUMNS = ["location_name", "ingest_ts_utc", "lat", "lon", "response_json"]
@@ -145,13 +146,15 @@ def hourly_history(raw: DataFrame) -> DataFrame:
 
     Document text only decides between documents that share location, ingest
     time and coordinates, which is rare; it is carried only for those rows, so
-    the hourly aggregation does not move document text.
+    the hourly aggregation does not move document text.  The set of such keys
+    is measured and broadcast when small, so the archive's documents are not
+    shuffled to find them.
     """
     tie_keys = ["location_name", "ingest_ts_utc", "lat", "lon"]
     keyed = raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).select(
         *tie_keys, "response_json"
     )
-    shared = (
+    shared = broadcast_if_small(
         keyed.groupBy(*tie_keys)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)

@@ -4,10 +4,10 @@ The archive key is (location name, ingest time).  A batch row whose key
 matches archive rows overwrites their document, lat and lon and keeps their
 ingest id and URL; other batch rows are added.  NULL key parts never match.
 
-The batch is small next to the archive.  The join gives Spark the batch as
-the build side: when its size estimate is under the broadcast threshold the
-archive is not shuffled, and beyond it Spark falls back to a shuffle join
-(adaptive execution re-checks the real size at run time).
+The batch is small next to the archive.  Its size is measured first; when it
+fits under the broadcast threshold it is broadcast, and neither the archive's
+rows nor its keys are shuffled.  Beyond the threshold the joins stay shuffle
+joins.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.operators.sizing import broadcast_if_small
 
 RAW_COLUMNS = schemas.column_names(schemas.RAW)
 KEY = ["location_name", "ingest_ts_utc"]
@@ -57,14 +58,18 @@ def apply_batch(archive: DataFrame, applied: DataFrame) -> DataFrame:
     id and URL.  Archive rows without a match stay, repeats included.
     """
     keyed = applied.where(_has_key())
-    incoming = keyed.select(*KEY, *[F.col(c).alias(f"_new_{c}") for c in UPDATED], F.lit(True).alias("_hit"))
+    incoming = broadcast_if_small(
+        keyed.select(*KEY, *[F.col(c).alias(f"_new_{c}") for c in UPDATED], F.lit(True).alias("_hit"))
+    )
     updated = archive.join(incoming, KEY, "left").select(
         *[
             F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED else F.col(c)
             for c in RAW_COLUMNS
         ]
     )
-    added = applied.join(archive.select(*KEY).where(_has_key()), KEY, "left_anti")
+    # Keys of the batch already in the archive: at most one row per batch key.
+    matched = archive.select(*KEY).join(incoming.select(*KEY), KEY, "left_semi").distinct()
+    added = applied.join(matched, KEY, "left_anti")
     added = added.select(
         F.lit(None).cast("string").alias("ingest_id"),
         "ingest_ts_utc",
