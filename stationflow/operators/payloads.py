@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import payload as P
 from stationflow.functions.text import ntz, ntz_micros
-from stationflow.operators.sizing import broadcast_if_small
+from stationflow.operators.sizing import broadcast_if_small, spread_for_parsing
 
 RAW_KEY = ["location_name", "ingest_ts_utc"]
 PAYLOAD_COLUMNS = ["location_name", "ingest_ts_utc", "lat", "lon", "response_json"]
@@ -96,13 +96,13 @@ def problem_rows(checked: DataFrame, keep: list[str]) -> DataFrame:
 
 def payload_problems(raw: DataFrame) -> DataFrame:
     """One row per archived document that cannot be flattened, with its first reason."""
-    return problem_rows(with_problem_reason(raw), ["location_name", "ingest_ts_utc"])
+    return problem_rows(with_problem_reason(spread_for_parsing(raw)), ["location_name", "ingest_ts_utc"])
 
 
 def payload_problem_summary(raw: DataFrame) -> DataFrame:
     """Per location and reason (``ok`` for valid documents): document count and share."""
     counted = (
-        with_problem_reason(raw)
+        with_problem_reason(spread_for_parsing(raw))
         .select("location_name", F.coalesce("reason", F.lit(P.OK)).alias("reason"))
         .groupBy("location_name", "reason")
         .agg(F.count(F.lit(1)).alias("documents"))
@@ -151,15 +151,15 @@ def hourly_history(raw: DataFrame) -> DataFrame:
     shuffled to find them.
     """
     tie_keys = ["location_name", "ingest_ts_utc", "lat", "lon"]
-    keyed = raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).select(
-        *tie_keys, "response_json"
-    )
+    has_key = F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()
     shared = broadcast_if_small(
-        keyed.groupBy(*tie_keys)
+        raw.where(has_key)
+        .groupBy(*tie_keys)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
         .select(*tie_keys, F.lit(True).alias("_shared"))
     )
+    keyed = spread_for_parsing(raw.where(has_key).select(*tie_keys, "response_json"))
     d, s = keyed.alias("d"), shared.alias("s")
     docs = d.join(s, [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in tie_keys], "left").select(
         *[F.col(f"d.{c}") for c in [*tie_keys, "response_json"]],

@@ -1,4 +1,4 @@
-"""Broadcasting a join side only behind a measured bound on its size.
+"""Sizing joins and partitions: measured broadcasts, and enough tasks for parsing.
 
 Spark broadcasts by its own size estimate, which for a derived table can be
 far from the truth in either direction.  ``broadcast_if_small`` measures the
@@ -49,3 +49,18 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     if limit < 0:
         return df
     return F.broadcast(df) if measured_bytes(df) <= limit else df
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when it has fewer partitions than cores.
+
+    Parsing documents is CPU-bound.  A Parquet file is split by row groups,
+    so a small archive can arrive as one or two partitions and leave most
+    cores idle.  Large inputs already have more partitions than cores and are
+    returned unchanged, without a shuffle.  ``df`` should be a scan (possibly
+    filtered and projected): counting its partitions then runs nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

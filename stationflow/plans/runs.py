@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz
-from stationflow.operators import events, forecasts, payloads, upsert
+from stationflow.operators import events, forecasts, history, payloads, upsert
 from stationflow.plans import jobs
 from stationflow.plans.queries import DEFAULT_RUN_TS, final_union, hourly_flatten
 from stationflow.sources.tables import new_database, read, read_input, refresh
@@ -172,8 +172,8 @@ def snapshot_backfill_runs(
             payloads.latest_payload_per_location(raw.where(F.col("ingest_ts_utc") <= ts)), run_ts
         )
         final = events.final_union(hourly, fc.where(F.col("load_ts_utc") <= ts), run_ts)
-        refresh(final, wh.final, allow_empty=True, ddl=schemas.FINAL)
-        jobs.snapshot_final(spark, wh, run_ts)
+        merged = history.snapshot(read(spark, wh.final_history), final, run_ts)
+        refresh(merged, wh.final_history, allow_empty=True, ddl=schemas.HISTORY)
         day += timedelta(days=1)
     return read(spark, wh.final_history)
 

@@ -231,19 +231,21 @@ def hourly_history_stream(
     """
     create_table(spark, table, HOURLY_HISTORY)
 
-    staged = f"{table}__batch"
+    staged_docs, staged_hours = f"{table}__batch", f"{table}__candidates"
 
     def handle(batch: DataFrame, _: int) -> None:
-        refresh(batch.select(*schemas.column_names(schemas.RAW)), staged, allow_empty=True, ddl=schemas.RAW)
-        docs = read(spark, staged)
+        # The micro-batch is stored once and parsed once; later steps read files.
+        refresh(batch.select(*schemas.column_names(schemas.RAW)), staged_docs, allow_empty=True, ddl=schemas.RAW)
+        refresh(_candidate_hours(read(spark, staged_docs)), staged_hours, allow_empty=True, ddl=HOURLY_HISTORY)
+        candidates = read(spark, staged_hours)
         current = read(spark, table)
-        candidates = _candidate_hours(docs)
         pool_docs = current.select(*DOC_KEY, "_doc_sha").unionByName(candidates.select(*DOC_KEY, "_doc_sha"))
         contested = (
             pool_docs.distinct().groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") > 1)
         )
         texts = None
         if not contested.isEmpty():
+            docs = read(spark, staged_docs)
             known = lookup.unionByName(docs.select(*lookup.columns)).select(
                 "location_name",
                 F.col("ingest_ts_utc").alias("source_ingest_ts_utc"),
