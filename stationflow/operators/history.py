@@ -46,12 +46,20 @@ def snapshot_source(final: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split this run's events into snapshot-ready rows and quarantined keys.
 
     A key with a NULL part, or carried by more than one row, is quarantined:
-    it produces no version and its history stays untouched.
+    it produces no version and its history stays untouched.  One partial
+    aggregation per key counts the rows and keeps the values of a lone row,
+    so a key carried by very many rows is reduced in every task before the
+    shuffle; its output is already partitioned by key for the history join.
     """
-    counted = final.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
-    bad = _key_has_null() | (F.col("_rows") > 1)
-    ready = counted.where(~bad).select(*schemas.FINAL_COLUMNS)
-    quarantined = counted.where(bad).groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
+    values = [c for c in schemas.FINAL_COLUMNS if c not in KEY]
+    per_key = final.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct(*values)).alias("_row")
+    )
+    bad = _key_has_null() | (F.col("rows") > 1)
+    ready = per_key.where(~bad).select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
+        *schemas.FINAL_COLUMNS
+    )
+    quarantined = per_key.where(bad).select(*KEY, "rows")
     return ready, quarantined
 
 

@@ -12,7 +12,7 @@ joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -35,18 +35,29 @@ def split_batch(batch: DataFrame, batch_col: str | None = None) -> tuple[DataFra
     than one distinct (lat, lon, document) is quarantined as
     ``conflicting_key``.  With ``batch_col``, rows hold several batches and
     each batch is judged on its own.
+
+    Versions per key are counted by a partial aggregation that also keeps the
+    lone version's values, so a key sent very many times is reduced in every
+    task before the shuffle instead of being buffered in one task.
     """
     per_batch = [batch_col] if batch_col else []
     rows = batch.select(*per_batch, *KEY, "lat", "lon", "response_json").distinct()
-    variants = F.count(F.lit(1)).over(Window.partitionBy(*per_batch, *KEY))
-    judged = rows.withColumn(
-        "reason",
-        F.when(F.try_parse_json("response_json").isNull(), F.lit("not_json")).when(
-            _has_key() & (variants > 1), F.lit("conflicting_key")
-        ),
+    is_json = F.try_parse_json("response_json").isNotNull()
+    keyed, unkeyed = rows.where(_has_key()), rows.where(~_has_key())
+    per_key = keyed.groupBy(*per_batch, *KEY).agg(
+        F.count(F.lit(1)).alias("_versions"), F.min(F.struct(*UPDATED)).alias("_only")
+    )
+    lone = per_key.where(F.col("_versions") == 1).select(
+        *per_batch, *KEY, *[F.col(f"_only.{c}").alias(c) for c in UPDATED]
+    )
+    candidates = lone.unionByName(unkeyed.select(*per_batch, *KEY, *UPDATED))
+    applied = candidates.where(is_json).select(*per_batch, *KEY, "lat", "lon", "response_json")
+    conflicting = per_key.where(F.col("_versions") > 1).select(*per_batch, *KEY)
+    quarantined = (
+        rows.join(conflicting, [*per_batch, *KEY], "left_semi")
+        .withColumn("reason", F.lit("conflicting_key"))
+        .unionByName(candidates.where(~is_json).withColumn("reason", F.lit("not_json")))
     )
-    applied = judged.where(F.col("reason").isNull()).drop("reason")
-    quarantined = judged.where(F.col("reason").isNotNull())
     return applied, quarantined
 
 

@@ -10,6 +10,7 @@ pass their own.
 
 from __future__ import annotations
 
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
