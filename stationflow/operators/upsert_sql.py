@@ -56,3 +56,24 @@ SELECT (SELECT count(*) FROM weather_payloads) AS rows_before,
 LOAD_PAYLOAD_FILES_SQL = """SELECT CAST(NULL AS VARCHAR) AS ingest_id, date_trunc('second', ingest_ts_utc) AS ingest_ts_utc,
        location_name, lat, lon, CAST(NULL AS VARCHAR) AS api_url, response_json
 FROM weather_payloads WHERE coalesce(json_valid(response_json), false)"""
+
+# The archive backfilled day by day over March: ingest days never share a key,
+# so each day's accepted rows are added and nothing earlier is matched.
+UPSERT_BATCHES_IN_ORDER_SQL = """WITH march AS (
+  SELECT DISTINCT CAST(ingest_ts_utc AS DATE) AS day, location_name, ingest_ts_utc, lat, lon, response_json
+  FROM weather_payloads
+  WHERE ingest_ts_utc >= TIMESTAMP '2026-03-01 00:00:00' AND ingest_ts_utc < TIMESTAMP '2026-04-01 00:00:00'
+),
+judged AS (
+  SELECT *, count(*) OVER (PARTITION BY day, location_name, ingest_ts_utc) AS variants FROM march
+),
+accepted AS (
+  SELECT * FROM judged
+  WHERE coalesce(json_valid(response_json), false)
+    AND NOT (location_name IS NOT NULL AND variants > 1)
+)
+SELECT ingest_id, ingest_ts_utc, location_name, lat, lon, api_url, response_json
+FROM weather_payloads WHERE ingest_ts_utc < TIMESTAMP '2026-03-01 00:00:00'
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), ingest_ts_utc, location_name, lat, lon, CAST(NULL AS VARCHAR), response_json
+FROM accepted"""

@@ -63,6 +63,7 @@ MORE = [
     (R.snapshot_values_only, history_sql.SNAPSHOT_VALUES_ONLY_SQL),
     (R.ingest_payload_batch, upsert_sql.INGEST_PAYLOAD_BATCH_SQL),
     (R.raw_upsert_replay_check, upsert_sql.RAW_UPSERT_REPLAY_CHECK_SQL),
+    (R.upsert_batches_in_order, upsert_sql.UPSERT_BATCHES_IN_ORDER_SQL),
     (R.transform_hourly_daily, payloads_sql.HOURLY_FLATTEN_SQL),
     (R.build_final_events, events_sql.FINAL_UNION_SQL),
     (R.build_weather_marts, marts_sql.DAILY_SUMMARY_SQL),
