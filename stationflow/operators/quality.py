@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import date_lit, hours_between, ntz, plain_decimal, timestamp_text
+from stationflow.operators.sizing import broadcast_if_small
 
 RAW_KEY = ["location_name", "ingest_ts_utc"]
 
@@ -18,18 +19,23 @@ RAW_KEY = ["location_name", "ingest_ts_utc"]
 def duplicate_raw_keys(raw: DataFrame) -> DataFrame:
     """Archive keys (location, ingest time) held by more than one row.
 
-    NULL key parts group together.  ``distinct_documents`` compares document
-    text by its SHA-256 digest, so only 32 bytes per row are aggregated instead
-    of the text; ``distinct_coordinates`` counts non-NULL (lat, lon) pairs.
+    NULL key parts group together.  Repeated keys are found first with a
+    partial count over the key columns; only rows of those keys (measured and
+    broadcast when small) go on to the distinct counts, so the archive is not
+    expanded and shuffled for them.  ``distinct_documents`` compares document
+    text by its SHA-256 digest; ``distinct_coordinates`` counts non-NULL
+    (lat, lon) pairs.
     """
-    return (
-        raw.groupBy(*RAW_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.sha2("response_json", 256)).alias("distinct_documents"),
-            F.count_distinct("lat", "lon").alias("distinct_coordinates"),
-        )
-        .where(F.col("rows") > 1)
+    repeated = broadcast_if_small(
+        raw.groupBy(*RAW_KEY).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    ).alias("k")
+    rows = raw.alias("r").join(
+        repeated, [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in RAW_KEY], "inner"
+    )
+    return rows.groupBy(*[F.col(f"k.{c}").alias(c) for c in RAW_KEY]).agg(
+        F.first("k.rows").alias("rows"),
+        F.count_distinct(F.sha2(F.col("r.response_json"), 256)).alias("distinct_documents"),
+        F.count_distinct(F.col("r.lat"), F.col("r.lon")).alias("distinct_coordinates"),
     )
 
 
