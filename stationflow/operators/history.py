@@ -87,10 +87,25 @@ def snapshot(
     the same history.  Fails when an open version starts after ``run_ts``, or
     when one starting at ``run_ts`` would have to close.
     """
+    closed = history.where(F.col("valid_to").isNotNull()).select(*schemas.HISTORY_COLUMNS)
+    return closed.unionByName(snapshot_changes(history, final, run_ts, check_cols))
+
+
+def snapshot_changes(
+    history: DataFrame,
+    final: DataFrame,
+    run_ts,
+    check_cols: list[str] | None = None,
+) -> DataFrame:
+    """The versions a snapshot run rewrites: every version open before it, and the new ones.
+
+    These are all the versions whose ``valid_to`` is NULL or ``run_ts`` after
+    the run; versions closed by earlier runs are not touched.  A history
+    stored by ``valid_to`` therefore needs only those two partitions replaced.
+    """
     check_cols = list(check_cols or schemas.TRACKED_COLUMNS)
     ts = ntz(run_ts)
     ready, _ = snapshot_source(final)
-    closed = history.where(F.col("valid_to").isNotNull()).select(*schemas.HISTORY_COLUMNS)
     open_rows = history.where(F.col("valid_to").isNull()).select(
         *KEY, F.struct(*schemas.HISTORY_COLUMNS).alias("old")
     )
@@ -114,8 +129,7 @@ def snapshot(
         F.when(F.col("old").isNotNull(), kept_old),
         F.when(F.col("src").isNotNull() & (F.col("old").isNull() | changed), _new_version("src", ts)),
     )
-    merged = joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
-    return closed.unionByName(merged)
+    return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
 
 
 def snapshot_first_run(final: DataFrame, run_ts) -> DataFrame:

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.functions.text import ntz
 from stationflow.operators import events, history, marts, payloads, quality, upsert
-from stationflow.sources.tables import EmptyRefreshError, create_table, read, refresh, table_exists
+from stationflow.sources.tables import (
+    HISTORY_PARTITION,
+    EmptyRefreshError,
+    create_table,
+    read,
+    refresh,
+    replace_partitions,
+    table_exists,
+)
 
 RUN_LOG = "run_log (run_ts timestamp_ntz, step string, status string, rows_out bigint)"
 
@@ -154,10 +162,27 @@ class ModelTestsFailed(RuntimeError):
 # -- snapshot -------------------------------------------------------------------
 
 
-def snapshot_final(spark: SparkSession, wh: Warehouse, run_ts, check_cols=None) -> int:
-    """Merge this run's ``final`` into ``final_history``; returns the history's row count."""
-    merged = history.snapshot(read(spark, wh.final_history), read(spark, wh.final), run_ts, check_cols)
-    return refresh(merged, wh.final_history, allow_empty=True, ddl=schemas.HISTORY)
+def load_history(spark: SparkSession, wh: Warehouse, versions: DataFrame) -> int:
+    """Replace ``final_history`` with ``versions``, stored by ``valid_to``."""
+    create_table(spark, wh.final_history, schemas.HISTORY, partition_by=HISTORY_PARTITION)
+    spark.sql(f"TRUNCATE TABLE {wh.final_history}")
+    return replace_partitions(versions, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
+
+
+def snapshot_final(
+    spark: SparkSession, wh: Warehouse, run_ts, check_cols=None, final: DataFrame | None = None
+) -> int:
+    """Merge this run's events (``final`` table by default) into ``final_history``.
+
+    The history is stored by ``valid_to``; a run rewrites only the open
+    versions and the versions it closes, so its cost follows the size of the
+    event table, not of the whole history.  Returns the history's row count.
+    """
+    create_table(spark, wh.final_history, schemas.HISTORY, partition_by=HISTORY_PARTITION)
+    events_now = read(spark, wh.final) if final is None else final
+    changes = history.snapshot_changes(read(spark, wh.final_history), events_now, run_ts, check_cols)
+    replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
+    return read(spark, wh.final_history).count()
 
 
 # -- forecasts --------------------------------------------------------------------

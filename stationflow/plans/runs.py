@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz
-from stationflow.operators import events, forecasts, history, payloads, upsert
+from stationflow.operators import events, forecasts, payloads, upsert
 from stationflow.plans import jobs
 from stationflow.plans.queries import DEFAULT_RUN_TS, final_union, hourly_flatten
 from stationflow.sources.tables import new_database, read, read_input, refresh
@@ -128,10 +128,14 @@ def _final(spark: SparkSession, data_dir: str, run_ts) -> DataFrame:
     return final_union(spark, data_dir, run_ts)
 
 
+def _seed_history(spark: SparkSession, wh: jobs.Warehouse, data_dir: str) -> None:
+    jobs.load_history(spark, wh, read_input(spark, data_dir, "final_history"))
+
+
 def snapshot_weather_final(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Merge this run's final events into the stored type-2 history."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"final_history": "final_history"})
+    _seed_history(spark, wh, data_dir)
     refresh(_final(spark, data_dir, run_ts), wh.final, allow_empty=True, ddl=schemas.FINAL)
     jobs.snapshot_final(spark, wh, run_ts)
     return read(spark, wh.final_history)
@@ -140,7 +144,7 @@ def snapshot_weather_final(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RU
 def snapshot_values_only(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """A snapshot that tracks measured values only; a new load time alone opens nothing."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"final_history": "final_history"})
+    _seed_history(spark, wh, data_dir)
     refresh(_final(spark, data_dir, run_ts), wh.final, allow_empty=True, ddl=schemas.FINAL)
     jobs.snapshot_final(spark, wh, run_ts, check_cols=schemas.VALUE_COLUMNS)
     return read(spark, wh.final_history)
@@ -163,7 +167,7 @@ def snapshot_backfill_runs(
     wh = _warehouse(spark)
     raw = read_input(spark, data_dir, "weather_payloads")
     fc = read_input(spark, data_dir, "weather_forecasts")
-    refresh(spark.createDataFrame([], schemas.HISTORY), wh.final_history, allow_empty=True, ddl=schemas.HISTORY)
+    jobs.load_history(spark, wh, spark.createDataFrame([], schemas.HISTORY))
     day = date.fromisoformat(str(first_day))
     while day <= date.fromisoformat(str(last_day)):
         run_ts = f"{day.isoformat()} {BACKFILL_RUN_TIME}"
@@ -172,8 +176,7 @@ def snapshot_backfill_runs(
             payloads.latest_payload_per_location(raw.where(F.col("ingest_ts_utc") <= ts)), run_ts
         )
         final = events.final_union(hourly, fc.where(F.col("load_ts_utc") <= ts), run_ts)
-        merged = history.snapshot(read(spark, wh.final_history), final, run_ts)
-        refresh(merged, wh.final_history, allow_empty=True, ddl=schemas.HISTORY)
+        jobs.snapshot_final(spark, wh, run_ts, final=final)
         day += timedelta(days=1)
     return read(spark, wh.final_history)
 
@@ -181,7 +184,8 @@ def snapshot_backfill_runs(
 def daily_weather_run(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The whole daily run on fresh tables; returns one status row per step."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"raw": "weather_payloads", "final_history": "final_history"})
+    _seed(spark, wh, data_dir, {"raw": "weather_payloads"})
+    _seed_history(spark, wh, data_dir)
     return jobs.daily_run(
         spark,
         wh,

@@ -66,13 +66,22 @@ def _restore_if_interrupted(spark: SparkSession, table: str) -> None:
             spark.sql(f"ALTER TABLE {aside} RENAME TO {table}")
 
 
-def create_table(spark: SparkSession, table: str, ddl: str, replace: bool = False) -> None:
-    """Create an empty Parquet table with a fixed schema; replace it only on request."""
+def create_table(
+    spark: SparkSession, table: str, ddl: str, replace: bool = False, partition_by: str | None = None
+) -> None:
+    """Create an empty Parquet table with a fixed schema; replace it only on request.
+
+    ``partition_by`` names the (last) column the table's files are partitioned by.
+    """
     _restore_if_interrupted(spark, table)
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     if not table_exists(spark, table):
-        spark.catalog.createTable(table, schema=spark.createDataFrame([], ddl).schema, source="parquet")
+        empty = spark.createDataFrame([], ddl)
+        if partition_by:
+            empty.write.format("parquet").partitionBy(partition_by).saveAsTable(table)
+        else:
+            spark.catalog.createTable(table, schema=empty.schema, source="parquet")
 
 
 def create_tables(spark: SparkSession, database: str, replace: bool = False) -> list[str]:
@@ -92,7 +101,8 @@ def create_tables(spark: SparkSession, database: str, replace: bool = False) ->
         "final_history": schemas.HISTORY,
     }
     for name, ddl in layout.items():
-        create_table(spark, f"{database}.{name}", ddl, replace=replace)
+        partitions = HISTORY_PARTITION if name == "final_history" else None
+        create_table(spark, f"{database}.{name}", ddl, replace=replace, partition_by=partitions)
     return [t.name for t in spark.catalog.listTables(database)]
 
 
@@ -136,3 +146,35 @@ def refresh(df: DataFrame, table: str, allow_empty: bool = False, ddl: str | Non
     spark.sql(f"DROP TABLE IF EXISTS {aside}")
     spark.catalog.refreshTable(table)
     return rows
+
+
+# The history is stored by the run that closed each version (NULL: still open).
+HISTORY_PARTITION = "valid_to"
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: str, ddl: str) -> int:
+    """Replace only the partitions of ``table`` that the rows of ``df`` fall in.
+
+    The rows are first written to a sibling table and counted, so a failure
+    while computing them changes nothing; the partitions are then replaced in
+    one job commit (dynamic partition overwrite).  Partitions without rows in
+    ``df`` are untouched.  Returns the number of rows written.
+    """
+    spark = df.sparkSession
+    create_table(spark, table, ddl, partition_by=partition_by)
+    staged = f"{table}__parts_{uuid.uuid4().hex[:8]}"
+    rows = refresh(df, staged, allow_empty=True, ddl=ddl)
+    # insertInto follows the session's overwrite mode, so set it for this write only.
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key, None)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        spark.table(staged).select(*schemas.column_names(ddl)).write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(mode_key)
+        else:
+            spark.conf.set(mode_key, previous)
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    spark.catalog.refreshTable(table)
+    return rows

@@ -112,3 +112,30 @@ def test_daily_run_restarts_to_the_same_tables(spark):
                 [tuple(r) for r in read(spark, getattr(whole, table)).collect()],
             )
             assert ok, (stop, table, why)
+
+
+def test_partitioned_history_equals_the_whole_history_merge(spark):
+    from helpers import ts
+
+    from stationflow.operators import history
+
+    def events(rows, load_ts):
+        data = [(ts(f"2026-04-01 {h:02d}:00:00"), 1.0, 2.0, v, None, "OBS", ts(load_ts)) for h, v in rows]
+        return spark.createDataFrame(data, schemas.FINAL)
+
+    runs = [
+        ("2026-04-01 06:00:00", [(1, 10.0), (2, 11.0), (3, None)]),
+        ("2026-04-02 06:00:00", [(1, 10.0), (2, 12.0), (4, 1.0)]),
+        ("2026-04-02 06:00:00", [(1, 10.0), (2, 12.0), (4, 1.0)]),  # replayed run
+        ("2026-04-03 06:00:00", [(2, 13.0), (3, 5.0)]),
+    ]
+    wh = jobs.Warehouse(new_database(spark, "history_store"))
+    jobs.load_history(spark, wh, spark.createDataFrame([], schemas.HISTORY))
+    whole = spark.createDataFrame([], schemas.HISTORY)
+    for run_ts, rows in runs:
+        final = events(rows, run_ts)
+        jobs.snapshot_final(spark, wh, run_ts, final=final)
+        whole = spark.createDataFrame(history.snapshot(whole, final, run_ts).collect(), schemas.HISTORY)
+    ok, why = same_bags([tuple(r) for r in read(spark, wh.final_history).collect()], [tuple(r) for r in whole.collect()])
+    assert ok, why
+    assert whole.count() == 8
