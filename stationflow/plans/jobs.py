@@ -179,6 +179,9 @@ def snapshot_final(
     event table, not of the whole history.  Returns the history's row count.
     """
     create_table(spark, wh.final_history, schemas.HISTORY, partition_by=HISTORY_PARTITION)
+    stored_by = [c.name for c in spark.catalog.listColumns(wh.final_history) if c.isPartition]
+    if stored_by != [HISTORY_PARTITION]:
+        raise ValueError(f"{wh.final_history} must be stored by {HISTORY_PARTITION}; create it with load_history")
     events_now = read(spark, wh.final) if final is None else final
     changes = history.snapshot_changes(read(spark, wh.final_history), events_now, run_ts, check_cols)
     replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)

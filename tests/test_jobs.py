@@ -81,9 +81,8 @@ TABLES = ["raw", "hourly", "daily", "final", "daily_summary", "temp_trends", "lo
 def _run(spark, data_dir, stop_after=None, resume=None):
     wh = resume or jobs.Warehouse(new_database(spark, "daily_run"))
     if resume is None:
-        for table, name in {"raw": "weather_payloads", "final_history": "final_history"}.items():
-            refresh(read_input(spark, data_dir, name), getattr(wh, table), allow_empty=True,
-                    ddl=schemas.INPUT_TABLES[name])
+        refresh(read_input(spark, data_dir, "weather_payloads"), wh.raw, allow_empty=True, ddl=schemas.RAW)
+        jobs.load_history(spark, wh, read_input(spark, data_dir, "final_history"))
     log = jobs.daily_run(
         spark,
         wh,
