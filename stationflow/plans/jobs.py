@@ -50,24 +50,53 @@ def _run_tag(run_ts: str) -> str:
 
 # -- ingest -------------------------------------------------------------------
 
+RAW_COLUMNS = schemas.column_names(schemas.RAW)
+
+
+def _with_ingest_date(rows: DataFrame) -> DataFrame:
+    return rows.select(*RAW_COLUMNS, F.to_date("ingest_ts_utc").alias(schemas.ARCHIVE_PARTITION))
+
+
+def load_archive(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> int:
+    """Replace ``raw`` with ``rows``, stored by ingest date."""
+    create_table(spark, wh.raw, schemas.RAW_STORED, partition_by=schemas.ARCHIVE_PARTITION)
+    spark.sql(f"TRUNCATE TABLE {wh.raw}")
+    return replace_partitions(_with_ingest_date(rows), wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED)
+
+
+def read_archive(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The archive rows with their seven raw columns."""
+    return read(spark, wh.raw).select(*RAW_COLUMNS)
+
 
 def ingest_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, run_ts) -> int:
-    """Stage a fetched batch, check it and upsert it into ``raw``.
+    """Stage a fetched batch, check it and upsert it into ``raw``; returns the archive's rows.
 
     The batch is written to the stage table first, so a source read twice by
     Spark (a retried task, a recomputed plan) cannot change between uses.  An
     empty batch fails and changes nothing.  Quarantined rows go to
-    ``raw_quarantine``.  The archive as it was before this run is kept as
-    ``raw_base_<run>``, so rerunning the same run applies the batch to the same
-    archive and never applies a row twice.
+    ``raw_quarantine``.
+
+    The archive is stored by ingest date, and a batch row can only match rows
+    of its own ingest second, so only the dates the batch touches are read and
+    rewritten.  Those dates as they were before this run are kept as
+    ``raw_base_<run>``; rerunning the same run applies the batch to the same
+    rows and never applies a row twice.
     """
     refresh(batch, wh.raw_stage, allow_empty=False, ddl=schemas.RAW)
-    base = f"{wh.raw}_base_{_run_tag(run_ts)}"
-    if not table_exists(spark, base):
-        refresh(read(spark, wh.raw), base, allow_empty=True, ddl=schemas.RAW)
     applied, quarantined = upsert.split_batch(read(spark, wh.raw_stage))
     refresh(quarantined, wh.raw_quarantine, allow_empty=True)
-    return refresh(upsert.apply_batch(read(spark, base), applied), wh.raw, allow_empty=True, ddl=schemas.RAW)
+    base = f"{wh.raw}_base_{_run_tag(run_ts)}"
+    if not table_exists(spark, base):
+        touched = applied.select(F.to_date("ingest_ts_utc").alias(schemas.ARCHIVE_PARTITION)).distinct()
+        stored = read(spark, wh.raw)
+        before = stored.join(
+            touched, stored[schemas.ARCHIVE_PARTITION].eqNullSafe(touched[schemas.ARCHIVE_PARTITION]), "left_semi"
+        )
+        refresh(before.select(*RAW_COLUMNS), base, allow_empty=True, ddl=schemas.RAW)
+    changed = upsert.apply_batch(read(spark, base), applied)
+    replace_partitions(_with_ingest_date(changed), wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED)
+    return read(spark, wh.raw).count()
 
 
 # -- transform ----------------------------------------------------------------
@@ -81,13 +110,13 @@ def transform(spark: SparkSession, wh: Warehouse, run_ts) -> int:
     archive has no usable row, or when a table's new content would be empty;
     the table then keeps its old rows.
     """
-    latest = payloads.with_problem_reason(payloads.latest_payload_per_location(read(spark, wh.raw)))
+    latest = payloads.with_problem_reason(payloads.latest_payload_per_location(read_archive(spark, wh)))
     refresh(
         payloads.problem_rows(latest, ["location_name", "ingest_ts_utc"]), wh.transform_quarantine, allow_empty=True
     )
-    if read(spark, wh.raw).where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).isEmpty():
+    if read_archive(spark, wh).where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).isEmpty():
         raise EmptyRefreshError("the archive has no usable row")
-    hourly = payloads.flatten_hourly(payloads.latest_payload_per_location(read(spark, wh.raw)), run_ts)
+    hourly = payloads.flatten_hourly(payloads.latest_payload_per_location(read_archive(spark, wh)), run_ts)
     rows = refresh(hourly, wh.hourly, allow_empty=False, ddl=schemas.HOURLY)
     daily = events.daily_table_rows(events.daily_rollup(read(spark, wh.hourly), run_ts))
     refresh(daily, wh.daily, allow_empty=False, ddl=schemas.DAILY)
@@ -113,7 +142,7 @@ def validate(spark: SparkSession, wh: Warehouse) -> int:
     table; otherwise returns the number of failed checks.
     """
     report = quality.validate_loaded(
-        read(spark, wh.raw), read(spark, wh.hourly), read(spark, wh.daily), read(spark, wh.final)
+        read_archive(spark, wh), read(spark, wh.hourly), read(spark, wh.daily), read(spark, wh.final)
     )
     refresh(report, wh.load_checks, allow_empty=True)
     rows = read(spark, wh.load_checks).collect()

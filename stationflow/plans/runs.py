@@ -32,12 +32,16 @@ def _seed(spark: SparkSession, wh: jobs.Warehouse, data_dir: str, tables: dict[s
                 ddl=schemas.INPUT_TABLES[name])
 
 
+def _seed_archive(spark: SparkSession, wh: jobs.Warehouse, data_dir: str) -> None:
+    jobs.load_archive(spark, wh, read_input(spark, data_dir, "weather_payloads"))
+
+
 def ingest_payload_batch(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Stage, check and upsert the fetched batch; returns the new archive."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"raw": "weather_payloads"})
+    _seed_archive(spark, wh, data_dir)
     jobs.ingest_batch(spark, wh, read_input(spark, data_dir, "payload_batch"), run_ts)
-    return read(spark, wh.raw)
+    return jobs.read_archive(spark, wh)
 
 
 def raw_upsert_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,7 @@ def upsert_batches_in_order(
 def transform_hourly_daily(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Flatten each location's newest document into the hourly table and roll up daily."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"raw": "weather_payloads"})
+    _seed_archive(spark, wh, data_dir)
     jobs.transform(spark, wh, run_ts)
     return read(spark, wh.hourly)
 
@@ -103,7 +107,7 @@ def transform_hourly_daily(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RU
 def build_final_events(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Replace the final event table with hourly observations plus all forecasts."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"raw": "weather_payloads"})
+    _seed_archive(spark, wh, data_dir)
     jobs.transform(spark, wh, run_ts)
     jobs.build_final(spark, wh, read_input(spark, data_dir, "weather_forecasts"), run_ts)
     return read(spark, wh.final)
@@ -184,7 +188,7 @@ def snapshot_backfill_runs(
 def daily_weather_run(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The whole daily run on fresh tables; returns one status row per step."""
     wh = _warehouse(spark)
-    _seed(spark, wh, data_dir, {"raw": "weather_payloads"})
+    _seed_archive(spark, wh, data_dir)
     _seed_history(spark, wh, data_dir)
     return jobs.daily_run(
         spark,

@@ -16,6 +16,10 @@ RAW = (
     "lon double, api_url string, response_json string"
 )
 
+# The archive as stored: raw rows plus the ingest date its files are partitioned by.
+ARCHIVE_PARTITION = "ingest_date"
+RAW_STORED = RAW + f", {ARCHIVE_PARTITION} date"
+
 FORECASTS = (
     "forecast_ts_utc timestamp_ntz, issued_ts_utc timestamp_ntz, lat double, lon double, "
     "pred_temp_c double, model_name string, model_version string, load_ts_utc timestamp_ntz"

@@ -92,7 +92,7 @@ def create_tables(spark: SparkSession, database: str, replace: bool = False) ->
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     layout = {
-        "raw": schemas.RAW,
+        "raw": schemas.RAW_STORED,
         "raw_stage": schemas.RAW,
         "hourly": schemas.HOURLY,
         "daily": schemas.DAILY,
@@ -100,8 +100,9 @@ def create_tables(spark: SparkSession, database: str, replace: bool = False) ->
         "final": schemas.FINAL,
         "final_history": schemas.HISTORY,
     }
+    stored_by = {"final_history": HISTORY_PARTITION, "raw": schemas.ARCHIVE_PARTITION}
     for name, ddl in layout.items():
-        partitions = HISTORY_PARTITION if name == "final_history" else None
+        partitions = stored_by.get(name)
         create_table(spark, f"{database}.{name}", ddl, replace=replace, partition_by=partitions)
     return [t.name for t in spark.catalog.listTables(database)]
 

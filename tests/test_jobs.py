@@ -7,7 +7,7 @@ import os
 import pytest
 from compare import same_bags
 from conftest import data_root
-from helpers import G1_DOCUMENT, raw_frame
+from helpers import G1_DOCUMENT, raw_frame, ts
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -55,33 +55,57 @@ def test_create_tables_keeps_existing_rows(spark):
 
 def test_transform_fails_and_keeps_tables_without_usable_rows(spark):
     wh = jobs.Warehouse(new_database(spark, "transform"))
-    refresh(raw_frame(spark, [("a", "2026-04-01 00:00:00", 1.0, 1.0, G1_DOCUMENT)]), wh.raw, ddl=schemas.RAW)
+    jobs.load_archive(spark, wh, raw_frame(spark, [("a", "2026-04-01 00:00:00", 1.0, 1.0, G1_DOCUMENT)]))
     assert jobs.transform(spark, wh, RUN_TS) == 4
-    refresh(raw_frame(spark, [("a", "2026-04-02 00:00:00", 1.0, 1.0, "{}")]), wh.raw, ddl=schemas.RAW)
+    jobs.load_archive(spark, wh, raw_frame(spark, [("a", "2026-04-02 00:00:00", 1.0, 1.0, "{}")]))
     with pytest.raises(EmptyRefreshError):
         jobs.transform(spark, wh, RUN_TS)
     assert read(spark, wh.hourly).count() == 4
     assert [r["reason"] for r in read(spark, wh.transform_quarantine).collect()] == ["no_hourly"]
-    refresh(raw_frame(spark, [(None, None, 1.0, 1.0, "{}")]), wh.raw, ddl=schemas.RAW)
+    jobs.load_archive(spark, wh, raw_frame(spark, [(None, None, 1.0, 1.0, "{}")]))
     with pytest.raises(EmptyRefreshError, match="no usable row"):
         jobs.transform(spark, wh, RUN_TS)
 
 
 def test_ingest_rejects_an_empty_batch(spark):
     wh = jobs.Warehouse(new_database(spark, "ingest"))
-    refresh(raw_frame(spark, [("a", "2026-04-01 00:00:00", 1.0, 1.0, "{}")]), wh.raw, ddl=schemas.RAW)
+    jobs.load_archive(spark, wh, raw_frame(spark, [("a", "2026-04-01 00:00:00", 1.0, 1.0, "{}")]))
     with pytest.raises(EmptyRefreshError):
         jobs.ingest_batch(spark, wh, spark.createDataFrame([], schemas.RAW), RUN_TS)
     assert read(spark, wh.raw).count() == 1
 
 
+def test_ingest_rewrites_only_the_dates_it_touches(spark):
+    wh = jobs.Warehouse(new_database(spark, "ingest_dates"))
+    archive = raw_frame(
+        spark,
+        [
+            ("a", "2026-03-01 05:00:00", 1.0, 1.0, '{"v": 1}', "keep-me"),
+            ("a", "2026-03-02 05:00:00", 1.0, 1.0, '{"v": 2}', "id-2"),
+            (None, None, 1.0, 1.0, '{"v": 0}'),
+        ],
+    )
+    jobs.load_archive(spark, wh, archive)
+    batch = raw_frame(
+        spark,
+        [("a", "2026-03-02 05:00:00", 1.5, 1.0, '{"v": 22}'), ("b", "2026-03-03 05:00:00", 1.0, 1.0, '{"v": 3}')],
+    )
+    assert jobs.ingest_batch(spark, wh, batch, RUN_TS) == 4
+    rows = {(r["location_name"], r["ingest_date"]): r for r in read(spark, wh.raw).collect()}
+    assert rows[("a", ts("2026-03-01 00:00:00").date())]["ingest_id"] == "keep-me"
+    updated = rows[("a", ts("2026-03-02 00:00:00").date())]
+    assert (updated["response_json"], updated["lat"], updated["ingest_id"]) == ('{"v": 22}', 1.5, "id-2")
+    assert rows[(None, None)]["response_json"] == '{"v": 0}'
+    assert jobs.ingest_batch(spark, wh, batch, RUN_TS) == 4
+
+
 TABLES = ["raw", "hourly", "daily", "final", "daily_summary", "temp_trends", "location_summary", "final_history"]
 
 
 def _run(spark, data_dir, stop_after=None, resume=None):
     wh = resume or jobs.Warehouse(new_database(spark, "daily_run"))
     if resume is None:
-        refresh(read_input(spark, data_dir, "weather_payloads"), wh.raw, allow_empty=True, ddl=schemas.RAW)
+        jobs.load_archive(spark, wh, read_input(spark, data_dir, "weather_payloads"))
         jobs.load_history(spark, wh, read_input(spark, data_dir, "final_history"))
     log = jobs.daily_run(
         spark,
