@@ -24,7 +24,7 @@ from stationflow.functions import payload as P
 from stationflow.functions.text import ntz_micros
 from stationflow.operators import forecasts, upsert
 from stationflow.operators.payloads import HOURLY_MEASURES, asc_nulls_last_fields, pick_min, with_problem_reason
-from stationflow.sources.tables import create_table, read, refresh
+from stationflow.sources.tables import create_table, read, refresh, replace_partitions
 
 
 def read_stream(spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -50,26 +50,35 @@ def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
         raise query.exception()
 
 
-def merge_by_key(updates: DataFrame, table: str, keys: list[str]) -> int:
-    """Replace the rows of ``table`` whose key is in ``updates`` (NULL keys match NULL).
+def merge_by_key_in_partitions(updates: DataFrame, table: str, keys: list[str], part: str, stored_ddl: str) -> int:
+    """Merge ``updates`` into ``table`` (stored by ``part``), rewriting only touched partitions.
 
-    The micro-batch is first stored in ``<table>__batch``, so it is computed
-    once and the merge reads plain files.  ``updates`` carry whole values, not
-    increments, so merging the same micro-batch twice gives the same table.
+    Every key lives in one partition (``part`` is derived from the key), so
+    the new content of a touched partition is its rows whose key is not
+    updated plus the updates that fall in it.  Other partitions are not read
+    or written.  Merging the same micro-batch twice gives the same table.
     """
     spark = updates.sparkSession
+    create_table(spark, table, stored_ddl, partition_by=part)
     staged = f"{table}__batch"
-    refresh(updates, staged, allow_empty=True)
-    current = read(spark, table).alias("cur")
-    incoming = read(spark, staged).alias("upd")
+    refresh(updates, staged, allow_empty=True, ddl=stored_ddl)
+    incoming = read(spark, staged)
+    touched = incoming.select(part).distinct()
+    current = read(spark, table)
+    in_touched = current.join(touched, current[part].eqNullSafe(touched[part]), "left_semi").alias("cur")
     cond = [F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}")) for k in keys]
-    kept = current.join(incoming.select(*[F.col(f"upd.{k}") for k in keys]), cond, "left_anti")
-    return refresh(kept.unionByName(read(spark, staged).select(*current.columns)), table, allow_empty=True)
+    kept = in_touched.join(incoming.alias("upd").select(*[F.col(f"upd.{k}") for k in keys]), cond, "left_anti")
+    columns = schemas.column_names(stored_ddl)
+    return replace_partitions(
+        kept.select(*columns).unionByName(incoming.select(*columns)), table, part, stored_ddl
+    )
 
 
 # -- forecasts ------------------------------------------------------------------
 
 DAILY_FORECAST = "event_date date, lat double, lon double, avg_forecast_temp double, forecast_count bigint"
+# Stored with the date as the partition column (partition columns come last).
+DAILY_FORECAST_STORED = "lat double, lon double, avg_forecast_temp double, forecast_count bigint, event_date date"
 DAY_PLACE = ["event_date", "lat", "lon"]
 
 
@@ -79,9 +88,9 @@ def forecast_daily_stream(
     """Keep per-day forecast counts and means per place up to date as files arrive.
 
     The streaming aggregate keeps a sum and a count per (day, place) in state
-    and emits the groups a micro-batch changed; each is merged into ``table``.
+    and emits the groups a micro-batch changed; they are merged into ``table``,
+    stored by date, rewriting only the dates they fall on.
     """
-    create_table(spark, table, DAILY_FORECAST)
     rows = forecasts.clean_forecasts(read_stream(spark, source, schemas.FORECASTS, max_files_per_trigger))
     stats = rows.groupBy(F.to_date("forecast_ts_utc").alias("event_date"), "lat", "lon").agg(
         F.count(F.lit(1)).alias("forecast_count"),
@@ -95,15 +104,21 @@ def forecast_daily_stream(
             (F.col("_sum") / F.col("_values")).alias("avg_forecast_temp"),
             "forecast_count",
         )
-        merge_by_key(updates, table, DAY_PLACE)
+        merge_by_key_in_partitions(updates, table, DAY_PLACE, "event_date", DAILY_FORECAST_STORED)
 
     run_to_end(stats, checkpoint, handle, "update")
 
 
+def forecast_daily_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed per-day forecast table with its columns in the published order."""
+    return read(spark, table).select(*schemas.column_names(DAILY_FORECAST))
+
+
 LATEST_FORECAST = (
     "lat double, lon double, forecast_ts_utc timestamp_ntz, model_name string, model_version string, "
     "issued_ts_utc timestamp_ntz, pred_temp_c double, load_ts_utc timestamp_ntz"
 )
+LATEST_FORECAST_STORED = LATEST_FORECAST + ", forecast_date date"
 
 
 def latest_forecast_stream(
@@ -112,18 +127,24 @@ def latest_forecast_stream(
     """Keep the newest issued forecast per place, hour, model and version as files arrive.
 
     The same ordering as ``forecasts.latest_forecast_per_hour`` is kept in
-    state, so a late older issue never replaces a newer one.
+    state, so a late older issue never replaces a newer one.  The table is
+    stored by target date; a micro-batch rewrites only the dates it changes.
     """
-    create_table(spark, table, LATEST_FORECAST)
     rows = read_stream(spark, source, schemas.FORECASTS, max_files_per_trigger)
     latest = forecasts.latest_forecast_per_hour(rows)
 
     def handle(batch: DataFrame, _: int) -> None:
-        merge_by_key(batch, table, forecasts.FORECAST_KEY)
+        dated = batch.withColumn("forecast_date", F.to_date("forecast_ts_utc"))
+        merge_by_key_in_partitions(dated, table, forecasts.FORECAST_KEY, "forecast_date", LATEST_FORECAST_STORED)
 
     run_to_end(latest, checkpoint, handle, "update")
 
 
+def latest_forecast_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed latest-forecast table with its published columns."""
+    return read(spark, table).select(*schemas.column_names(LATEST_FORECAST))
+
+
 # -- documents ------------------------------------------------------------------
 
 
@@ -140,33 +161,53 @@ def payload_upsert_stream(
 
     A key may conflict only once a later micro-batch brings a second version,
     and a conflicting key must not be applied at all.  So each micro-batch is
-    added to the distinct ``received`` rows, and the archive is recomputed from
-    ``base`` and everything received: the result equals one upsert of all rows,
-    whatever the split, and a replayed micro-batch adds nothing new.
+    added to the distinct ``received`` rows, and the archive dates it touches
+    are recomputed from ``base`` and everything received for those dates: the
+    result equals one upsert of all rows, whatever the split, and a replayed
+    micro-batch adds nothing new.  ``received`` and ``archive`` are stored by
+    ingest date, and a key never spans two dates, so other dates are not
+    read or written.
     """
-    create_table(spark, received, schemas.RAW)
+    part = schemas.ARCHIVE_PARTITION
+    stored = schemas.RAW_STORED
+    raw_columns = schemas.column_names(schemas.RAW)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.select(*raw_columns, F.to_date("ingest_ts_utc").alias(part))
+
+    def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
+        return rows.join(dates, rows[part].eqNullSafe(dates[part]), "left_semi")
+
+    create_table(spark, received, stored, partition_by=part)
     if not spark.catalog.tableExists(archive):
-        refresh(read(spark, base), archive, allow_empty=True, ddl=schemas.RAW)
+        replace_partitions(dated(read(spark, base)), archive, part, stored)
+    staged = f"{received}__batch"
 
     def handle(batch: DataFrame, _: int) -> None:
-        seen = read(spark, received).unionByName(batch.select(*schemas.column_names(schemas.RAW))).distinct()
-        refresh(seen, received, allow_empty=True, ddl=schemas.RAW)
-        applied, _ = upsert.split_batch(read(spark, received))
-        refresh(
-            upsert.apply_batch(read(spark, base), applied.select(*upsert.KEY, *upsert.UPDATED)),
-            archive,
-            allow_empty=True,
-            ddl=schemas.RAW,
-        )
+        refresh(dated(batch), staged, allow_empty=True, ddl=stored)
+        arrived = read(spark, staged)
+        dates = arrived.select(part).distinct()
+        seen = on_dates(read(spark, received), dates).select(*schemas.column_names(stored))
+        replace_partitions(seen.unionByName(arrived).distinct(), received, part, stored)
+        applied, _ = upsert.split_batch(on_dates(read(spark, received), dates).select(*raw_columns))
+        start = on_dates(dated(read(spark, base)), dates).select(*raw_columns)
+        changed = upsert.apply_batch(start, applied.select(*upsert.KEY, *upsert.UPDATED))
+        replace_partitions(dated(changed), archive, part, stored)
 
     run_to_end(read_stream(spark, source, schemas.RAW, max_files_per_trigger), checkpoint, handle, "append")
 
 
+def archive_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed archive with its seven raw columns."""
+    return read(spark, table).select(*schemas.column_names(schemas.RAW))
+
+
 HOURLY_HISTORY = (
     "location_name string, obs_ts_utc timestamp_ntz, lat double, lon double, temp_c double, "
     "rel_humidity_pct double, wind_speed_ms double, precip_mm double, source_ingest_ts_utc timestamp_ntz, "
     "_doc_sha string, _pos int"
 )
+HOURLY_HISTORY_STORED = HOURLY_HISTORY + ", _obs_date date"
 HOUR_KEY = ["location_name", "obs_ts_utc"]
 DOC_KEY = ["location_name", "source_ingest_ts_utc", "lat", "lon"]
 
@@ -227,18 +268,22 @@ def hourly_history_stream(
     documents sharing location, ingest time and coordinates; when a
     micro-batch brings such a pair, their texts are looked up in ``lookup``
     (the document archive) for those keys only.  The result after the whole
-    stream equals ``payloads.hourly_history`` over the same documents.
+    stream equals ``payloads.hourly_history`` over the same documents.  The
+    table is stored by observation date; a micro-batch rewrites only the dates
+    its documents cover.
     """
-    create_table(spark, table, HOURLY_HISTORY)
-
+    create_table(spark, table, HOURLY_HISTORY_STORED, partition_by="_obs_date")
     staged_docs, staged_hours = f"{table}__batch", f"{table}__candidates"
+    columns = schemas.column_names(HOURLY_HISTORY)
 
     def handle(batch: DataFrame, _: int) -> None:
         # The micro-batch is stored once and parsed once; later steps read files.
         refresh(batch.select(*schemas.column_names(schemas.RAW)), staged_docs, allow_empty=True, ddl=schemas.RAW)
         refresh(_candidate_hours(read(spark, staged_docs)), staged_hours, allow_empty=True, ddl=HOURLY_HISTORY)
         candidates = read(spark, staged_hours)
-        current = read(spark, table)
+        dates = candidates.select(F.to_date("obs_ts_utc").alias("_obs_date")).distinct()
+        stored = read(spark, table)
+        current = stored.join(dates, stored["_obs_date"].eqNullSafe(dates["_obs_date"]), "left_semi").select(*columns)
         pool_docs = current.select(*DOC_KEY, "_doc_sha").unionByName(candidates.select(*DOC_KEY, "_doc_sha"))
         contested = (
             pool_docs.distinct().groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") > 1)
@@ -255,7 +300,8 @@ def hourly_history_stream(
                 F.col("response_json").alias("_tie_text"),
             )
             texts = known.join(contested.select(*DOC_KEY), DOC_KEY, "left_semi").dropDuplicates([*DOC_KEY, "_doc_sha"])
-        refresh(merge_hours(current, candidates, texts), table, allow_empty=True, ddl=HOURLY_HISTORY)
+        merged = merge_hours(current, candidates, texts).withColumn("_obs_date", F.to_date("obs_ts_utc"))
+        replace_partitions(merged, table, "_obs_date", HOURLY_HISTORY_STORED)
 
     run_to_end(read_stream(spark, source, schemas.RAW, max_files_per_trigger), checkpoint, handle, "append")
 

@@ -37,13 +37,13 @@ def test_forecast_streams_equal_batch_after_a_restart(spark):
     batch_daily = clean.groupBy(F.to_date("forecast_ts_utc").alias("event_date"), "lat", "lon").agg(
         F.avg("pred_temp_c").alias("avg_forecast_temp"), F.count(F.lit(1)).alias("forecast_count")
     )
-    ok, why = same_bags(_rows(read(spark, f"{db}.daily")), _rows(batch_daily))
+    ok, why = same_bags(_rows(streams.forecast_daily_rows(spark, f"{db}.daily")), _rows(batch_daily))
     assert ok, why
-    ok, why = same_bags(_rows(read(spark, f"{db}.latest")), _rows(forecasts.latest_forecast_per_hour(fc)))
+    ok, why = same_bags(_rows(streams.latest_forecast_rows(spark, f"{db}.latest")), _rows(forecasts.latest_forecast_per_hour(fc)))
     assert ok, why
     # Running again with nothing new changes nothing.
     streams.latest_forecast_stream(spark, f"{folder}/in", f"{db}.latest", f"{folder}/ck_latest", 2)
-    ok, why = same_bags(_rows(read(spark, f"{db}.latest")), _rows(forecasts.latest_forecast_per_hour(fc)))
+    ok, why = same_bags(_rows(streams.latest_forecast_rows(spark, f"{db}.latest")), _rows(forecasts.latest_forecast_per_hour(fc)))
     assert ok, why
 
 
@@ -68,5 +68,5 @@ def test_document_streams_equal_batch_whatever_the_split(spark):
         streams.payload_upsert_stream(
             spark, f"{folder}/batch", f"{db}.base", f"{db}.received", f"{db}.raw", f"{folder}/ck_upsert", 1
         )
-    ok, why = same_bags(_rows(read(spark, f"{db}.raw")), _rows(upsert.upsert(archive, batch)))
+    ok, why = same_bags(_rows(streams.archive_rows(spark, f"{db}.raw")), _rows(upsert.upsert(archive, batch)))
     assert ok, why
