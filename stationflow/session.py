@@ -15,6 +15,16 @@ LIBRARY_SETTINGS = {
 }
 
 
+# Settings for sessions the library builds.  Streaming state (one row per place
+# and day, or per place, hour and model) is kept in RocksDB on local disk rather
+# than on the JVM heap.  Not applied to a session handed in, because a stream's
+# checkpoint records its state store and cannot switch later.
+BUILD_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def configure_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library relies on to an existing session."""
     for key, value in LIBRARY_SETTINGS.items():
@@ -36,7 +46,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in LIBRARY_SETTINGS.items():
+    for key, value in {**LIBRARY_SETTINGS, **BUILD_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
