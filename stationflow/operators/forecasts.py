@@ -246,3 +246,17 @@ def forecast_level_shape(
         F.lit(FORECASTER_NAME).alias("model_name"),
         F.lit(version).alias("model_version"),
     )
+
+
+def forecast_error_by_place(pairs: DataFrame) -> DataFrame:
+    """Forecast skill per place, model and version: pairs, mean, mean absolute and RMS error.
+
+    Finds stations whose supplied forecasts drift.  One partial aggregation;
+    a place with many pairs is reduced in every task before the shuffle.
+    """
+    return pairs.groupBy("lat", "lon", "model_name", "model_version").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+    )

@@ -49,3 +49,8 @@ STREAM_FORECAST_DAILY_SQL = """SELECT CAST(forecast_ts_utc AS DATE) AS event_dat
        avg(CASE WHEN isnan(pred_temp_c) THEN NULL ELSE pred_temp_c END) AS avg_forecast_temp,
        count(*) AS forecast_count
 FROM weather_forecasts GROUP BY 1, 2, 3"""
+
+FORECAST_ERROR_BY_PLACE_SQL = f"""WITH {PAIRED_FORECAST_ERRORS_CTE}
+SELECT lat, lon, model_name, model_version, count(*) AS pairs, avg(error) AS mean_error,
+       avg(abs(error)) AS mean_abs_error, sqrt(avg(error * error)) AS rmse
+FROM paired GROUP BY 1, 2, 3, 4"""

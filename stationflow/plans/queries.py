@@ -197,6 +197,10 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_error_by_lead(paired_forecast_errors(spark, data_dir))
 
 
+def forecast_error_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.forecast_error_by_place(paired_forecast_errors(spark, data_dir))
+
+
 def forecast_bias_correction(spark: SparkSession, data_dir: str, cutoff=BIAS_CUTOFF) -> DataFrame:
     return forecasts.forecast_bias_correction(paired_forecast_errors(spark, data_dir), cutoff)
 

@@ -54,6 +54,7 @@ MORE = [
     (Q.latest_forecast_per_hour, forecasts_sql.LATEST_FORECAST_PER_HOUR_SQL),
     (Q.paired_forecast_errors, forecasts_sql.PAIRED_FORECAST_ERRORS_SQL),
     (Q.forecast_error_by_lead, forecasts_sql.FORECAST_ERROR_BY_LEAD_SQL),
+    (Q.forecast_error_by_place, forecasts_sql.FORECAST_ERROR_BY_PLACE_SQL),
     (Q.current_history, history_sql.CURRENT_HISTORY_SQL),
     (Q.history_as_of, history_sql.HISTORY_AS_OF_SQL),
     (Q.history_change_counts, history_sql.HISTORY_CHANGE_COUNTS_SQL),
