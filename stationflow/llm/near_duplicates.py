@@ -33,8 +33,6 @@ from stationflow.llm.words import mixed, shingle_sets, slices
 SIMILAR_PERCENT = 75
 #: Shared shingles of a family that are compared in one task; larger families are cut into blocks.
 BLOCK_SHINGLES = 4_000_000
-#: Parts dealt out for each shuffle partition, so that chance puts about as much into each partition.
-PARTS_PER_PARTITION = 4
 
 MEMBERS = "doc_id bigint, n_shingles bigint, class bigint"
 DEALT = "part int, classes binary, sizes binary, shingles binary, counts binary"
@@ -87,7 +85,7 @@ def shared_sets(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFra
     ``leading`` holds those among the first shingles, from rare to common, of
     which similar sets must have one in common.
     """
-    parts = PARTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
