@@ -128,7 +128,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     words = split_words(texts)
     h = mixed(words.hashes())[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
     rolled = np.zeros(max(0, len(h) - width + 1), np.uint64)
-    for j in range(width):
+    for j in range(width if len(rolled) else 0):
         rolled = rolled * _STEP + h[j : len(h) - width + 1 + j]
     rolled = mixed(rolled)
     out = []
