@@ -32,7 +32,7 @@ REASONS = [NOT_JSON, NO_HOURLY, MISSING_ARRAY, UNEQUAL_LENGTHS, EMPTY, BAD_TIME,
 OK = "ok"
 
 # Wall-clock time text: YYYY-MM-DDTHH:MM with optional :SS, no zone or offset.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 # Type names ``schema_of_variant`` gives a whole array.  Numbers of mixed kinds
 # widen to one numeric element type; any other element kind makes the element

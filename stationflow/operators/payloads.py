@@ -56,16 +56,9 @@ def latest_payload(raw: DataFrame) -> DataFrame:
     )
     anchor = raw.sparkSession.range(1).select(F.lit(1).alias("_anchor"))
     found = anchor.join(top.withColumn("_anchor", F.lit(1)), "_anchor", "left")
-    guard = F.when(
-        F.col("ingest_ts_utc").isNull(), F.raise_error(F.lit("no archived document has an ingest time"))
-    )
-    return found.select(
-        F.coalesce(guard.cast("string"), F.col("location_name")).alias("location_name"),
-        "ingest_ts_utc",
-        "lat",
-        "lon",
-        "response_json",
-    )
+    missing = F.raise_error(F.lit("no archived document has an ingest time")).cast("boolean")
+    # A condition on the row, so that it holds whichever columns are read.
+    return found.where(F.when(F.col("ingest_ts_utc").isNull(), missing).otherwise(F.lit(True))).select(*PAYLOAD_COLUMNS)
 
 
 def latest_payload_per_location(raw: DataFrame) -> DataFrame:
@@ -74,10 +67,12 @@ def latest_payload_per_location(raw: DataFrame) -> DataFrame:
     Rows need a location name and an ingest time.  Greatest ``ingest_ts_utc``
     wins; ties go to the smallest lat, lon and document text, NULLs last.
     """
-    order = [ntz_micros(F.col("ingest_ts_utc")) * -1, *asc_nulls_last_fields("lat", "lon", "response_json")]
-    best = pick_min(order, PAYLOAD_COLUMNS[1:])
+    best = pick_min(asc_nulls_last_fields("lat", "lon", "response_json"), PAYLOAD_COLUMNS[1:])
+    usable = raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull())
+    # The greatest time is a hash aggregate over two short columns; only documents of that time are compared.
+    newest = usable.groupBy("location_name").agg(F.max("ingest_ts_utc").alias("ingest_ts_utc"))
     return (
-        raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull())
+        usable.join(broadcast_if_small(newest), RAW_KEY, "left_semi")
         .groupBy("location_name")
         .agg(best)
         .select("location_name", *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD_COLUMNS[1:]])

@@ -34,7 +34,7 @@ def measured_bytes(df: DataFrame) -> int:
     widths = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            widths.append(F.coalesce(F.length(F.col(field.name)), F.lit(0)) + F.lit(8))
+            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8))
         else:
             widths.append(F.lit(8))
     total = widths[0]

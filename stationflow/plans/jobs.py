@@ -10,7 +10,6 @@ with the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from stationflow.operators import events, history, marts, payloads, quality, ups
 from stationflow.sources.tables import (
     HISTORY_PARTITION,
     EmptyRefreshError,
+    applied_mark,
     create_table,
     read,
     refresh,
@@ -29,7 +29,7 @@ from stationflow.sources.tables import (
     table_exists,
 )
 
-RUN_LOG = "run_log (run_ts timestamp_ntz, step string, status string, rows_out bigint)"
+RUN_LOG = "run_log (run_ts timestamp_ntz, step string, status string, rows_out bigint, error string)"
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,6 @@ class Warehouse:
         return f"{self.database}.{name}"
 
 
-def _run_tag(run_ts: str) -> str:
-    return re.sub(r"[^0-9]", "", str(run_ts))[:14]
-
-
 # -- ingest -------------------------------------------------------------------
 
 RAW_COLUMNS = schemas.column_names(schemas.RAW)
@@ -59,9 +55,9 @@ def _with_ingest_date(rows: DataFrame) -> DataFrame:
 
 def load_archive(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> int:
     """Replace ``raw`` with ``rows``, stored by ingest date."""
-    create_table(spark, wh.raw, schemas.RAW_STORED, partition_by=schemas.ARCHIVE_PARTITION)
-    spark.sql(f"TRUNCATE TABLE {wh.raw}")
-    return replace_partitions(_with_ingest_date(rows), wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED)
+    return replace_partitions(
+        _with_ingest_date(rows), wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED, whole=True
+    )
 
 
 def read_archive(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -79,23 +75,29 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, run_ts) -
 
     The archive is stored by ingest date, and a batch row can only match rows
     of its own ingest second, so only the dates the batch touches are read and
-    rewritten.  Those dates as they were before this run are kept as
-    ``raw_base_<run>``; rerunning the same run applies the batch to the same
-    rows and never applies a row twice.
+    rewritten.  The archive is marked with the run and a digest of the batch in
+    the same write: a restarted run does not apply the same batch twice, and
+    another batch fetched for the same run is applied on top of the first.
     """
     refresh(batch, wh.raw_stage, allow_empty=False, ddl=schemas.RAW)
     applied, quarantined = upsert.split_batch(read(spark, wh.raw_stage))
     refresh(quarantined, wh.raw_quarantine, allow_empty=True)
-    base = f"{wh.raw}_base_{_run_tag(run_ts)}"
-    if not table_exists(spark, base):
+    staged = read(spark, wh.raw_stage)
+    digest = staged.agg(F.sum(F.xxhash64(*staged.columns).cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    run = f"{run_ts}|"
+    # Batches of this run that the archive has already; earlier runs are not repeated.
+    done = applied_mark(spark, wh.raw) or ""
+    batches = done.removeprefix(run).split(",") if done.startswith(run) else []
+    this = f"{digest[0]}/{digest[1]}"
+    if this not in batches:
         touched = applied.select(F.to_date("ingest_ts_utc").alias(schemas.ARCHIVE_PARTITION)).distinct()
         stored = read(spark, wh.raw)
         before = stored.join(
             touched, stored[schemas.ARCHIVE_PARTITION].eqNullSafe(touched[schemas.ARCHIVE_PARTITION]), "left_semi"
         )
-        refresh(before.select(*RAW_COLUMNS), base, allow_empty=True, ddl=schemas.RAW)
-    changed = upsert.apply_batch(read(spark, base), applied)
-    replace_partitions(_with_ingest_date(changed), wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED)
+        changed = _with_ingest_date(upsert.apply_batch(before.select(*RAW_COLUMNS), applied))
+        mark = run + ",".join([*batches, this])
+        replace_partitions(changed, wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED, mark=mark)
     return read(spark, wh.raw).count()
 
 
@@ -154,7 +156,16 @@ def validate(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def staging_view_name(wh: Warehouse) -> str:
-    return f"{wh.database}_staging_events"
+    return wh.staging_events
+
+
+def publish_staging(spark: SparkSession, wh: Warehouse) -> None:
+    """Publish the event table with its date as a catalog view, which every session reads as ``final`` stands."""
+    columns = ", ".join(
+        "to_date(event_ts_utc) AS event_date" if c == "event_date" else c
+        for c in events.staging_events(read(spark, wh.final)).columns
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {staging_view_name(wh)} AS SELECT {columns} FROM {wh.final}")
 
 
 def build_marts(spark: SparkSession, wh: Warehouse) -> int:
@@ -163,8 +174,7 @@ def build_marts(spark: SparkSession, wh: Warehouse) -> int:
     Trends reuse the stored daily summary's means instead of aggregating the
     events again.
     """
-    staging = events.staging_events(read(spark, wh.final))
-    staging.createOrReplaceTempView(staging_view_name(wh))
+    publish_staging(spark, wh)
     rows = refresh(marts.daily_summary(spark.table(staging_view_name(wh))), wh.daily_summary, allow_empty=True)
     means = read(spark, wh.daily_summary).select(*marts.DAY_PLACE, "avg_actual_temp", "avg_forecast_temp")
     refresh(marts.temp_trends(means), wh.temp_trends, allow_empty=True)
@@ -193,9 +203,7 @@ class ModelTestsFailed(RuntimeError):
 
 def load_history(spark: SparkSession, wh: Warehouse, versions: DataFrame) -> int:
     """Replace ``final_history`` with ``versions``, stored by ``valid_to``."""
-    create_table(spark, wh.final_history, schemas.HISTORY, partition_by=HISTORY_PARTITION)
-    spark.sql(f"TRUNCATE TABLE {wh.final_history}")
-    return replace_partitions(versions, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
+    return replace_partitions(versions, wh.final_history, HISTORY_PARTITION, schemas.HISTORY, whole=True)
 
 
 def snapshot_final(
@@ -205,13 +213,20 @@ def snapshot_final(
 
     The history is stored by ``valid_to``; a run rewrites only the open
     versions and the versions it closes, so its cost follows the size of the
-    event table, not of the whole history.  Returns the history's row count.
+    event table, not of the whole history.  Event keys that are left out, with
+    a NULL part or several rows, are added to ``snapshot_quarantine`` with the
+    run's time.  Returns the history's row count.
     """
     create_table(spark, wh.final_history, schemas.HISTORY, partition_by=HISTORY_PARTITION)
     stored_by = [c.name for c in spark.catalog.listColumns(wh.final_history) if c.isPartition]
     if stored_by != [HISTORY_PARTITION]:
         raise ValueError(f"{wh.final_history} must be stored by {HISTORY_PARTITION}; create it with load_history")
     events_now = read(spark, wh.final) if final is None else final
+    _, left_out = history.snapshot_source(events_now)
+    left_out = left_out.withColumn("run_ts", ntz(run_ts))
+    if table_exists(spark, wh.snapshot_quarantine):
+        left_out = read(spark, wh.snapshot_quarantine).where(F.col("run_ts") != ntz(run_ts)).unionByName(left_out)
+    refresh(left_out, wh.snapshot_quarantine, allow_empty=True)
     changes = history.snapshot_changes(read(spark, wh.final_history), events_now, run_ts, check_cols)
     replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
     return read(spark, wh.final_history).count()
@@ -238,10 +253,12 @@ def publish_forecasts(spark: SparkSession, wh: Warehouse, new: DataFrame) -> int
 STEPS = ["ingest", "transform", "union", "validate", "marts", "tests", "snapshot"]
 
 
-def _log(spark: SparkSession, wh: Warehouse, run_ts, step: str, status: str, rows_out) -> None:
+def _log(spark: SparkSession, wh: Warehouse, run_ts, step: str, status: str, rows_out, error: str | None = None) -> None:
     ddl = RUN_LOG[RUN_LOG.index("(") + 1 : -1]
-    entry = spark.createDataFrame([(step, status, rows_out)], "step string, status string, rows_out bigint")
-    entry = entry.select(ntz(run_ts).alias("run_ts"), "step", "status", "rows_out")
+    entry = spark.createDataFrame(
+        [(step, status, rows_out, error)], "step string, status string, rows_out bigint, error string"
+    )
+    entry = entry.select(ntz(run_ts).alias("run_ts"), "step", "status", "rows_out", "error")
     kept = read(spark, wh.run_log).where(~((F.col("run_ts") == ntz(run_ts)) & (F.col("step") == step)))
     refresh(kept.unionByName(entry), wh.run_log, allow_empty=True, ddl=ddl)
 
@@ -259,7 +276,8 @@ def daily_run(
     A failed step skips all later ones, except that failing tests skip only
     the snapshot.  Steps already finished for this ``run_ts`` are not redone.
     ``stop_after`` ends the run after the named step, as an interruption would.
-    Returns the run log of ``run_ts``: one row per step.
+    Returns the run log of ``run_ts``: one row per step.  The table ``run_log``
+    also keeps the text of the error that failed a step.
     """
     create_table(spark, wh.run_log, RUN_LOG[RUN_LOG.index("(") + 1 : -1])
     done = {
@@ -275,24 +293,18 @@ def daily_run(
         "tests": lambda: _tests_or_raise(spark, wh),
         "snapshot": lambda: snapshot_final(spark, wh, run_ts),
     }
-    rows_out_null = {"union": False}
     blocked = False
     for step in STEPS:
         if step in done:
-            if step == "marts":
-                events.staging_events(read(spark, wh.final)).createOrReplaceTempView(staging_view_name(wh))
             continue
         if blocked:
             _log(spark, wh, run_ts, step, "skipped", None)
             continue
         try:
             rows = actions[step]()
-            _log(spark, wh, run_ts, step, "ok", None if rows_out_null.get(step) else rows)
-        except ModelTestsFailed:
-            _log(spark, wh, run_ts, step, "failed", None)
-            blocked = True
-        except Exception:
-            _log(spark, wh, run_ts, step, "failed", None)
+            _log(spark, wh, run_ts, step, "ok", rows)
+        except Exception as error:
+            _log(spark, wh, run_ts, step, "failed", None, f"{type(error).__name__}: {error}")
             blocked = True
         if stop_after == step:
             break

@@ -132,16 +132,18 @@ def duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_loaded_tables(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Row-count checks of raw, hourly, daily and final plus the duplicate-key warning.
 
-    The report is returned as data; ``quality.raise_on_empty`` turns an empty
-    table into an error when the caller needs the run to stop.
+    Raises an error that names the first empty table.
     """
     hourly = hourly_flatten(spark, data_dir, run_ts)
-    return quality.validate_loaded(
+    report = quality.validate_loaded(
         _raw(spark, data_dir),
         hourly,
         events.daily_rollup(hourly, run_ts),
         events.final_union(hourly, _forecasts(spark, data_dir), run_ts),
     )
+    rows = report.collect()  # one row per check
+    quality.raise_on_empty(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def test_weather_models(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

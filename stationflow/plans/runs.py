@@ -83,7 +83,8 @@ def upsert_batches_in_order(
 
     The archive starts as the rows ingested before ``start``.  Batches are
     applied in day order under the upsert rules, each with its own quarantine
-    (see ``upsert.upsert_in_order``); the archive is written once.  Rows
+    (see ``upsert.upsert_in_order``); the archive is written once, and the
+    quarantined rows of all batches with their day and reason.  Rows
     without an ingest time take no part.
     """
     wh = _warehouse(spark)
@@ -92,8 +93,10 @@ def upsert_batches_in_order(
     first, last = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
     archive = raw.where(day < first)
     batches = raw.where(day.between(first, last)).withColumn("_batch_day", day)
-    refresh(upsert.upsert_in_order(archive, batches, "_batch_day"), wh.raw, allow_empty=True, ddl=schemas.RAW)
-    return read(spark, wh.raw)
+    jobs.load_archive(spark, wh, upsert.upsert_in_order(archive, batches, "_batch_day"))
+    _, quarantined = upsert.split_batch(batches, "_batch_day")
+    refresh(quarantined, wh.raw_quarantine, allow_empty=True)
+    return jobs.read_archive(spark, wh)
 
 
 def transform_hourly_daily(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

@@ -12,6 +12,8 @@ LIBRARY_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # JSON objects may repeat a key; such a document is still JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -20,6 +22,8 @@ LIBRARY_SETTINGS = {
 # than on the JVM heap.  Not applied to a session handed in, because a stream's
 # checkpoint records its state store and cannot switch later.
 BUILD_SETTINGS = {
+    # Each session lists a table's files anew, so a dashboard sees what another session has refreshed.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

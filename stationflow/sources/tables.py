@@ -7,6 +7,11 @@ it in by renaming.  A failed or rejected refresh leaves the previous table
 readable.  The two renames are not one atomic step: a crash between them
 leaves the previous version set aside, and the next refresh of that table
 restores it first.  Assume one writer per table.
+
+``replace_partitions`` changes some partitions of a stored table.  Spark swaps
+them one after another, so the new rows are first stored whole under a fixed
+name beside the table and stay there until the swap is over.  If it stops in
+between, the next ``read`` or write of the table does it again.
 """
 
 from __future__ import annotations
@@ -26,19 +31,23 @@ class EmptyRefreshError(ValueError):
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table ``<data_dir>/<name>.parquet`` with its fixed schema."""
+    # Documents that repeat a key are still JSON, in sessions that the library did not build too.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write, shared by all executors.
 
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the
-    session's warehouse folder is used.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session,
+    which has one machine, may do without and use its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -55,6 +64,8 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 _ASIDE = "__previous"
+_PENDING = "__pending"
+_APPLIED, _WHOLE = "applied", "whole"
 
 
 def _restore_if_interrupted(spark: SparkSession, table: str) -> None:
@@ -109,18 +120,26 @@ def create_tables(spark: SparkSession, database: str, replace: bool = False) ->
 
 def read(spark: SparkSession, table: str) -> DataFrame:
     """Read a catalog table as it is now (read again after a refresh)."""
+    _finish_pending(spark, table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def refresh(df: DataFrame, table: str, allow_empty: bool = False, ddl: str | None = None) -> int:
+def refresh(
+    df: DataFrame,
+    table: str,
+    allow_empty: bool = False,
+    ddl: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> int:
     """Replace ``table`` with the rows of ``df``, all or nothing.
 
     The rows are written once, to a sibling table, while an observation counts
     them.  An error while computing or writing them, or an empty result when
     ``allow_empty`` is false, drops the sibling and leaves ``table`` as it was.
     Columns are bound by name: with ``ddl`` the rows are conformed to that
-    schema after checking that every column exists.  Returns the row count.
+    schema after checking that every column exists.  ``properties`` are
+    set on the table.  Returns the row count.
     """
     spark = df.sparkSession
     _restore_if_interrupted(spark, table)
@@ -134,6 +153,8 @@ def refresh(df: DataFrame, table: str, allow_empty: bool = False, ddl: str | Non
     observation = Observation(f"refresh_{uuid.uuid4().hex[:8]}")
     try:
         df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(sibling)
+        for key, value in (properties or {}).items():
+            spark.sql(f"ALTER TABLE {sibling} SET TBLPROPERTIES ('{key}' = '{value}')")
         rows = int(observation.get["rows"])
         if rows == 0 and not allow_empty:
             raise EmptyRefreshError(f"no rows generated for {table}; previous rows kept")
@@ -153,29 +174,58 @@ def refresh(df: DataFrame, table: str, allow_empty: bool = False, ddl: str | Non
 HISTORY_PARTITION = "valid_to"
 
 
-def replace_partitions(df: DataFrame, table: str, partition_by: str, ddl: str) -> int:
-    """Replace only the partitions of ``table`` that the rows of ``df`` fall in.
+def applied_mark(spark: SparkSession, table: str) -> str | None:
+    """The ``mark`` of the last marked write to ``table``."""
+    _finish_pending(spark, table)
+    return _properties(spark, table).get(_APPLIED)
 
-    The rows are first written to a sibling table and counted, so a failure
-    while computing them changes nothing; the partitions are then replaced in
-    one job commit (dynamic partition overwrite).  Partitions without rows in
-    ``df`` are untouched.  Returns the number of rows written.
-    """
-    spark = df.sparkSession
-    create_table(spark, table, ddl, partition_by=partition_by)
-    staged = f"{table}__parts_{uuid.uuid4().hex[:8]}"
-    rows = refresh(df, staged, allow_empty=True, ddl=ddl)
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _finish_pending(spark: SparkSession, table: str) -> None:
+    """Swap in partitions that ``replace_partitions`` has stored whole but not yet moved."""
+    pending = table + _PENDING
+    if not table_exists(spark, pending):
+        return
+    spark.catalog.refreshTable(pending)
+    columns = spark.catalog.listColumns(table)
+    rows = spark.table(pending).select(*[c.name for c in columns])
+    properties = _properties(spark, pending)
     # insertInto follows the session's overwrite mode, so set it for this write only.
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key, None)
-    spark.conf.set(mode_key, "dynamic")
+    spark.conf.set(mode_key, "static" if _WHOLE in properties else "dynamic")
     try:
-        spark.table(staged).select(*schemas.column_names(ddl)).write.insertInto(table, overwrite=True)
+        rows.hint("rebalance", *[c.name for c in columns if c.isPartition]).write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(mode_key)
         else:
             spark.conf.set(mode_key, previous)
-        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    if _APPLIED in properties:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_APPLIED}' = '{properties[_APPLIED]}')")
+    spark.sql(f"DROP TABLE {pending}")
     spark.catalog.refreshTable(table)
+
+
+def replace_partitions(
+    df: DataFrame, table: str, partition_by: str, ddl: str, mark: str | None = None, whole: bool = False
+) -> int:
+    """Replace only the partitions of ``table`` that the rows of ``df`` fall in.
+
+    A failure while computing the rows changes nothing.  Once they are stored,
+    the change is certain: a swap that stops half way is repeated by the next
+    access.  Partitions without rows in ``df`` are untouched, or emptied if
+    ``whole`` is set, which replaces the table.  ``mark`` is set on
+    the table with the change, so a restarted job can tell that it was made
+    (``applied_mark``).  Returns the number of rows written.
+    """
+    spark = df.sparkSession
+    create_table(spark, table, ddl, partition_by=partition_by)
+    _finish_pending(spark, table)
+    properties = ({} if mark is None else {_APPLIED: mark}) | ({_WHOLE: "true"} if whole else {})
+    rows = refresh(df, table + _PENDING, allow_empty=True, ddl=ddl, properties=properties)
+    _finish_pending(spark, table)
     return rows

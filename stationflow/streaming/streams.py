@@ -24,7 +24,7 @@ from stationflow.functions import payload as P
 from stationflow.functions.text import ntz_micros
 from stationflow.operators import forecasts, upsert
 from stationflow.operators.payloads import HOURLY_MEASURES, asc_nulls_last_fields, pick_min, with_problem_reason
-from stationflow.sources.tables import create_table, read, refresh, replace_partitions
+from stationflow.sources.tables import applied_mark, create_table, read, refresh, replace_partitions
 
 
 def read_stream(spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -166,7 +166,8 @@ def payload_upsert_stream(
     result equals one upsert of all rows, whatever the split, and a replayed
     micro-batch adds nothing new.  ``received`` and ``archive`` are stored by
     ingest date, and a key never spans two dates, so other dates are not
-    read or written.
+    read or written.  Rows that are not applied are kept with their reason in
+    ``<received>_quarantine``, for all dates so far.
     """
     part = schemas.ARCHIVE_PARTITION
     stored = schemas.RAW_STORED
@@ -179,8 +180,8 @@ def payload_upsert_stream(
         return rows.join(dates, rows[part].eqNullSafe(dates[part]), "left_semi")
 
     create_table(spark, received, stored, partition_by=part)
-    if not spark.catalog.tableExists(archive):
-        replace_partitions(dated(read(spark, base)), archive, part, stored)
+    if not spark.catalog.tableExists(archive) or applied_mark(spark, archive) is None:
+        replace_partitions(dated(read(spark, base)), archive, part, stored, mark="seeded", whole=True)
     staged = f"{received}__batch"
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -195,6 +196,8 @@ def payload_upsert_stream(
         replace_partitions(dated(changed), archive, part, stored)
 
     run_to_end(read_stream(spark, source, schemas.RAW, max_files_per_trigger), checkpoint, handle, "append")
+    _, quarantined = upsert.split_batch(read(spark, received).select(*raw_columns))
+    refresh(quarantined, f"{received}_quarantine", allow_empty=True)
 
 
 def archive_rows(spark: SparkSession, table: str) -> DataFrame:

@@ -9,11 +9,7 @@ import pytest
 
 from stationflow.session import build_session
 
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
+from helpers import data_root
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

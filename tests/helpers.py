@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime
 
 from stationflow import schemas
 
+
+def data_root() -> str:
+    """Folder that holds the data sets of all sizes."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 ALPHA = ("alpha", 37.25, -121.75)
 
 # A made-up document with four hours around midnight; two values are missing.

@@ -7,7 +7,7 @@ import os
 from collections import defaultdict
 
 import pytest
-from conftest import data_root
+from helpers import data_root
 from helpers import forecast_frame, raw_frame, ts
 from pyspark.sql import functions as F
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from compare import same_bags
-from conftest import data_root
+from helpers import data_root
 from helpers import G1_DOCUMENT, raw_frame, ts
 from pyspark.sql import functions as F
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from compare import assert_same_rows
-from conftest import data_root
+from helpers import data_root
 
 from stationflow.operators import (
     events_sql,

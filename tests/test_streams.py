@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from compare import same_bags
-from conftest import data_root
+from helpers import data_root
 from pyspark.sql import functions as F
 
 from stationflow import schemas
