@@ -34,6 +34,9 @@ MANIFEST = "file string, shard bigint, first_key bigint, last_key bigint, n_docs
 ROWS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 #: Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Words encoded as one text, and how the vocabulary marks tokens that end a word.
+WORDS_AT_ONCE = 500
+WORD_END = "</w>"
 
 
 class PerfectHash:
@@ -100,7 +103,35 @@ def _tokenizer(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+    return tokenizer, {}, ends
+
+
+def _word_ids(tokenizer, ends: np.ndarray, words: list[str]) -> list[list[int]]:
+    """The ids of each word.
+
+    Words of letters alone are encoded many at a time, which takes half as long,
+    and told apart by the tokens that end a word.  Where these are not as many as
+    the words, and for all other words, each is encoded by itself.
+    """
+    out: list[list[int]] = [[]] * len(words)
+    plain = [i for i, w in enumerate(words) if w.isalpha()]
+    single = [i for i, w in enumerate(words) if not w.isalpha()]
+    groups = [plain[k : k + WORDS_AT_ONCE] for k in range(0, len(plain), WORDS_AT_ONCE)]
+    joined = tokenizer.encode_batch_fast([" ".join(words[i] for i in group) for group in groups], add_special_tokens=False)
+    for group, encoded in zip(groups, joined):
+        ids = encoded.ids
+        cuts = (np.flatnonzero(ends[ids]) + 1).tolist() if ids else []
+        if len(cuts) == len(group) and cuts[-1] == len(ids):
+            for i, a, b in zip(group, [0, *cuts], cuts):
+                out[i] = ids[a:b]
+        else:
+            single += group
+    for i, encoded in zip(single, tokenizer.encode_batch_fast([words[i] for i in single], add_special_tokens=False)):
+        out[i] = encoded.ids
+    return out
 
 
 def encode(texts: pa.Array, tokenizer_file: str, end_id: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +140,15 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int, dtype: np.dtype) -
     For tokenizers that drop white space, so that a text's ids are those of its
     words in order.  Only words not met before are encoded.
     """
-    tokenizer, known = _tokenizer(tokenizer_file)
+    tokenizer, known, word_ends = _tokenizer(tokenizer_file)
     words = split_words(texts, None)
     vocabulary = words.vocabulary.to_pylist()
     if len(known) + len(vocabulary) > REMEMBERED_WORDS:
         known.clear()
     new = [w for w in vocabulary if w not in known]
     code = "H" if dtype.itemsize == 2 else "I"
-    for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = array(code, encoded.ids).tobytes()
+    for word, ids in zip(new, _word_ids(tokenizer, word_ends, new)):
+        known[word] = array(code, ids).tobytes()
     pieces = [known[w] for w in vocabulary]
     pieces.append(array(code, [end_id]).tobytes())
     flat = np.frombuffer(b"".join(pieces), dtype)
