@@ -33,6 +33,10 @@ from stationflow.llm.words import mixed, shingle_sets, slices
 SIMILAR_PERCENT = 75
 #: Shared shingles of a family that are compared in one task; larger families are cut into blocks.
 BLOCK_SHINGLES = 4_000_000
+#: A shingle in so many classes of one slice is common: its entries are spread over all parts.
+COMMON_IN_SLICE = 64
+#: The count given to every common shingle; they come last in the order from rare to common.
+COMMON = np.iinfo(np.int32).max
 
 MEMBERS = "doc_id bigint, n_shingles bigint, class bigint"
 DEALT = "part int, classes binary, sizes binary, shingles binary, counts binary"
@@ -46,7 +50,7 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total & 0xFFFFFFFFFFFFFFFF], np.uint64))[0] >> np.uint64(1))
 
 
-def _dealt(by: np.ndarray, parts: int, classes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
+def _dealt(parts: int, by: np.ndarray, classes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
     """Entries packed into one row per part; ``by`` says which part an entry belongs to."""
     part = (mixed(by) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.uint32)
     order = np.argsort(part, kind="stable")
@@ -65,8 +69,31 @@ def _dealt(by: np.ndarray, parts: int, classes: np.ndarray, sizes: np.ndarray, s
     )
 
 
-def _entries(table: pa.Table, column: str, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+def _entries(batches: list[pa.RecordBatch], **dtypes: str) -> list[np.ndarray]:
+    """The packed columns named by ``dtypes``, each as one array."""
+    return [np.concatenate([np.zeros(0, t), *(np.frombuffer(row.as_buffer(), t) for b in batches for row in b.column(c))]) for c, t in dtypes.items()]
+
+
+def _spread(classes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What decides the part of each entry of a slice, then its class, size and shingle.
+
+    Entries of a shingle meet in one part, but those of a common shingle are
+    spread by class, with their size negated.  One entry of size 0 tells the
+    part where the others of that shingle meet that it is common.
+    """
+    ordered = np.sort(shingles)
+    cuts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    common = ordered[cuts[np.diff(np.append(cuts, len(ordered))) >= COMMON_IN_SLICE]]
+    if not len(common):
+        return shingles, classes, sizes, shingles
+    spread = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+    none = np.zeros(len(common), np.int64)
+    return (
+        np.concatenate([np.where(spread, shingles + mixed(classes), shingles), common]),
+        np.concatenate([classes, none]),
+        np.concatenate([np.where(spread, -sizes, sizes), none.astype(np.int32)]),
+        np.concatenate([shingles, common]),
+    )
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,25 +121,30 @@ def shared_sets(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFra
                 if sets:
                     n = [len(s) for s in sets.values()]
                     shingles = np.concatenate(list(sets.values()))
-                    yield _dealt(shingles, parts, np.repeat(np.array(list(sets), np.int64), n), np.repeat(np.array(n, np.int32), n), shingles)
+                    yield _dealt(parts, *_spread(np.repeat(np.array(list(sets), np.int64), n), np.repeat(np.array(n, np.int32), n), shingles))
 
-    def count(part: pa.Table) -> pa.Table:
-        classes, sizes, shingles = (_entries(part, c, t) for c, t in (("classes", "<i8"), ("sizes", "<i4"), ("shingles", "<u8")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, sizes, shingles = _entries(list(batches), classes="<i8", sizes="<i4", shingles="<u8")
+        if not len(shingles):
+            return
         order = np.lexsort((classes, shingles))
         classes, sizes, shingles = classes[order], sizes[order], shingles[order]
-        first = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])])
-        classes, sizes, shingles = classes[first], sizes[first], shingles[first]
+        # Each class once per shingle; what only says that a shingle is common is not counted.
+        first = np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])]) & (sizes != 0)
         cuts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-        runs = np.diff(np.append(cuts, len(shingles)))
-        counts = np.repeat(runs, runs).astype(np.int32)
-        kept = counts > 1
-        return pa.Table.from_batches([_dealt(classes[kept].astype(np.uint64), parts, classes[kept], sizes[kept], shingles[kept], counts[kept])])
-
-    def gather(part: pa.Table) -> pa.Table:
-        classes, sizes, shingles, counts = (
-            _entries(part, c, t) for c, t in (("classes", "<i8"), ("sizes", "<i4"), ("shingles", "<u8"), ("counts", "<i4"))
-        )
+        counts = np.where(np.minimum.reduceat(sizes, cuts) <= 0, COMMON, np.add.reduceat(first, cuts, dtype=np.int32))
+        counts = np.repeat(counts, np.diff(np.append(cuts, len(shingles)))).astype(np.int32)
+        kept = first & (counts > 1)
+        if kept.any():
+            classes = classes[kept]
+            yield _dealt(parts, classes.astype(np.uint64), classes, np.abs(sizes[kept]), shingles[kept], counts[kept])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, sizes, shingles, counts = _entries(list(batches), classes="<i8", sizes="<i4", shingles="<u8", counts="<i4")
+        if not len(classes):
+            return
         order = np.lexsort((shingles, counts, classes))
+        order = order[np.concatenate([[True], (np.diff(shingles[order]) != 0) | (np.diff(classes[order]) != 0)])]
         classes, sizes, shingles = classes[order], sizes[order], shingles[order]
         cuts = np.flatnonzero(np.concatenate([[True], classes[1:] != classes[:-1]]))
         rows = []
@@ -122,14 +154,15 @@ def shared_sets(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFra
             if b - a >= needed:
                 lead = (b - a) - needed + 1
                 rows.append((int(classes[a]), size, shingles[a:b].tobytes(), shingles[a : a + lead].view(np.int64)))
-        columns = list(zip(*rows)) if rows else [[]] * 4
-        return pa.Table.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-            names=["class", "size", "shingles", "leading"],
-        )
-
-    dealt = documents.select("text").mapInArrow(deal, DEALT)
-    return dealt.groupBy("part").applyInArrow(count, DEALT).groupBy("part").applyInArrow(gather, SETS)
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                names=["class", "size", "shingles", "leading"],
+            )
+
+    # One part is one partition, so a task holds one part and needs no sort before it.
+    dealt = documents.select("text").mapInArrow(deal, DEALT).repartitionById(parts, "part")
+    return dealt.mapInArrow(count, DEALT).repartitionById(parts, "part").mapInArrow(gather, SETS)
 
 
 class PrefixTree:
