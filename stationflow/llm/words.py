@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 #: Lower-cases A-Z and leaves every other byte alone.
