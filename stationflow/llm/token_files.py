@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ from stationflow.llm.words import mixed, slices, split_words
 MANIFEST = "file string, shard bigint, first_key bigint, last_key bigint, n_docs bigint, n_tokens bigint"
 ROWS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+#: New words handed to the tokenizer at a time; its results take far more memory than the ids.
+NEW_WORDS_AT_ONCE = 10_000
 #: Words encoded as one text, and how the vocabulary marks tokens that end a word.
 WORDS_AT_ONCE = 500
 WORD_END = "</w>"
@@ -147,8 +150,9 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int, dtype: np.dtype) -
         known.clear()
     new = [w for w in vocabulary if w not in known]
     code = "H" if dtype.itemsize == 2 else "I"
-    for word, ids in zip(new, _word_ids(tokenizer, word_ends, new)):
-        known[word] = array(code, ids).tobytes()
+    for some in batched(new, NEW_WORDS_AT_ONCE):
+        for word, ids in zip(some, _word_ids(tokenizer, word_ends, list(some))):
+            known[word] = array(code, ids).tobytes()
     pieces = [known[w] for w in vocabulary]
     pieces.append(array(code, [end_id]).tobytes())
     flat = np.frombuffer(b"".join(pieces), dtype)

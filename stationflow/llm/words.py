@@ -71,7 +71,11 @@ def split_words(texts: pa.Array, table: bytes | None = LOWER_ASCII) -> Words:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``size`` bytes of text (one row at least)."""
+    """Cut a batch so that each piece holds about ``size`` bytes of text (one row at least).
+
+    Memory that Arrow holds without using it goes back to the system after the
+    last piece, since Spark keeps Python workers for later tasks.
+    """
     if not batch.num_rows:
         return
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -79,6 +83,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
     starts = np.flatnonzero(np.diff(piece, prepend=piece[0] - 1))
     for a, b in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
