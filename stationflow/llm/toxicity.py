@@ -265,7 +265,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in astuple(model)], names=list(model.__dataclass_fields__))
 
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    return Model(*sample.repartition(1).mapInArrow(learn, MODEL).first())
+    # Rows reach the task in any order; sorted, a repeated or recovered run fits the same model.
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic")
+    return Model(*ordered.mapInArrow(learn, MODEL).first())
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
