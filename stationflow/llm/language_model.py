@@ -1,14 +1,14 @@
 """A word n-gram language model in compact memory-mapped tries.
 
-The trie has two levels: words, and the successors of each word that is frequent
-enough to be a context.  It is cut into parts by the hash of the first word; a
-part is one file that Spark tasks write and every scoring task maps into memory,
-so tasks on one machine share its pages.
+The trie has three levels: words, the successors of each word, and the successors
+of each pair of words.  It is cut into parts by the hash of the first word; a
+part has one file a level that Spark tasks write and every scoring task maps into
+memory, so tasks on one machine share its pages.
 
-Both levels are Elias-Fano sequences.  A successor is stored relative to its
-context: the place of the context among the part's words is the high half of its
+All levels are Elias-Fano sequences.  A successor is stored relative to its
+context: the place of the context on the level above is the high half of its
 number, the successor's own hash the low half.  The bits that code the high
-halves are at the same time the pointers from a word to its successors.
+halves are at the same time the pointers from a context to its successors.
 Probabilities are smoothed while counting and kept in one byte each.
 """
 
@@ -28,8 +28,9 @@ from stationflow.llm.words import slices, split_words, string_hashes
 
 #: Stands for the end of a text, which is also what precedes the first word.  No word holds a blank.
 END = string_hashes(pa.array([" "]))[0]
-#: A word is a context, and a successor, if it makes up this share of all tokens, and occurs twice.
-FREQUENT_SHARE = 2e-6
+#: Words are counted together if all but the last, and all but the first, occur so often together.
+#: It is the same for every amount of text, so each level grows with it.
+LEAST = 2
 #: Taken off each successor's count and given to words not seen after the context.
 DISCOUNT = 0.75
 #: Steps of a stored logarithm: 0 to -12.75.
@@ -123,16 +124,18 @@ def _load(folder: str, name: str) -> dict[str, np.ndarray]:
 
 
 class Part:
-    """Words whose hash begins with the part's number, and the successors of the frequent ones."""
+    """Words whose hash begins with the part's number, their successors, and the successors of those pairs."""
 
     def __init__(self, folder: str, part: int, bits: int):
-        words, pairs = _load(folder, f"words-{part}"), _load(folder, f"successors-{part}")
+        words, pairs, triples = (_load(folder, f"{level}-{part}") for level in ("words", "pairs", "triples"))
         self.bits = bits
         self.counts = words.get("counts", np.zeros(0, np.uint32))
         self.span = int(words["span"][0]) if words else 0
         self.words = Monotone(words["bits"], words["low"]) if words else None
         self.next = Monotone(pairs["bits"], pairs["low"]) if pairs else None
-        self.chance, self.backoff = pairs.get("chance"), pairs.get("backoff")
+        self.chance, self.backoff, self.pair_counts = pairs.get("chance"), pairs.get("backoff"), pairs.get("counts")
+        self.third = Monotone(triples["bits"], triples["low"]) if triples else None
+        self.third_chance, self.third_backoff = triples.get("chance"), triples.get("backoff")
 
     @staticmethod
     def halves(hashes: np.ndarray, bits: int, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,9 +171,13 @@ class Trie:
             out[some[place >= 0]] = part.counts[place[place >= 0]]
         return out
 
-    def follows(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logarithms of P(word | context) where the pair is stored (else NaN), and of the context's share for other words."""
+    def follows(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Logarithms of P(word | context) where the pair is stored (else NaN), and of the context's share for other words.
+
+        Also the place of each pair in its part (-1 where it is not stored) and how often it occurs.
+        """
         pair, rest = np.full(len(word), np.nan), np.zeros(len(word))
+        places, counts = np.full(len(word), -1, np.int64), np.zeros(len(word), np.int64)
         for part, some in self._each(context):
             if part.next is None:
                 continue
@@ -179,8 +186,26 @@ class Trie:
             place = place[place >= 0]
             rest[known] = part.backoff[place] / (-4 * STEPS)
             found = part.next.find(place, word[known] >> np.uint64(32))
-            pair[known[found >= 0]] = part.chance[found[found >= 0]] / -STEPS
-        return pair, rest
+            known, found = known[found >= 0], found[found >= 0]
+            pair[known], places[known], counts[known] = part.chance[found] / -STEPS, found, part.pair_counts[found]
+        return pair, rest, places, counts
+
+    def follows_pair(self, first: np.ndarray, place: np.ndarray, word: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same two logarithms after a pair, given by its first word and its place.
+
+        ``often`` says how often the word follows the pair's second word: below ``LEAST`` there is nothing to look up.
+        """
+        triple, rest = np.full(len(word), np.nan), np.zeros(len(word))
+        stored = np.flatnonzero(place >= 0)
+        for part, some in self._each(first[stored]):
+            if part.third is None:
+                continue
+            some = stored[some]
+            rest[some] = part.third_backoff[place[some]] / (-4 * STEPS)
+            some = some[often[some] >= LEAST]
+            found = part.third.find(place[some], word[some] >> np.uint64(32))
+            triple[some[found >= 0]] = part.third_chance[found[found >= 0]] / -STEPS
+        return triple, rest
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,8 +215,20 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.codes, words.ends[1:], len(hashes) - 1), words.ends + np.arange(len(words.ends)), hashes
 
 
-def _in_parts(first: np.ndarray, second: np.ndarray | None, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    number = (first >> np.uint64(64 - bits)).astype(np.int64)  # ascending, as the keys are
+def _pairs(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and second code of each distinct pair of neighbours, and which of them ends at each token."""
+    before = np.concatenate([[n - 1], codes[:-1]]).astype(np.int64)
+    pairs, which = np.unique(before * n + codes, return_inverse=True)
+    return *np.divmod(pairs, n), which
+
+
+def _thirds(codes: np.ndarray, n: int) -> np.ndarray:
+    """Places of the tokens that two others of their text precede; its start is one."""
+    return np.flatnonzero(codes[:-1] != n - 1) + 1
+
+
+def _in_parts(number: np.ndarray, first: np.ndarray, second: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
+    """Keys and counts packed by the number of their part, which ascends."""
     cuts = np.flatnonzero(np.diff(number, prepend=-1))
     pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(first)]))
     packed = lambda x: pa.nulls(len(pieces), pa.binary()) if x is None else pa.array([x[a:b].tobytes() for a, b in pieces], pa.binary())
@@ -200,6 +237,23 @@ def _in_parts(first: np.ndarray, second: np.ndarray | None, counts: np.ndarray,
     )
 
 
+def _smoothed(place: np.ndarray, counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each successor of the contexts at ``place``, and of each context the share that is left for other words.
+
+    ``totals`` says how often each context occurs, ``shorter`` how likely each successor is after a context one word shorter.
+    """
+    own = (counts - DISCOUNT) / totals[place].astype(float)
+    rest = np.clip(1 - np.bincount(place, own, minlength=len(totals)), 1e-9, 1)
+    return own + rest[place] * shorter, rest
+
+
+def _successors(place: np.ndarray, low: np.ndarray, chance: np.ndarray, rest: np.ndarray) -> dict[str, np.ndarray]:
+    """Arrays of a level, from successors ordered by the place of their context and their own hash."""
+    unary, low = Monotone.arrays(place, low, len(rest) + 1)
+    in_a_byte = lambda log, steps: np.clip(np.rint(-log * steps), 0, 255).astype(np.uint8)
+    return {"bits": unary, "low": low, "chance": in_a_byte(np.log10(chance), STEPS), "backoff": in_a_byte(np.log10(rest), 4 * STEPS)}
+
+
 def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
@@ -225,12 +279,16 @@ def train(texts: DataFrame) -> LanguageModel:
     spark = texts.sparkSession
     folder, bits = new_folder(spark, "language-model"), max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
 
+    def part_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
                 codes, _, hashes = _tokens(piece.column("text"))
                 (first,), counts = _summed([hashes], np.bincount(codes, minlength=len(hashes)))
-                yield _in_parts(first[counts > 0], None, counts[counts > 0], bits)
+                first, counts = first[counts > 0], counts[counts > 0]
+                yield _in_parts(part_of(first), first, None, counts)
 
     def store_words(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
@@ -245,42 +303,60 @@ def train(texts: DataFrame) -> LanguageModel:
     totals = written(texts.mapInArrow(count_words, COUNTS).groupBy("part").applyInArrow(store_words, WRITTEN), "word-counts")
     words, tokens, once = (int(x or 0) for x in totals.agg(F.sum("words"), F.sum("tokens"), F.sum("once")).first())
     model = LanguageModel(folder, bits, tokens, words, once)
-    frequent = max(2.0, FREQUENT_SHARE * tokens)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(folder, bits)
         for batch in batches:
             for piece in slices(batch):
-                codes, ends, hashes = _tokens(piece.column("text"))
-                before = np.concatenate([[len(hashes) - 1], codes[:-1]])
-                able = trie.counts(hashes) >= frequent
-                able = able[codes] & able[before]
-                pairs, counts = np.unique(before[able].astype(np.int64) * len(hashes) + codes[able], return_counts=True)
-                first, second = np.divmod(pairs, len(hashes))
-                keys, counts = _summed([hashes[first], hashes[second]], counts)
+                codes, _, hashes = _tokens(piece.column("text"))
+                first, second, which = _pairs(codes, len(hashes))
+                able = trie.counts(hashes) >= LEAST
+                able = able[first] & able[second]
+                keys, counts = _summed([hashes[first[able]], hashes[second[able]]], np.bincount(which, minlength=len(first))[able])
                 if len(counts):
-                    yield _in_parts(*keys, counts, bits)
+                    yield _in_parts(part_of(keys[0]), *keys, counts)
 
     def store_pairs(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         (first, second), counts = _summed([_column(table, k, np.uint64) for k in ("first", "second")], _column(table, "counts", np.uint32).astype(np.int64))
         own = Part(folder, part, bits)
         place = own.place(first)
-        total = own.counts[place].astype(float)
-        seen = np.bincount(place, (counts - DISCOUNT) / total, minlength=len(own.counts))
-        rest = np.clip(1 - seen, 1e-9, 1)
-        alone = 10 ** model.word_chance(Trie(folder, bits).counts(second))
-        chance = (counts - DISCOUNT) / total + rest[place] * alone
+        chance, rest = _smoothed(place, counts, own.counts, 10 ** model.word_chance(Trie(folder, bits).counts(second)))
         order = np.lexsort((second >> np.uint64(32), place))
-        unary, low = Monotone.arrays(place[order], (second >> np.uint64(32))[order], len(own.counts) + 1)
-        in_a_byte = lambda log, steps: np.clip(np.rint(-log * steps), 0, 255).astype(np.uint8)
-        _save(
-            folder, f"successors-{part}",
-            {"bits": unary, "low": low, "chance": in_a_byte(np.log10(chance[order]), STEPS), "backoff": in_a_byte(np.log10(rest), 4 * STEPS)},
-        )
+        _save(folder, f"pairs-{part}", _successors(place[order], (second >> np.uint64(32))[order], chance[order], rest) | {"counts": counts[order].astype(np.uint32)})
         return pa.table({"part": pa.array([part], pa.int32()), "words": [len(counts)], "tokens": [int(counts.sum())], "once": [0]})
 
     written(texts.mapInArrow(count_pairs, COUNTS).groupBy("part").applyInArrow(store_pairs, WRITTEN), "pair-counts")
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts by the place of the first two words and the hash of the third, with the third's stored chance after the second alone."""
+        trie = Trie(folder, bits)
+        for batch in batches:
+            for piece in slices(batch):
+                codes, _, hashes = _tokens(piece.column("text"))
+                first, second, which = _pairs(codes, len(hashes))
+                chance, _, place, often = trie.follows(hashes[first], hashes[second])
+                at = _thirds(codes, len(hashes))
+                at = at[(often[which[at - 1]] >= LEAST) & (often[which[at]] >= LEAST)]
+                _, some, counts = np.unique(which[at - 1].astype(np.int64) * len(hashes) + codes[at], return_index=True, return_counts=True)
+                if not len(some):
+                    continue
+                at = at[some]
+                context, last = which[at - 1], which[at]
+                number = part_of(hashes[first[context]])
+                key = place[context].astype(np.uint64) << np.uint64(32) | hashes[second[last]] >> np.uint64(32)
+                order = np.lexsort((key, number))
+                yield _in_parts(number[order], key[order], np.rint(chance[last] * -STEPS).astype(np.uint8)[order], counts[order])
+
+    def store_triples(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        (key, shorter), counts = _summed([_column(table, "first", np.uint64), _column(table, "second", np.uint8)], _column(table, "counts", np.uint32).astype(np.int64))
+        place = (key >> np.uint64(32)).astype(np.int64)
+        chance, rest = _smoothed(place, counts, Part(folder, part, bits).pair_counts, 10 ** (shorter / -STEPS))
+        _save(folder, f"triples-{part}", _successors(place, key & LOW, chance, rest))
+        return pa.table({"part": pa.array([part], pa.int32()), "words": [len(counts)], "tokens": [int(counts.sum())], "once": [0]})
+
+    written(texts.mapInArrow(count_triples, COUNTS).groupBy("part").applyInArrow(store_triples, WRITTEN), "triple-counts")
     return model
 
 
@@ -300,11 +376,13 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 codes, ends, hashes = _tokens(piece.column("text"))
                 counts = trie.counts(hashes)
                 base = np.log10((counts + 1) / (model.tokens + 1.0 * (model.types + 1)))[codes]
-                before = np.concatenate([[len(hashes) - 1], codes[:-1]]).astype(np.int64)
-                pairs, which = np.unique(before * len(hashes) + codes, return_inverse=True)
-                first, second = np.divmod(pairs, len(hashes))
-                pair, rest = trie.follows(hashes[first], hashes[second])
+                first, second, which = _pairs(codes, len(hashes))
+                pair, rest, place, often = trie.follows(hashes[first], hashes[second])
                 value = np.where(np.isnan(pair), rest + model.word_chance(counts)[second], pair)[which]
+                at = _thirds(codes, len(hashes))
+                context = which[at - 1]
+                triple, rest = trie.follows_pair(hashes[first[context]], place[context], hashes[codes[at]], often[which[at]])
+                value[at] = np.where(np.isnan(triple), rest + value[at], triple)
                 per_text = lambda x: np.add.reduceat(x, ends[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), *(pa.array(x) for x in (np.diff(ends), per_text((counts > 0)[codes].astype(np.int64)), per_text(base), per_text(value)))],
