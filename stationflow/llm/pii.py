@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and always kept.  Access keys and tokens have no such pattern.  For
-them, every string that mixes letters and digits is a candidate, on which
-several simple labelers vote or abstain: a pattern of known key formats, a
+them, every long string that doesn't look like a plain word, and all that has a
+known key format, is a candidate, on which several simple labelers vote or abstain: a pattern of known key formats, a
 gazetteer of words that announce a key, the characters around the string, and
 how evenly its characters are spread.
 
@@ -38,10 +38,13 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MIXED = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]{11,}+")
+_LONG = re.compile(r"[A-Za-z0-9_+/-]{12,}+")
+_MIXED = re.compile(r"[A-Za-z][^0-9]*+[0-9]|[0-9][^A-Za-z]*+[A-Za-z]|[a-z][A-Z]")
+_ASSIGNED = re.compile(r"[=:]\s*[\"']?\Z")
 
 #: Formats of widely used access keys.
 _KEY_FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}")
+_KNOWN = re.compile(rf"(?<![A-Za-z0-9])(?:{_KEY_FORMATS.pattern})(?![A-Za-z0-9])")
 #: Words that announce a key, and words that announce something harmless.
 _ANNOUNCES = re.compile(r"(?i)\b(?:token|secret|key|password|passwd|pwd|auth|bearer|credentials?)\b")
 _HARMLESS = re.compile(r"(?i)\b(?:page|version|figure|model|isbn|doi|http|https|www|chapter)\b")
@@ -77,12 +80,29 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def key_candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of strings that may be keys.
+
+    They have a known format, or are long and mix letters with digits or small
+    with capital letters, or are long and assigned to something.
+    """
+    for m in _LONG.finditer(text):
+        at = m.start()
+        known = [k.span() for k in _KNOWN.finditer(text, *m.span())]
+        for a, b in [*known, (m.end(), m.end())]:
+            if a - at >= 12 and (_MIXED.search(text, at, a) or _ASSIGNED.search(text[max(0, at - 4) : at]) and re.search("[A-Za-z]", text[at:a])):
+                yield at, a
+            if b > a:
+                yield a, b
+            at = b
+
+
 def votes(text: str, start: int, end: int) -> str:
     """What each labeler says of a candidate: yes, no or nothing."""
     span, before = text[start:end], text[max(0, start - 24) : start]
     known = YES if _KEY_FORMATS.fullmatch(span) else NO if sum(c.isdigit() for c in span) < 3 else ABSTAIN
     announced = YES if _ANNOUNCES.search(before) else NO if _HARMLESS.search(before) else ABSTAIN
-    around = YES if re.search(r"[=:]\s*[\"']?\Z", before) else NO if before.endswith("/") or text[end : end + 1] == "/" else ABSTAIN
+    around = YES if _ASSIGNED.search(before) else NO if before.endswith("/") or text[end : end + 1] == "/" else ABSTAIN
     spread = len(set(span)) / min(len(span), 16)
     return known + announced + around + (YES if spread >= 0.75 else NO if spread < 0.5 else ABSTAIN)
 
@@ -96,6 +116,7 @@ def shape(text: str, start: int, end: int) -> str:
         for x in (
             min(len(span) // 8, 8), digits * 4 // len(span), min(changes * 8 // len(span), 7), int(span.isupper()), int(span.islower()),
             int(all(c in "0123456789abcdefABCDEF" for c in span)), int(any(c in "-/+_" for c in span)),
+            int(bool(_KEY_FORMATS.fullmatch(span))),
         )
     )
 
@@ -115,8 +136,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             taken = sorted((a, b) for _, a, b in found)
             starts = [a for a, _ in taken]
             maybe = []
-            for m in _MIXED.finditer(text) if re.search("[0-9]", text) else ():
-                a, b = m.span()
+            for a, b in key_candidates(text):
                 i = int(np.searchsorted(starts, b)) - 1
                 if i < 0 or max(e for _, e in taken[max(0, i - 3) : i + 1]) <= a:
                     maybe.append({"start": a, "end": b, "votes": votes(text, a, b), "shape": shape(text, a, b)})
