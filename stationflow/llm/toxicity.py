@@ -121,7 +121,7 @@ def features(letters: np.ndarray, landmarks: list[str]) -> np.ndarray:
 def _instances(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words or pieces of words, and pairs of a text and one of them.
 
-    Four or more single characters in a row also count as one word.
+    Four or more single characters in a row also count as words: one may begin at each of them.
     """
     words = split_words(texts)
     strings = [START + w.lstrip(punctuation) for w in pc.utf8_lower(words.vocabulary).to_pylist()]
@@ -134,10 +134,13 @@ def _instances(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         pieces = [strings[w][a : a + PIECE] for a in range(PIECE // 2, lengths[w], PIECE // 2)]
         more += [(t, p) for t in text[word == w].tolist() for p in pieces]
     single = lengths[words.codes] == len(START) + 1
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], single, [0]])))
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if b - a >= 4 and owner[a] == owner[b - 1]:
-            more.append((int(owner[a]), (START + "".join(strings[c][-1] for c in words.codes[a:b]))[:PIECE]))
+    joined = single[1:] & single[:-1] & (owner[1:] == owner[:-1])
+    starts = np.flatnonzero(single & ~np.concatenate([[False], joined])[: len(single)])
+    ends = np.flatnonzero(single & ~np.concatenate([joined, [False]])[: len(single)]) + 1
+    for a, b in zip(starts.tolist(), ends.tolist()):
+        if b - a >= 4:
+            run = "".join(strings[c][-1] for c in words.codes[a:b])
+            more += [(int(owner[a]), p) for p in sorted({START + run[i : i + PIECE - len(START)] for i in range(len(run) - 3)})]
     if more:
         text = np.concatenate([text, [t for t, _ in more]])
         word = np.concatenate([word, len(strings) + np.arange(len(more))])
