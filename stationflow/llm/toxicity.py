@@ -240,6 +240,15 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray) -> Model:
     w = _separate(np.column_stack([x @ root, np.ones(len(x))]), y)
     model = Model(landmarks, (root @ w[:-1]).tolist(), float(w[-1]))
     worst = _guilt(model.words(values), text, word, len(toxic))
+    # Toxic texts count once more with a character put into each of their insults, at a place that varies.
+    insults = np.flatnonzero(guilty)
+    veiled = values.copy()
+    inside = [len(START) + 1 + k % 3 for k in range(len(insults))]
+    veiled[insults] = features(_letters([strings[w][:i] + "*" + strings[w][i:] for w, i in zip(insults.tolist(), inside)]), landmarks)
+    able = np.zeros(len(toxic), bool)
+    able[text[guilty[word]]] = True
+    worst = np.concatenate([worst, _guilt(model.words(veiled), text, word, len(toxic))[able]])
+    toxic = np.concatenate([toxic, toxic[able]])
     # The cut that errs least on whole texts, in the middle of its gap.
     order = np.argsort(worst)
     wrong = np.concatenate([[0], np.cumsum(toxic[order])]) + np.concatenate([np.cumsum(~toxic[order][::-1])[::-1], [0]])
