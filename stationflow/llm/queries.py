@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontaminate, language_model, mixing, near_duplicates, pii, token_files, toxicity
+from stationflow.llm import (
+    decontaminate,
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    pii,
+    source_divergence,
+    token_files,
+    tokenizer_alignment,
+    toxicity,
+)
 
 END_OF_DOCUMENT = 2
 
@@ -75,3 +86,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its token pairs are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return tokenizer_alignment.align_tokenizers(table(spark, folder, "documents"), *files)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words by which each stands out."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, told from its text; every fourth is held out from training."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit(documents.where(~F.coalesce(held_out, F.lit(False))).select("text", "lang"))
+    told = language_id.identify(documents.select("doc_id", "text"), model)
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

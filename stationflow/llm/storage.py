@@ -14,12 +14,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read back.
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written as Parquet, with these ``options``, and read back.
 
     Later steps start from the files, so a lost executor never causes the work
     before them to run again, and Spark plans joins by the table's real size.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

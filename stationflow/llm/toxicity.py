@@ -279,7 +279,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     # Rows reach the task in any order; sorted, a repeated or recovered run fits the same model.
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic")
-    return Model(*ordered.mapInArrow(learn, MODEL).first())
+    found = ordered.mapInArrow(learn, MODEL).first()  # no row where Spark sees that the sample is empty
+    return Model(*found) if found else Model()
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
