@@ -7,12 +7,13 @@ every aggregation is combined in each task before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz, ntz_micros, whole_hours_floor
 from stationflow.operators.payloads import pick_min
+from stationflow.operators.sizing import broadcast_if_small
 
 FORECAST_KEY = ["lat", "lon", "forecast_ts_utc", "model_name", "model_version"]
 
@@ -260,3 +261,81 @@ def forecast_error_by_place(pairs: DataFrame) -> DataFrame:
         F.avg(F.abs("error")).alias("mean_abs_error"),
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
     )
+
+
+# -- one forecast out of several -------------------------------------------------
+
+#: Forecasts are weighed by lead time in bands of so many hours.
+LEAD_BAND_HOURS = 3
+#: Errors counted in addition for a model, at zero bias and at the usual spread of its lead time.
+PRIOR_ERRORS = 30.0
+
+
+def _lead_band(lead_hours: Column) -> Column:
+    return F.floor(lead_hours / LEAD_BAND_HOURS)
+
+
+def fit_blend(pairs: DataFrame, cutoff) -> DataFrame:
+    """Each model version's bias, and the spread of its errors per lead time, from hours before ``cutoff``.
+
+    Both are sums that Spark aggregates per model.  Versions with few errors
+    stay near no bias and near the spread of all models at that lead time.
+    One row per model version and lead band; ``spread`` is a mean squared error
+    and ``usual`` that of all models at this lead time.
+    """
+    version = ["model_name", "model_version"]
+    past = pairs.where((F.col("forecast_ts_utc") < ntz(cutoff)) & (F.col("lead_hours") >= 0))
+    moments = past.groupBy(*version, _lead_band(F.col("lead_hours")).alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("error").alias("total"), F.sum(F.col("error") * F.col("error")).alias("squares")
+    )
+    # The windows see one row per model version and lead band.
+    of_version, of_band = Window.partitionBy(*version), Window.partitionBy("band")
+    bias = F.sum("total").over(of_version) / (F.sum("n").over(of_version) + PRIOR_ERRORS)
+    left = moments.withColumn("bias", bias).withColumn(
+        "squares", F.col("squares") - 2 * F.col("bias") * F.col("total") + F.col("n") * F.col("bias") * F.col("bias")
+    )
+    usual = F.sum("squares").over(of_band) / F.sum("n").over(of_band)
+    spread = (F.col("squares") + PRIOR_ERRORS * usual) / (F.col("n") + PRIOR_ERRORS)
+    return left.select(*version, "band", "bias", spread.alias("spread"), usual.alias("usual"))
+
+
+def blend_forecasts(forecasts: DataFrame, fitted: DataFrame, cutoff) -> DataFrame:
+    """One forecast per place and hour from ``cutoff`` on, combined from all that were issued for it.
+
+    Each forecast is corrected by its version's bias and weighed by the inverse
+    of its expected squared error.  ``fitted`` holds both, learned on earlier
+    hours by ``fit_blend``; it is read several times, so store it first.  A version without errors at a lead time gets the usual
+    spread there, or that of the longest lead time known.  Identical forecast
+    rows count once; forecasts issued after their hour are left out.  Without
+    anything to learn from, the result is the plain mean.
+    """
+    usable = clean_forecasts(forecasts).where(
+        (F.col("forecast_ts_utc") >= ntz(cutoff))
+        & (F.col("issued_ts_utc") <= F.col("forecast_ts_utc"))
+        & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("pred_temp_c").isNotNull()
+    )
+    # Rows dealt out by place and hour stay there for both steps below.
+    rows = usable.repartition("lat", "lon", "forecast_ts_utc").distinct()
+    band = _lead_band(whole_hours_floor(F.col("issued_ts_utc"), F.col("forecast_ts_utc")))
+    biases, spreads = fitted.select("model_name", "model_version", "bias").distinct(), fitted.drop("bias")
+    usual = fitted.groupBy(F.col("band").alias("_band")).agg(F.first("usual").alias("_usual"))
+    longest = fitted.agg(F.max_by("usual", "band"))
+    f, b, s = rows.withColumn("band", band).alias("f"), broadcast_if_small(biases).alias("b"), broadcast_if_small(spreads).alias("s")
+    version = lambda other: [F.col(f"f.{c}").eqNullSafe(F.col(f"{other}.{c}")) for c in ("model_name", "model_version")]
+    judged = (
+        f.join(b, version("b"), "left")
+        .join(s, [*version("s"), F.col("f.band") == F.col("s.band")], "left")
+        .join(broadcast_if_small(usual), F.col("f.band") == F.col("_band"), "left")
+    )
+    expected = F.coalesce(F.col("s.spread"), F.col("_usual"), longest.scalar(), F.lit(1.0))
+    weight = 1 / F.greatest(expected, F.lit(1e-6))
+    corrected = F.col("f.pred_temp_c") - F.coalesce(F.col("b.bias"), F.lit(0.0))
+    return (
+        judged.select("f.forecast_ts_utc", "f.lat", "f.lon", "f.pred_temp_c", corrected.alias("corrected"), weight.alias("weight"))
+        .groupBy("forecast_ts_utc", "lat", "lon")
+        .agg(
+            F.count(F.lit(1)).alias("forecasts"),
+            F.avg("pred_temp_c").alias("mean_temp_c"),
+            (F.sum(F.col("corrected") * F.col("weight")) / F.sum("weight")).alias("blended_temp_c"),
+        )
+    )

@@ -186,3 +186,74 @@ def history_change_counts(history: DataFrame) -> DataFrame:
         "closed",
         F.sum(F.col("opened") - F.col("closed")).over(running).cast("bigint").alias("open_after"),
     )
+
+
+# What makes two versions of a key the same but for the load time.
+MEASURED = [c for c in schemas.FINAL_COLUMNS if c != "load_ts_utc"]
+
+
+def _by_key(history: DataFrame) -> tuple[DataFrame, Window]:
+    """Versions without repeated rows, dealt out by key, and the window of a key's versions in time order.
+
+    A key has at most one version per run, so its window stays small.
+    """
+    versions = history.select(*schemas.HISTORY_COLUMNS).repartition("snapshot_key").distinct()
+    return versions, Window.partitionBy("snapshot_key").orderBy("valid_from")
+
+
+def mark_continuing(history: DataFrame) -> DataFrame:
+    """Versions with ``continues``: it takes over where the key's version before it ends, with equal values."""
+    versions, in_order = _by_key(history)
+    before = F.lag(F.struct(*schemas.HISTORY_COLUMNS)).over(in_order)
+    same = F.col("_before.valid_to") == F.col("valid_from")
+    for c in MEASURED:
+        same = same & F.col(f"_before.{c}").eqNullSafe(F.col(c))
+    return versions.withColumn("_before", before).withColumn("continues", F.coalesce(same, F.lit(False))).drop("_before")
+
+
+def compact_history(history: DataFrame) -> DataFrame:
+    """The history with each run of continuing versions joined into one.
+
+    The joined version starts and was loaded with the first of the run and ends
+    with the last.  Versions with a gap, an overlap or another value between
+    them stay apart.  For every point in time ``history_as_of`` gives the same
+    rows as before, but for their load time.  One shuffle by key serves all steps.
+    """
+    marked = mark_continuing(history)
+    in_order = Window.partitionBy("snapshot_key").orderBy("valid_from")
+    runs = marked.withColumn("_run", F.count_if(~F.col("continues")).over(in_order))
+    first = F.min_by(F.struct(*[c for c in schemas.HISTORY_COLUMNS if c not in ("snapshot_key", "valid_to")]), "valid_from")
+    return (
+        runs.groupBy("snapshot_key", "_run")
+        .agg(first.alias("_first"), F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .select("_first.*", "snapshot_key", "valid_to")
+        .select(*schemas.HISTORY_COLUMNS)
+    )
+
+
+def snapshot_growth(history: DataFrame) -> DataFrame:
+    """Versions that each run added per record type, split by what made them.
+
+    A version is compared with the key's version that started before it, open
+    or closed: there is none (``new_keys``), a temperature differs
+    (``value_changes``), or only the load time made it (``load_only``).
+    ``total_after`` sums up to the run; its window sees one row per run.
+    """
+    versions, in_order = _by_key(history)
+    values = ["temp_c", "pred_temp_c"]
+    before = F.col("_before")
+    equal = F.lit(True)
+    for c in values:
+        equal = equal & F.col(f"_before.{c}").eqNullSafe(F.col(c))
+    so_far = Window.partitionBy("record_type").orderBy("run_ts")
+    return (
+        versions.withColumn("_before", F.lag(F.struct(*values)).over(in_order))
+        .groupBy(F.col("valid_from").alias("run_ts"), "record_type")
+        .agg(
+            F.count(F.lit(1)).alias("added"),
+            F.count_if(before.isNull()).alias("new_keys"),
+            F.count_if(before.isNotNull() & ~equal).alias("value_changes"),
+            F.count_if(before.isNotNull() & equal).alias("load_only"),
+        )
+        .withColumn("total_after", F.sum("added").over(so_far))
+    )

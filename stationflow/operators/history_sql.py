@@ -87,3 +87,40 @@ UNION ALL SELECT * FROM opened"""
 SNAPSHOT_WEATHER_FINAL_SQL = _snapshot_sql(["temp_c", "pred_temp_c", "record_type", "load_ts_utc"])
 
 SNAPSHOT_VALUES_ONLY_SQL = _snapshot_sql(["temp_c", "pred_temp_c", "record_type"])
+
+# A version starts a new run unless the key's version before it ends there with equal values.
+COMPACT_HISTORY_SQL = f"""WITH versions AS (SELECT DISTINCT * FROM final_history),
+starts AS (
+  SELECT v.*, NOT EXISTS (
+    SELECT 1 FROM versions p
+    WHERE p.snapshot_key = v.snapshot_key AND p.valid_to = v.valid_from AND p.valid_from < v.valid_from
+      AND p.valid_from = (SELECT max(m.valid_from) FROM versions m
+                          WHERE m.snapshot_key = v.snapshot_key AND m.valid_from < v.valid_from)
+      AND p.event_ts_utc = v.event_ts_utc AND p.lat = v.lat AND p.lon = v.lon
+      AND p.temp_c IS NOT DISTINCT FROM v.temp_c AND p.pred_temp_c IS NOT DISTINCT FROM v.pred_temp_c
+      AND p.record_type = v.record_type) AS opens
+  FROM versions v
+),
+runs AS (
+  SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END) OVER (PARTITION BY snapshot_key ORDER BY valid_from) AS run FROM starts
+)
+SELECT arg_min(event_ts_utc, valid_from) AS event_ts_utc, arg_min(lat, valid_from) AS lat, arg_min(lon, valid_from) AS lon,
+       any_value(temp_c) AS temp_c, any_value(pred_temp_c) AS pred_temp_c, any_value(record_type) AS record_type,
+       arg_min(load_ts_utc, valid_from) AS load_ts_utc, snapshot_key, min(valid_from) AS valid_from,
+       CASE WHEN count(*) = count(valid_to) THEN max(valid_to) END AS valid_to
+FROM runs GROUP BY snapshot_key, run"""
+
+SNAPSHOT_GROWTH_SQL = """WITH versions AS (SELECT DISTINCT * FROM final_history),
+compared AS (
+  SELECT v.*, p.snapshot_key IS NULL AS is_new,
+         p.temp_c IS NOT DISTINCT FROM v.temp_c AND p.pred_temp_c IS NOT DISTINCT FROM v.pred_temp_c AS is_equal
+  FROM versions v LEFT JOIN versions p
+    ON p.snapshot_key = v.snapshot_key
+   AND p.valid_from = (SELECT max(m.valid_from) FROM versions m
+                       WHERE m.snapshot_key = v.snapshot_key AND m.valid_from < v.valid_from)
+)
+SELECT valid_from AS run_ts, record_type, count(*) AS added, count(*) FILTER (is_new) AS new_keys,
+       count(*) FILTER (NOT is_new AND NOT is_equal) AS value_changes,
+       count(*) FILTER (NOT is_new AND is_equal) AS load_only,
+       (SELECT count(*) FROM versions t WHERE t.record_type = c.record_type AND t.valid_from <= c.valid_from) AS total_after
+FROM compared c GROUP BY valid_from, record_type"""

@@ -119,3 +119,11 @@ def dashboard_tiles(staging: DataFrame, start=None, end=None) -> DataFrame:
             F.max("temp_c").alias("max_temp"),
         )
     )
+
+
+def staging_overview(staging: DataFrame) -> DataFrame:
+    """Per day, tag and load time: rows and mean temperature, observed for ``OBS`` and forecast for ``FCST``."""
+    value = F.when(F.col("record_type") == schemas.OBS, F.col("temp_c")).otherwise(F.col("pred_temp_c"))
+    return staging.groupBy("event_date", "record_type", "load_ts_utc").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(value).alias("mean_temp")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import payload as P
-from stationflow.functions.text import ntz, ntz_micros
+from stationflow.functions.text import ntz, ntz_micros, whole_hours_floor
 from stationflow.operators.sizing import broadcast_if_small, spread_for_parsing
 
 RAW_KEY = ["location_name", "ingest_ts_utc"]
@@ -132,46 +132,77 @@ def flatten_hourly(latest: DataFrame, run_ts) -> DataFrame:
     )
 
 
-def hourly_history(raw: DataFrame) -> DataFrame:
-    """Merged hourly history from every valid archived document.
+_TIE_KEYS = ["location_name", "ingest_ts_utc", "lat", "lon"]
 
-    One row per exact (location name, hour).  The value comes from the newest
-    document covering the hour; ties go to the smallest lat, lon and document
-    text, and an hour repeated inside one document takes its first position.
 
-    Document text only decides between documents that share location, ingest
-    time and coordinates, which is rare; it is carried only for those rows, so
-    the hourly aggregation does not move document text.  The set of such keys
-    is measured and broadcast when small, so the archive's documents are not
-    shuffled to find them.
-    """
-    tie_keys = ["location_name", "ingest_ts_utc", "lat", "lon"]
-    has_key = F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()
-    shared = broadcast_if_small(
-        raw.where(has_key)
-        .groupBy(*tie_keys)
+def _shared_keys(raw: DataFrame) -> DataFrame:
+    """Keys carried by several documents, measured and broadcast when small."""
+    return broadcast_if_small(
+        raw.groupBy(*_TIE_KEYS)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select(*tie_keys, F.lit(True).alias("_shared"))
+        .select(*_TIE_KEYS, F.lit(True).alias("_shared"))
     )
-    keyed = spread_for_parsing(raw.where(has_key).select(*tie_keys, "response_json"))
-    d, s = keyed.alias("d"), shared.alias("s")
-    docs = d.join(s, [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in tie_keys], "left").select(
-        *[F.col(f"d.{c}") for c in [*tie_keys, "response_json"]],
-        F.when(F.col("s._shared"), F.col("d.response_json")).alias("_tie_text"),
+
+
+def _usable(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull())
+
+
+def _with_shared(raw: DataFrame, shared: DataFrame, columns: list[str]) -> DataFrame:
+    d, s = raw.alias("d"), shared.alias("s")
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in _TIE_KEYS]
+    return d.join(s, same, "left").select(*[F.col(f"d.{c}") for c in columns], F.col("s._shared"))
+
+
+def once(raw: DataFrame) -> DataFrame:
+    """Usable archive rows, identical ones once.
+
+    Only rows that share place and ingest time with others are compared in
+    full, so the archive's documents are not shuffled.
+    """
+    usable = _usable(raw)
+    marked = _with_shared(usable, _shared_keys(usable), usable.columns)
+    alone = marked.where(F.col("_shared").isNull()).drop("_shared")
+    return alone.unionByName(marked.where("_shared").drop("_shared").distinct())
+
+
+def readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every hour that each valid document with a name and an ingest time gives.
+
+    Rows have the document's place, its ``keep`` columns, the position ``_pos``
+    and what ``newest_first`` needs to order readings of one hour.  Document
+    text only decides between documents that share location, ingest time and
+    coordinates, which is rare; it is carried only for those, so later
+    aggregations do not move document text.
+    """
+    usable = _usable(raw)
+    shared = _shared_keys(usable)
+    spread = spread_for_parsing(usable.select(*_TIE_KEYS, *keep, "response_json"))
+    docs = _with_shared(spread, shared, spread.columns).withColumn(
+        "_tie_text", F.when(F.col("_shared"), F.col("response_json"))
     )
-    hours = _explode_hours(with_problem_reason(docs), [*tie_keys, "_tie_text"]).where(
+    return _explode_hours(with_problem_reason(docs), [*_TIE_KEYS, *keep, "_tie_text"]).where(
         F.col("obs_ts_utc").isNotNull()
     )
-    order = [
-        ntz_micros(F.col("ingest_ts_utc")) * -1,
-        *asc_nulls_last_fields("lat", "lon", "_tie_text"),
-        F.col("_pos"),
-    ]
-    values = ["lat", "lon", *HOURLY_MEASURES, "ingest_ts_utc"]
-    best = pick_min(order, values)
+
+
+def newest_first() -> list[Column]:
+    """Order of the readings of one hour: newest document, then least lat, lon and text, then first position."""
+    return [ntz_micros(F.col("ingest_ts_utc")) * -1, *asc_nulls_last_fields("lat", "lon", "_tie_text"), F.col("_pos")]
+
+
+def hourly_history(raw: DataFrame) -> DataFrame:
+    """Merged hourly history from every valid archived document.
+
+    One row per exact (location name, hour).  The value comes from the newest
+    document covering the hour; ties go to the smallest lat, lon and document
+    text, and an hour repeated inside one document takes its first position.
+    """
+    best = pick_min(newest_first(), ["lat", "lon", *HOURLY_MEASURES, "ingest_ts_utc"])
     return (
-        hours.groupBy("location_name", "obs_ts_utc")
+        readings(raw)
+        .groupBy("location_name", "obs_ts_utc")
         .agg(best)
         .select(
             "location_name",
@@ -182,3 +213,39 @@ def hourly_history(raw: DataFrame) -> DataFrame:
             F.col("_best.ingest_ts_utc").alias("source_ingest_ts_utc"),
         )
     )
+
+
+def observation_settling(raw: DataFrame) -> DataFrame:
+    """How much later documents still revise an hour's temperature, by the hour's age.
+
+    A reading is compared with the hour's settled value, that of the newest
+    document covering it.  Readings of documents as new as that one are not
+    counted.  ``age_hours`` is the hour's age when the document was fetched,
+    rounded down, so hours still ahead have a negative one.
+
+    Each document is parsed once: all readings of an hour meet in one window.
+    An hour that a document repeats counts at its first position, which is the
+    one least in order.
+    """
+    found = readings(once(raw), keep=("ingest_id", "api_url"))
+    hour = Window.partitionBy("location_name", "obs_ts_utc")
+    settled = F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(newest_first())], "temp_c", "ingest_ts_utc"))
+    document = Window.partitionBy(
+        "location_name", "obs_ts_utc", "ingest_ts_utc", "lat", "lon", "_tie_text", "ingest_id", "api_url"
+    )
+    change = F.abs(F.col("temp_c") - F.col("_settled.temp_c"))
+    return (
+        found.withColumn("_settled", settled.over(hour))
+        .withColumn("_first", F.min("_pos").over(document))
+        .where(F.col("_pos") == F.col("_first"))
+        .where(F.col("ingest_ts_utc") < F.col("_settled.ingest_ts_utc"))
+        .select(whole_hours_floor(F.col("obs_ts_utc"), F.col("ingest_ts_utc")).alias("age_hours"), change.alias("change"))
+        .where(F.col("change").isNotNull())
+        .groupBy("age_hours")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(F.col("change") > 0).alias("revised"),
+            F.avg("change").alias("mean_abs_change"),
+            F.max("change").alias("max_abs_change"),
+        )
+    )

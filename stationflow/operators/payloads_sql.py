@@ -121,8 +121,9 @@ HOURLY_FLATTEN_CTE = f"""{LATEST_PER_LOCATION_CTE},
 HOURLY_FLATTEN_SQL = f"""WITH {HOURLY_FLATTEN_CTE}
 SELECT * FROM hourly_flatten"""
 
-# Newest valid document's value for every (location, hour).
-HOURLY_HISTORY_CTE = f"""hourly_history AS (
+def hourly_history_cte(archive: str = "weather_payloads", name: str = "hourly_history") -> str:
+    """CTE ``name``: the newest valid document's value for every (location, hour) of ``archive``."""
+    return f"""{name} AS (
   SELECT location_name, obs_ts_utc, lat, lon, temp_c, rel_humidity_pct, wind_speed_ms, precip_mm,
          ingest_ts_utc AS source_ingest_ts_utc
   FROM (
@@ -130,18 +131,46 @@ HOURLY_HISTORY_CTE = f"""hourly_history AS (
       PARTITION BY location_name, obs_ts_utc
       ORDER BY ingest_ts_utc DESC, lat ASC NULLS LAST, lon ASC NULLS LAST, response_json ASC NULLS LAST, pos ASC) AS rn
     FROM ({_flatten(
-        'SELECT * FROM weather_payloads WHERE location_name IS NOT NULL AND ingest_ts_utc IS NOT NULL',
+        f'SELECT * FROM {archive} WHERE location_name IS NOT NULL AND ingest_ts_utc IS NOT NULL',
         'location_name, ingest_ts_utc, lat, lon, response_json')})
     WHERE obs_ts_utc IS NOT NULL
   ) WHERE rn = 1
 )"""
 
+
+HOURLY_HISTORY_CTE = hourly_history_cte()
+
 HOURLY_HISTORY_ALL_PAYLOADS_SQL = f"""WITH {HOURLY_HISTORY_CTE}
 SELECT * FROM hourly_history"""
 
-DAILY_HISTORY_ALL_PAYLOADS_SQL = f"""WITH {HOURLY_HISTORY_CTE}
-SELECT location_name, CAST(obs_ts_utc AS DATE) AS date, lat, lon,
+
+def daily_history_select(hourly: str = "hourly_history") -> str:
+    return f"""SELECT location_name, CAST(obs_ts_utc AS DATE) AS date, lat, lon,
        max(temp_c) AS temp_max, min(temp_c) AS temp_min, avg(temp_c) AS temp_mean,
        coalesce(sum(precip_mm), 0.0) AS precip_total, avg(wind_speed_ms) AS wind_speed_avg, count(*) AS hours
-FROM hourly_history WHERE lat IS NOT NULL AND lon IS NOT NULL
+FROM {hourly} WHERE lat IS NOT NULL AND lon IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+
+DAILY_HISTORY_ALL_PAYLOADS_SQL = f"""WITH {HOURLY_HISTORY_CTE}
+{daily_history_select()}"""
+
+OBSERVATION_SETTLING_SQL = f"""WITH {HOURLY_HISTORY_CTE},
+documents AS (
+  SELECT *, row_number() OVER () AS document FROM (SELECT DISTINCT * FROM weather_payloads)
+  WHERE location_name IS NOT NULL AND ingest_ts_utc IS NOT NULL
+),
+readings AS (
+  SELECT location_name, ingest_ts_utc, obs_ts_utc, arg_min(struct_pack(t := temp_c), pos).t AS temp_c
+  FROM ({_flatten('SELECT * FROM documents', 'document, location_name, ingest_ts_utc')})
+  WHERE obs_ts_utc IS NOT NULL GROUP BY document, location_name, ingest_ts_utc, obs_ts_utc
+),
+changes AS (
+  SELECT CAST(floor((epoch_us(r.ingest_ts_utc) - epoch_us(r.obs_ts_utc)) / 3600000000.0) AS BIGINT) AS age_hours,
+         abs(r.temp_c - h.temp_c) AS change
+  FROM readings r JOIN hourly_history h USING (location_name, obs_ts_utc)
+  WHERE r.ingest_ts_utc < h.source_ingest_ts_utc
+)
+SELECT age_hours, count(*) AS readings, count(*) FILTER (change > 0) AS revised, avg(change) AS mean_abs_change,
+       max(change) AS max_abs_change
+FROM changes WHERE change IS NOT NULL GROUP BY age_hours"""

@@ -82,12 +82,20 @@ def validate_loaded(raw: DataFrame, hourly: DataFrame, daily: DataFrame, final:
 TABLE_ORDER = ["raw", "hourly", "daily", "final"]
 
 
+class ChecksFailed(ValueError):
+    """Raised when checks fail; ``failed`` is their number."""
+
+    def __init__(self, message: str, failed: int):
+        super().__init__(message)
+        self.failed = failed
+
+
 def raise_on_empty(report_rows) -> None:
     """Raise naming the first empty table, in the order raw, hourly, daily, final."""
     failed = {r["table_name"] for r in report_rows if r["check_name"] == "row_count" and not r["passed"]}
     for name in TABLE_ORDER:
         if name in failed:
-            raise ValueError(f"validation failed: table {name} is empty")
+            raise ChecksFailed(f"validation failed: table {name} is empty", len(failed))
 
 
 def null_tests(models: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:

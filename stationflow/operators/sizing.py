@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 # Limit used when the session's broadcast threshold cannot be read.
 DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
@@ -30,11 +30,13 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """Bytes the rows of ``df`` occupy: 8 per fixed-width value plus text and binary lengths."""
+    """Bytes the rows of ``df`` occupy: 8 per fixed-width value or array element plus text and binary lengths."""
     widths = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (StringType, BinaryType)):
             widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8))
+        elif isinstance(field.dataType, ArrayType):
+            widths.append(F.coalesce(F.array_size(F.col(field.name)), F.lit(0)) * 8 + F.lit(8))
         else:
             widths.append(F.lit(8))
     total = widths[0]

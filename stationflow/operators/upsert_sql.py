@@ -34,8 +34,11 @@ accepted AS (
     AND NOT (location_name IS NOT NULL AND ingest_ts_utc IS NOT NULL AND variants > 1)
 )"""
 
-INGEST_PAYLOAD_BATCH_SQL = f"""WITH {ACCEPTED_BATCH_CTE},
-{_apply('weather_payloads', 'after_first')}
+# The archive after the batch, as ``after_first``.
+AFTER_BATCH_CTE = f"""{ACCEPTED_BATCH_CTE},
+{_apply('weather_payloads', 'after_first')}"""
+
+INGEST_PAYLOAD_BATCH_SQL = f"""WITH {AFTER_BATCH_CTE}
 SELECT {_RAW} FROM after_first"""
 
 RAW_UPSERT_REPLAY_CHECK_SQL = f"""WITH {ACCEPTED_BATCH_CTE},

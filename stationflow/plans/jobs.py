@@ -11,18 +11,21 @@ with the same tables as an uninterrupted run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz
-from stationflow.operators import events, history, marts, payloads, quality, upsert
+from stationflow.operators import events, history, ledger, marts, payloads, quality, stations, upsert
+from stationflow.sources import compaction
 from stationflow.sources.tables import (
     HISTORY_PARTITION,
     EmptyRefreshError,
     applied_mark,
     create_table,
+    create_tables,
     read,
     refresh,
     replace_partitions,
@@ -194,7 +197,7 @@ def test_models(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read(spark, wh.model_tests)
 
 
-class ModelTestsFailed(RuntimeError):
+class ModelTestsFailed(quality.ChecksFailed):
     """Raised when a not-null test fails; the marts stay published."""
 
 
@@ -232,6 +235,98 @@ def snapshot_final(
     return read(spark, wh.final_history).count()
 
 
+def compact_history(spark: SparkSession, wh: Warehouse) -> int:
+    """Join versions of ``final_history`` that differ only in load time; returns how many versions that saves.
+
+    The new history is stored whole before it replaces the old one.  A history
+    without such versions is left alone.
+    """
+    stored = read(spark, wh.final_history)
+    surplus = history.mark_continuing(stored).where("continues").count()
+    if surplus:
+        load_history(spark, wh, history.compact_history(stored))
+    return surplus
+
+
+# -- accounting -------------------------------------------------------------------
+
+
+def account_for_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rows per step and outcome of the last ingest, transform and snapshot.
+
+    Every row that was left out is written to ``quarantine`` with its step and
+    reason.
+    """
+    outcomes = {
+        "ingest": ledger.batch_outcomes(read(spark, wh.raw_stage)),
+        "transform": ledger.document_outcomes(read_archive(spark, wh)),
+        "snapshot": ledger.event_outcomes(read(spark, wh.final), read(spark, wh.snapshot_quarantine)),
+    }
+    union = lambda report: reduce(DataFrame.unionByName, [report(df, step) for step, df in outcomes.items()])
+    refresh(union(ledger.left_out_rows), wh.quarantine, allow_empty=True)
+    refresh(union(ledger.totals), wh.ledger, allow_empty=True)
+    return read(spark, wh.ledger)
+
+
+# -- table setup ------------------------------------------------------------------
+
+PIPELINE_TABLES = ["raw", "raw_stage", "hourly", "daily", "forecast", "final"]
+
+
+def setup_tables(spark: SparkSession, wh: Warehouse, archive: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Create the pipeline's tables, replacing all but ``raw_stage``, and load archive and forecasts.
+
+    Returns one row per table and column.  The archive is stored by ingest
+    date, which is derived from its rows and not listed.
+    """
+    create_tables(spark, wh.database, replace=True, keep=("raw_stage", "final_history"))
+    load_archive(spark, wh, archive)
+    refresh(forecasts, wh.forecast, allow_empty=True, ddl=schemas.FORECASTS)
+    listed, counts = [], []
+    for name in PIPELINE_TABLES:
+        columns = [c for c in spark.catalog.listColumns(getattr(wh, name)) if not c.isPartition]
+        listed += [(name, i + 1, c.name, c.dataType) for i, c in enumerate(columns)]
+        counts.append(read(spark, getattr(wh, name)).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
+    columns = spark.createDataFrame(listed, "table_name string, position bigint, column_name string, data_type string")
+    return columns.join(reduce(DataFrame.unionByName, counts), "table_name").select(*columns.columns, "rows")
+
+
+# -- archive files ----------------------------------------------------------------
+
+
+def compact_archive(spark: SparkSession, wh: Warehouse, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files of each ingest date of ``raw``.
+
+    Returns one row per date: ``rows`` and ``text_length`` (characters of
+    documents) as read back, ``files_before`` and ``files_after``.
+    """
+    date = schemas.ARCHIVE_PARTITION
+    files = lambda: compaction.data_files(spark, wh.raw, date).groupBy(date).agg(F.count(F.lit(1)).alias("files"))
+    refresh(files(), wh.raw_files_before, allow_empty=True)
+    compaction.compact(spark, wh.raw, date, schemas.RAW_STORED, target_bytes)
+    held = read(spark, wh.raw).groupBy(date).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.length("response_json")), F.lit(0)).alias("text_length")
+    )
+    before, after = read(spark, wh.raw_files_before).alias("b"), files().alias("a")
+    h = held.alias("h")
+    same = lambda other: F.col(f"h.{date}").eqNullSafe(F.col(f"{other}.{date}"))
+    return h.join(before, same("b")).join(after, same("a")).select(
+        f"h.{date}", "rows", "text_length", F.col("b.files").alias("files_before"), F.col("a.files").alias("files_after")
+    )
+
+
+# -- stations ---------------------------------------------------------------------
+
+
+def assign_stations(spark: SparkSession, wh: Warehouse, documents: DataFrame, forecasts: DataFrame, sites: DataFrame) -> int:
+    """Write ``station_ids``, and archive and forecasts with their station as ``raw_by_station`` and ``forecast_by_station``."""
+    found = refresh(stations.assign_stations(documents, forecasts, sites), wh.station_ids, allow_empty=True)
+    assigned = read(spark, wh.station_ids)
+    refresh(stations.with_site_id(documents, assigned, "document"), wh.raw_by_station, allow_empty=True)
+    refresh(stations.with_site_id(forecasts, assigned, "forecast"), wh.forecast_by_station, allow_empty=True)
+    return found
+
+
 # -- forecasts --------------------------------------------------------------------
 
 
@@ -263,6 +358,15 @@ def _log(spark: SparkSession, wh: Warehouse, run_ts, step: str, status: str, row
     refresh(kept.unionByName(entry), wh.run_log, allow_empty=True, ddl=ddl)
 
 
+def _log_attempt(spark: SparkSession, wh: Warehouse, run_ts) -> None:
+    """Add the run's log as it stands now to the attempts kept so far."""
+    now = read(spark, wh.run_log).where(F.col("run_ts") == ntz(run_ts))
+    create_table(spark, wh.run_attempts, "attempt bigint, " + RUN_LOG[RUN_LOG.index("(") + 1 : -1])
+    kept = read(spark, wh.run_attempts)
+    last = kept.where(F.col("run_ts") == ntz(run_ts)).agg(F.max("attempt")).first()[0] or 0
+    refresh(kept.unionByName(now.withColumn("attempt", F.lit(last + 1).cast("bigint"))), wh.run_attempts, allow_empty=True)
+
+
 def daily_run(
     spark: SparkSession,
     wh: Warehouse,
@@ -276,8 +380,10 @@ def daily_run(
     A failed step skips all later ones, except that failing tests skip only
     the snapshot.  Steps already finished for this ``run_ts`` are not redone.
     ``stop_after`` ends the run after the named step, as an interruption would.
-    Returns the run log of ``run_ts``: one row per step.  The table ``run_log``
-    also keeps the text of the error that failed a step.
+    Returns the run log of ``run_ts``: one row per step.  ``rows_out`` is what
+    the step wrote, or the number of failed checks.  The table ``run_log`` also
+    keeps the text of the error that failed a step, and ``run_attempts`` keeps
+    both for every attempt at a run.
     """
     create_table(spark, wh.run_log, RUN_LOG[RUN_LOG.index("(") + 1 : -1])
     done = {
@@ -304,15 +410,18 @@ def daily_run(
             rows = actions[step]()
             _log(spark, wh, run_ts, step, "ok", rows)
         except Exception as error:
-            _log(spark, wh, run_ts, step, "failed", None, f"{type(error).__name__}: {error}")
+            failed_checks = getattr(error, "failed", None)
+            _log(spark, wh, run_ts, step, "failed", failed_checks, f"{type(error).__name__}: {error}")
             blocked = True
         if stop_after == step:
             break
+    _log_attempt(spark, wh, run_ts)
     return read(spark, wh.run_log).where(F.col("run_ts") == ntz(run_ts)).select("step", "status", "rows_out")
 
 
 def _tests_or_raise(spark: SparkSession, wh: Warehouse) -> int:
-    failed = test_models(spark, wh).where(~F.col("passed")).count()
+    failed = test_models(spark, wh).where(~F.col("passed")).orderBy("model", "column_name").collect()
     if failed:
-        raise ModelTestsFailed(f"{failed} not-null tests failed")
-    return failed
+        names = ", ".join(f"{r['model']}.{r['column_name']}" for r in failed)
+        raise ModelTestsFailed(f"{len(failed)} not-null tests failed: {names}", len(failed))
+    return 0

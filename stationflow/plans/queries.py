@@ -242,3 +242,14 @@ def snapshot_key_conflicts(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RU
 
 def snapshot_first_run(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     return history.snapshot_first_run(final_union(spark, data_dir, run_ts), run_ts)
+
+
+# -- changes over time -------------------------------------------------------------
+
+
+def observation_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.observation_settling(_raw(spark, data_dir))
+
+
+def snapshot_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.snapshot_growth(read_input(spark, data_dir, "final_history"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz
-from stationflow.operators import events, forecasts, payloads, upsert
+from stationflow.operators import events, forecasts, payloads, restatements, upsert
 from stationflow.plans import jobs
 from stationflow.plans.queries import DEFAULT_RUN_TS, final_union, hourly_flatten
 from stationflow.sources.tables import new_database, read, read_input, refresh
@@ -157,6 +157,14 @@ def snapshot_values_only(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_
     return read(spark, wh.final_history)
 
 
+def compact_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join versions of the stored history that differ only in load time; returns the history."""
+    wh = _warehouse(spark)
+    _seed_history(spark, wh, data_dir)
+    jobs.compact_history(spark, wh)
+    return read(spark, wh.final_history)
+
+
 BACKFILL_FIRST_DAY = "2026-03-25"
 BACKFILL_LAST_DAY = "2026-03-31"
 BACKFILL_RUN_TIME = "23:00:00"
@@ -202,6 +210,54 @@ def daily_weather_run(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS)
     )
 
 
+def assign_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every archived document and forecast its station id; returns the ids by name and place."""
+    wh = _warehouse(spark)
+    inputs = [read_input(spark, data_dir, name) for name in ("weather_payloads", "weather_forecasts", "weather_sites")]
+    jobs.assign_stations(spark, wh, *inputs)
+    return read(spark, wh.station_ids)
+
+
+def restated_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures that the fetched batch adds to the history, removes from it or changes."""
+    wh = _warehouse(spark)
+    applied, _ = upsert.split_batch(read_input(spark, data_dir, "payload_batch"))
+    refresh(applied, wh.raw_applied, allow_empty=True)
+    documents = restatements.documents_by_side(read_input(spark, data_dir, "weather_payloads"), read(spark, wh.raw_applied))
+    refresh(restatements.touched_days(documents), wh.touched_days, allow_empty=True)
+    return restatements.restated_days(documents, read(spark, wh.touched_days))
+
+
+BLEND_CUTOFF = "2026-03-15 00:00:00"
+
+
+def blend_forecasts(spark: SparkSession, data_dir: str, cutoff=BLEND_CUTOFF) -> DataFrame:
+    """One combined forecast per place and hour from ``cutoff`` on, learned from earlier errors."""
+    wh = _warehouse(spark)
+    supplied = read_input(spark, data_dir, "weather_forecasts")
+    history = payloads.hourly_history(read_input(spark, data_dir, "weather_payloads")).where(F.col("obs_ts_utc") < ntz(cutoff))
+    refresh(forecasts.fit_blend(forecasts.paired_forecast_errors(supplied, history), cutoff), wh.blend_weights, allow_empty=True)
+    return forecasts.blend_forecasts(supplied, read(spark, wh.blend_weights), cutoff)
+
+
+def quarantine_ledger(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Ingest, transform and snapshot, and how many input rows of each were applied or left out for which reason."""
+    wh = _warehouse(spark)
+    _seed_archive(spark, wh, data_dir)
+    _seed_history(spark, wh, data_dir)
+    jobs.ingest_batch(spark, wh, read_input(spark, data_dir, "payload_batch"), run_ts)
+    jobs.transform(spark, wh, run_ts)
+    jobs.build_final(spark, wh, read_input(spark, data_dir, "weather_forecasts"), run_ts)
+    jobs.snapshot_final(spark, wh, run_ts)
+    return jobs.account_for_rows(spark, wh)
+
+
+def setup_weather_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the pipeline's tables, load archive and forecasts, and list every column with its table's rows."""
+    wh = _warehouse(spark)
+    return jobs.setup_tables(
+        spark, wh, read_input(spark, data_dir, "weather_payloads"), read_input(spark, data_dir, "weather_forecasts")
+    )
 
 
 FORECAST_CUTOFF = "2026-03-29 00:00:00"

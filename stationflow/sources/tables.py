@@ -66,6 +66,8 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 _ASIDE = "__previous"
 _PENDING = "__pending"
 _APPLIED, _WHOLE = "applied", "whole"
+# Column of changed rows that says which file each row goes to, counted from 0.
+FILE_NUMBER = "_file_number"
 
 
 def _restore_if_interrupted(spark: SparkSession, table: str) -> None:
@@ -95,11 +97,13 @@ def create_table(
             spark.catalog.createTable(table, schema=empty.schema, source="parquet")
 
 
-def create_tables(spark: SparkSession, database: str, replace: bool = False) -> list[str]:
+def create_tables(
+    spark: SparkSession, database: str, replace: bool = False, keep: tuple[str, ...] = ()
+) -> list[str]:
     """Create the pipeline's tables in ``database`` and list them.
 
     Raw and its stage share one shape.  Existing tables are kept unless
-    ``replace`` is set.
+    ``replace`` is set, and those named in ``keep`` even then.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     layout = {
@@ -114,7 +118,7 @@ def create_tables(spark: SparkSession, database: str, replace: bool = False) ->
     stored_by = {"final_history": HISTORY_PARTITION, "raw": schemas.ARCHIVE_PARTITION}
     for name, ddl in layout.items():
         partitions = stored_by.get(name)
-        create_table(spark, f"{database}.{name}", ddl, replace=replace, partition_by=partitions)
+        create_table(spark, f"{database}.{name}", ddl, replace=replace and name not in keep, partition_by=partitions)
     return [t.name for t in spark.catalog.listTables(database)]
 
 
@@ -191,14 +195,20 @@ def _finish_pending(spark: SparkSession, table: str) -> None:
         return
     spark.catalog.refreshTable(pending)
     columns = spark.catalog.listColumns(table)
-    rows = spark.table(pending).select(*[c.name for c in columns])
+    rows = spark.table(pending)
+    if FILE_NUMBER in rows.columns:
+        files = (rows.agg(F.max(FILE_NUMBER)).first()[0] or 0) + 1
+        rows = rows.repartitionById(files, FILE_NUMBER)
+    else:
+        rows = rows.hint("rebalance", *[c.name for c in columns if c.isPartition])
+    rows = rows.select(*[c.name for c in columns])
     properties = _properties(spark, pending)
     # insertInto follows the session's overwrite mode, so set it for this write only.
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key, None)
     spark.conf.set(mode_key, "static" if _WHOLE in properties else "dynamic")
     try:
-        rows.hint("rebalance", *[c.name for c in columns if c.isPartition]).write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(mode_key)
@@ -220,12 +230,14 @@ def replace_partitions(
     access.  Partitions without rows in ``df`` are untouched, or emptied if
     ``whole`` is set, which replaces the table.  ``mark`` is set on
     the table with the change, so a restarted job can tell that it was made
-    (``applied_mark``).  Returns the number of rows written.
+    (``applied_mark``).  With a column ``FILE_NUMBER``, rows of one number go to
+    one file; a number must not span partitions.  Returns the number of rows written.
     """
     spark = df.sparkSession
     create_table(spark, table, ddl, partition_by=partition_by)
     _finish_pending(spark, table)
     properties = ({} if mark is None else {_APPLIED: mark}) | ({_WHOLE: "true"} if whole else {})
-    rows = refresh(df, table + _PENDING, allow_empty=True, ddl=ddl, properties=properties)
+    stored = ddl + f", {FILE_NUMBER} int" if FILE_NUMBER in df.columns else ddl
+    rows = refresh(df, table + _PENDING, allow_empty=True, ddl=stored, properties=properties)
     _finish_pending(spark, table)
     return rows

@@ -15,6 +15,8 @@ from stationflow.operators import (
     marts_sql,
     payloads_sql,
     quality_sql,
+    restatements_sql,
+    stations_sql,
     upsert_sql,
 )
 from stationflow.plans import queries as Q
@@ -62,6 +64,11 @@ MORE = [
     (Q.snapshot_first_run, history_sql.SNAPSHOT_FIRST_RUN_SQL),
     (R.snapshot_weather_final, history_sql.SNAPSHOT_WEATHER_FINAL_SQL),
     (R.snapshot_values_only, history_sql.SNAPSHOT_VALUES_ONLY_SQL),
+    (Q.snapshot_growth_report, history_sql.SNAPSHOT_GROWTH_SQL),
+    (Q.observation_settling, payloads_sql.OBSERVATION_SETTLING_SQL),
+    (R.compact_snapshot_history, history_sql.COMPACT_HISTORY_SQL),
+    (R.assign_station_ids, stations_sql.ASSIGN_STATIONS_SQL),
+    (R.restated_daily_weather, restatements_sql.RESTATED_DAYS_SQL),
     (R.ingest_payload_batch, upsert_sql.INGEST_PAYLOAD_BATCH_SQL),
     (R.raw_upsert_replay_check, upsert_sql.RAW_UPSERT_REPLAY_CHECK_SQL),
     (R.upsert_batches_in_order, upsert_sql.UPSERT_BATCHES_IN_ORDER_SQL),
