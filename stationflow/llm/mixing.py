@@ -3,8 +3,15 @@
 Sizes are summed per source, each source gets a share of the total by weight,
 and a document is emitted ``floor(rate)`` times plus once more with the
 fraction as probability, where ``rate`` is its source's target over its size.
-The extra copy depends on a hash of the document, so reruns agree and no task
-needs to see the others' documents.
+The extra copy depends on a hash of the document, so reruns agree.
+
+Were documents drawn one by one, a long one could decide for a small source.  So
+each source's draws are spread over the sizes of its documents: of a size class,
+as many documents get the extra copy as the fraction of all documents up to there
+leaves, those with the least hashes.  Every document still has the fraction as its
+probability, and a source misses its target by about one document at most.  All
+that needs is counts per source, size class and range of hashes, from which
+follows the hash up to which a class is taken.
 
 A source may be repeated at most ``max_repeats`` times; what it cannot take is
 shared out among the others by weight.  That is a water level: in order of
@@ -21,6 +28,9 @@ from stationflow.llm.storage import written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
+#: Size classes for each doubling of the size, and ranges into which hashes are counted.
+CLASSES_PER_DOUBLING = 32
+HASH_RANGES = 256
 RESULT_COLUMNS = ("size", "source_size", "target", "copies")
 
 
@@ -55,6 +65,41 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     )
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size + 1) * CLASSES_PER_DOUBLING).cast("int")
+
+
+def _fraction(*of: Column | str) -> Column:
+    """A number from 0 to 1 that follows from a hash."""
+    return F.shiftrightunsigned(F.xxhash64(*of), 11) / F.lit(float(1 << 53))
+
+
+def extra_copies(counts: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """For each source and size class, ``limit``: documents with a draw below it get an extra copy.
+
+    ``counts`` has the number of documents (``n``) per ``source``, ``class`` and
+    ``range`` of draws.  The windows see one row for each of these.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+    known = targets.select(F.col("source").alias("__source"), rate.alias("rate"))
+    up_to_class = Window.partitionBy("source").orderBy("class")
+    taken = lambda documents: F.floor(documents * (F.col("rate") - F.floor("rate")) + _fraction(F.lit(seed), F.coalesce("source", F.lit(""))))
+    classes = (
+        counts.groupBy("source", "class").agg(F.sum("n").alias("own"))
+        .withColumn("so_far", F.sum("own").over(up_to_class))
+        .join(known, F.col("source").eqNullSafe(F.col("__source")))
+        .select(F.col("source").alias("__source"), F.col("class").alias("__class"), (taken(F.col("so_far")) - taken(F.col("so_far") - F.col("own"))).alias("wanted"))
+    )
+    up_to_range = Window.partitionBy("source", "class").orderBy("range")
+    ranges = counts.withColumn("below", F.sum("n").over(up_to_range) - F.col("n")).join(
+        classes, F.col("source").eqNullSafe(F.col("__source")) & (F.col("class") == F.col("__class"))
+    )
+    # Whole ranges while they fit, then the part of the next one that is still wanted.
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("wanted") - F.col("below")) / F.col("n")))
+    limit = F.max(F.when(share > 0, (F.col("range") + share) / HASH_RANGES))
+    return ranges.groupBy("source", "class").agg(F.coalesce(limit, F.lit(0.0)).alias("limit"))
+
+
 def mix(
     documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 17
 ) -> DataFrame:
@@ -66,15 +111,22 @@ def mix(
     replaced.  Repeated rows are decided alike.
     """
     documents = documents.drop(*RESULT_COLUMNS).withColumn("size", word_count(F.col("text")))
-    targets = written(source_targets(documents.select("source", "size"), weights, max_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "__source")
+    draw, size_class = _fraction(F.lit(seed), "doc_id", "text"), _size_class(F.col("size"))
+    counts = written(
+        documents.groupBy("source", size_class.alias("class"), F.floor(draw * HASH_RANGES).cast("int").alias("range"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")),
+        "source-counts",
+    )
+    targets = written(source_targets(counts.select("source", "size"), weights, max_repeats), "source-targets")
+    limits = written(extra_copies(counts, targets, seed), "source-limits")
+    known = targets.join(limits.withColumnRenamed("source", "__own"), F.col("source").eqNullSafe(F.col("__own"))).select(
+        F.col("source").alias("__source"), F.col("class").alias("__class"), "source_size", "target", "limit"
+    )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    extra = (drawn < rate - F.floor(rate)).cast("bigint")
     return (
-        documents.join(targets, F.col("source").eqNullSafe(F.col("__source")))
-        .drop("__source")
-        .withColumn("copies", F.floor(rate) + extra)
+        documents.join(known, F.col("source").eqNullSafe(F.col("__source")) & (size_class == F.col("__class")))
+        .withColumn("copies", F.floor(rate) + (draw < F.col("limit")).cast("bigint"))
+        .drop("__source", "__class", "limit")
     )
 
 
