@@ -19,7 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ from stationflow.llm.words import mixed, slices, split_words
 
 MANIFEST = "file string, shard bigint, first_key bigint, last_key bigint, n_docs bigint, n_tokens bigint"
 ROWS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-#: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Distinct words whose ids a worker remembers; beyond it, it forgets the half it met first.
+REMEMBERED_WORDS = 800_000
 #: New words handed to the tokenizer at a time; its results take far more memory than the ids.
 NEW_WORDS_AT_ONCE = 10_000
 #: Words encoded as one text, and how the vocabulary marks tokens that end a word.
@@ -147,7 +147,8 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int, dtype: np.dtype) -
     words = split_words(texts, None)
     vocabulary = words.vocabulary.to_pylist()
     if len(known) + len(vocabulary) > REMEMBERED_WORDS:
-        known.clear()
+        for word in list(islice(known, len(known) // 2)):
+            del known[word]
     new = [w for w in vocabulary if w not in known]
     code = "H" if dtype.itemsize == 2 else "I"
     for some in batched(new, NEW_WORDS_AT_ONCE):
@@ -243,15 +244,22 @@ class Shard:
     def document(self, i: int) -> np.ndarray:
         return self.ids[self.ends[i] : self.ends[i + 1]]
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The position of the document with each key; -1 for missing keys."""
+        found = self.index.find(keys)
+        return np.where(found < 0, -1, np.append(self.record, -1)[found])
+
     def lookup(self, key: int) -> np.ndarray | None:
         """Ids of the document with this key, or None."""
-        found = int(self.index.find(np.array([key], np.int64))[0])
-        return None if found < 0 else self.document(int(self.record[found]))
+        place = int(self.places(np.array([key], np.int64))[0])
+        return None if place < 0 else self.document(place)
 
 
 def read_shards(manifest: DataFrame, folder: str) -> DataFrame:
     """One row per document, read from the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
+    Documents are fetched by key through the index.  Only those that it can't
+    tell apart, with a NULL or a repeated key, are read by position.
     ``start`` counts the ids of all documents before it, over all shards; the
     checksum is over the ids as little-endian unsigned 32-bit integers.
     """
@@ -262,11 +270,18 @@ def read_shards(manifest: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(folder, row["file"])
-                sums = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in range(len(shard.keys))]
+                keys, times = np.unique(shard.keys[shard.given], return_counts=True)
+                alone = keys[times == 1]
+                places = shard.places(alone)
+                if (places < 0).any():
+                    raise ValueError(f"the index of {row['file']} lacks keys of its documents")
+                others = np.flatnonzero(~shard.given | np.isin(shard.keys, keys[times > 1]))
+                places = np.concatenate([places, others])
+                sums = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in places.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(shard.keys, mask=~shard.given), pa.array(row["base"] + shard.ends[:-1]),
-                        pa.array(np.diff(shard.ends)), pa.array(sums, pa.int64()),
+                        pa.array(np.concatenate([alone, shard.keys[others]]), mask=np.concatenate([np.zeros(len(alone), bool), ~shard.given[others]])),
+                        pa.array(row["base"] + shard.ends[places]), pa.array(np.diff(shard.ends)[places]), pa.array(sums, pa.int64()),
                     ],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
