@@ -22,15 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one document of each group of near duplicates, the first as they are stored."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(_by_number(rows))
+    return _without(rows, groups.where("doc_id <> component_id")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.decontaminate(docs, table(spark, folder, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    rows = _numbered(docs)
+    found = decontaminate.decontaminate(_by_number(rows), table(spark, folder, "benchmark"))
+    return _without(rows, found.where("n_hit > 0")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +45,22 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return token_files.token_files(docs, default_tokenizer(), END_OF_DOCUMENT)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in ``dropped``, which is stored first so that Spark knows its size."""
-    return docs.join(written(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, which tells apart rows whose ``doc_id`` is NULL or repeated."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose number is in ``dropped``, which is stored first so that Spark knows its size."""
+    numbers = written(dropped.select(F.col("doc_id").alias(ROW)), "dropped")
+    return rows.join(numbers, ROW, "left_anti")
 
 
 STAGES = [
