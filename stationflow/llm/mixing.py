@@ -75,7 +75,10 @@ def _fraction(*of: Column | str) -> Column:
 
 
 def extra_copies(counts: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """For each source and size class, ``limit``: documents with a draw below it get an extra copy.
+    """For each source, ``limits`` by size class: documents with a draw below it get an extra copy.
+
+    A source has at most some hundred classes, so the result stays small enough
+    to be sent to every task.
 
     ``counts`` has the number of documents (``n``) per ``source``, ``class`` and
     ``range`` of draws.  The windows see one row for each of these.
@@ -96,8 +99,9 @@ def extra_copies(counts: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     )
     # Whole ranges while they fit, then the part of the next one that is still wanted.
     share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("wanted") - F.col("below")) / F.col("n")))
-    limit = F.max(F.when(share > 0, (F.col("range") + share) / HASH_RANGES))
-    return ranges.groupBy("source", "class").agg(F.coalesce(limit, F.lit(0.0)).alias("limit"))
+    limit = F.coalesce(F.max(F.when(share > 0, (F.col("range") + share) / HASH_RANGES)), F.lit(0.0))
+    per_class = ranges.groupBy("source", "class").agg(limit.alias("limit"))
+    return per_class.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("class", "limit"))).alias("limits"))
 
 
 def mix(
@@ -120,13 +124,13 @@ def mix(
     targets = written(source_targets(counts.select("source", "size"), weights, max_repeats), "source-targets")
     limits = written(extra_copies(counts, targets, seed), "source-limits")
     known = targets.join(limits.withColumnRenamed("source", "__own"), F.col("source").eqNullSafe(F.col("__own"))).select(
-        F.col("source").alias("__source"), F.col("class").alias("__class"), "source_size", "target", "limit"
+        F.col("source").alias("__source"), "source_size", "target", F.col("limits").alias("__limits")
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     return (
-        documents.join(known, F.col("source").eqNullSafe(F.col("__source")) & (size_class == F.col("__class")))
-        .withColumn("copies", F.floor(rate) + (draw < F.col("limit")).cast("bigint"))
-        .drop("__source", "__class", "limit")
+        documents.join(known, F.col("source").eqNullSafe(F.col("__source")))
+        .withColumn("copies", F.floor(rate) + (draw < F.try_element_at("__limits", size_class)).cast("bigint"))
+        .drop("__source", "__limits")
     )
 
 
