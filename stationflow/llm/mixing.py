@@ -122,10 +122,11 @@ def mix(
         "source-counts",
     )
     targets = written(source_targets(counts.select("source", "size"), weights, max_repeats), "source-targets")
-    limits = written(extra_copies(counts, targets, seed), "source-limits")
+    limits = extra_copies(counts, targets, seed)
     known = targets.join(limits.withColumnRenamed("source", "__own"), F.col("source").eqNullSafe(F.col("__own"))).select(
         F.col("source").alias("__source"), "source_size", "target", F.col("limits").alias("__limits")
     )
+    known = written(known, "source-limits")  # so that Spark knows how small it is
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     return (
         documents.join(known, F.col("source").eqNullSafe(F.col("__source")))
