@@ -122,7 +122,8 @@ def test_daily_run_restarts_to_the_same_tables(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     whole, log = _run(spark, data_dir)
     assert [s for s in jobs.STEPS if log[s][0] == "ok"] == ["ingest", "transform", "union", "validate", "marts"]
-    assert log["tests"] == ("failed", None) and log["snapshot"] == ("skipped", None)
+    failed = read(spark, whole.model_tests).where("NOT passed").count()
+    assert failed > 0 and log["tests"] == ("failed", failed) and log["snapshot"] == ("skipped", None)
     assert log["validate"] == ("ok", 0)
     for stop in ["ingest", "union"]:
         part, first = _run(spark, data_dir, stop_after=stop)
