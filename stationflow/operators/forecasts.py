@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.functions.text import ntz, ntz_micros, whole_hours_floor
+from stationflow.functions.text import hours_between, ntz, ntz_micros, whole_hours_floor
 from stationflow.operators.payloads import pick_min
 from stationflow.operators.sizing import broadcast_if_small
 
@@ -116,6 +116,69 @@ def forecast_error_by_lead(pairs: DataFrame) -> DataFrame:
     )
 
 
+def skill_over_persistence(pairs: DataFrame, forecasts: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per model and lead time, whether forecasts beat repeating the last observed temperature.
+
+    ``pairs`` are ``paired_forecast_errors`` and ``observed`` is
+    ``observed_by_place_hour``.  The persistence forecast is the place's latest
+    observation strictly before the issue time, however old; pairs without one,
+    and forecasts issued after their hour, are left out.  ``skill`` is 1 for a
+    perfect forecast and below 0 for one worse than persistence.
+
+    The last observation is looked up once per place and issue time, not per
+    forecast, so the window of a place grows with the time span, not with its
+    number of forecasts.
+    """
+    issues = forecasts.select("lat", "lon", F.col("issued_ts_utc").alias("at")).dropna().distinct()
+    timeline = issues.select("*", F.lit(None).cast("double").alias("obs_temp_c"), F.lit(True).alias("issue")).unionByName(
+        observed.select("lat", "lon", F.col("forecast_ts_utc").alias("at"), "obs_temp_c", F.lit(False).alias("issue"))
+    )
+    # An observation at the very issue time comes after the issue, so it is not yet known.
+    until_now = Window.partitionBy("lat", "lon").orderBy("at", F.col("issue").desc())
+    last_known = (
+        timeline.withColumn("persistence_c", F.last("obs_temp_c", ignorenulls=True).over(until_now))
+        .where("issue AND persistence_c IS NOT NULL")
+        .select("lat", "lon", F.col("at").alias("issued_ts_utc"), "persistence_c")
+    )
+    square = lambda c: F.avg(F.pow(F.col(c) - F.col("obs_temp_c"), 2))
+    return (
+        pairs.where(F.col("issued_ts_utc") <= F.col("forecast_ts_utc"))
+        .join(last_known, ["lat", "lon", "issued_ts_utc"])
+        .groupBy("model_name", "lead_hours")
+        .agg(F.count(F.lit(1)).alias("pairs"), square("pred_temp_c").alias("_mse"), square("persistence_c").alias("_base"))
+        .select(
+            "model_name",
+            "lead_hours",
+            "pairs",
+            F.sqrt("_mse").alias("rmse"),
+            F.sqrt("_base").alias("persistence_rmse"),
+            F.when(F.col("_base") > 0, 1 - F.col("_mse") / F.col("_base")).alias("skill"),
+        )
+    )
+
+
+def stale_models(forecasts: DataFrame, as_of, max_age_hours: float) -> DataFrame:
+    """Model versions of a place whose newest issue is more than ``max_age_hours`` before ``as_of``.
+
+    ``model_newest_issued_ts_utc`` is the newest issue of any version of the
+    model at the place: later than the version's own where a newer version has
+    replaced it, equal where the feed has stopped.  Rows without an issue time
+    are ignored; NULL keys form groups of their own.
+    """
+    version = ["lat", "lon", "model_name", "model_version"]
+    newest = forecasts.where(F.col("issued_ts_utc").isNotNull()).groupBy(*version).agg(
+        F.max("issued_ts_utc").alias("newest_issued_ts_utc"), F.count(F.lit(1)).alias("forecasts")
+    )
+    # The window sees one row per version.
+    of_model = F.max("newest_issued_ts_utc").over(Window.partitionBy(*version[:3]))
+    return (
+        newest.withColumn("age_hours", hours_between(F.col("newest_issued_ts_utc"), ntz(as_of)))
+        .withColumn("model_newest_issued_ts_utc", of_model)
+        .where(F.col("age_hours") > max_age_hours)
+        .select(*version, "newest_issued_ts_utc", "age_hours", "forecasts", "model_newest_issued_ts_utc")
+    )
+
+
 def temperature_quantiles_by_location(staging: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of observed temperature per place.
 

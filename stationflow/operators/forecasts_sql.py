@@ -54,3 +54,29 @@ FORECAST_ERROR_BY_PLACE_SQL = f"""WITH {PAIRED_FORECAST_ERRORS_CTE}
 SELECT lat, lon, model_name, model_version, count(*) AS pairs, avg(error) AS mean_error,
        avg(abs(error)) AS mean_abs_error, sqrt(avg(error * error)) AS rmse
 FROM paired GROUP BY 1, 2, 3, 4"""
+
+SKILL_OVER_PERSISTENCE_SQL = f"""WITH {PAIRED_FORECAST_ERRORS_CTE},
+compared AS (
+  SELECT p.*, o.obs_temp_c AS persistence_c
+  FROM (SELECT * FROM paired WHERE issued_ts_utc <= forecast_ts_utc) p
+  ASOF JOIN observed o ON p.lat = o.lat AND p.lon = o.lon AND p.issued_ts_utc > o.obs_ts_utc
+)
+SELECT model_name, lead_hours, count(*) AS pairs, sqrt(avg((pred_temp_c - obs_temp_c) ** 2)) AS rmse,
+       sqrt(avg((persistence_c - obs_temp_c) ** 2)) AS persistence_rmse,
+       CASE WHEN avg((persistence_c - obs_temp_c) ** 2) > 0
+            THEN 1 - avg((pred_temp_c - obs_temp_c) ** 2) / avg((persistence_c - obs_temp_c) ** 2) END AS skill
+FROM compared GROUP BY 1, 2"""
+
+STALE_MODELS_SQL = """WITH versions AS (
+  SELECT lat, lon, model_name, model_version, max(issued_ts_utc) AS newest_issued_ts_utc, count(*) AS forecasts
+  FROM weather_forecasts WHERE issued_ts_utc IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+models AS (
+  SELECT lat, lon, model_name, max(issued_ts_utc) AS newest FROM weather_forecasts GROUP BY 1, 2, 3
+)
+SELECT v.lat, v.lon, v.model_name, v.model_version, v.newest_issued_ts_utc,
+       epoch_us(TIMESTAMP '2026-04-01 06:00:00' - v.newest_issued_ts_utc) / 3600000000.0 AS age_hours, v.forecasts,
+       m.newest AS model_newest_issued_ts_utc
+FROM versions v JOIN models m ON v.lat IS NOT DISTINCT FROM m.lat AND v.lon IS NOT DISTINCT FROM m.lon
+  AND v.model_name IS NOT DISTINCT FROM m.model_name
+WHERE v.newest_issued_ts_utc < TIMESTAMP '2026-04-01 06:00:00' - INTERVAL 48 HOUR"""

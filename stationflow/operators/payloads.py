@@ -167,14 +167,12 @@ def once(raw: DataFrame) -> DataFrame:
     return alone.unionByName(marked.where("_shared").drop("_shared").distinct())
 
 
-def readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every hour that each valid document with a name and an ingest time gives.
+def checked_documents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Documents with a name and an ingest time, parsed and checked, ready for ``hours_of``.
 
-    Rows have the document's place, its ``keep`` columns, the position ``_pos``
-    and what ``newest_first`` needs to order readings of one hour.  Document
-    text only decides between documents that share location, ingest time and
-    coordinates, which is rare; it is carried only for those, so later
-    aggregations do not move document text.
+    Document text only decides between documents that share location, ingest
+    time and coordinates, which is rare; ``_tie_text`` carries it only for
+    those, so later aggregations do not move document text.
     """
     usable = _usable(raw)
     shared = _shared_keys(usable)
@@ -182,9 +180,21 @@ def readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     docs = _with_shared(spread, shared, spread.columns).withColumn(
         "_tie_text", F.when(F.col("_shared"), F.col("response_json"))
     )
-    return _explode_hours(with_problem_reason(docs), [*_TIE_KEYS, *keep, "_tie_text"]).where(
-        F.col("obs_ts_utc").isNotNull()
-    )
+    return with_problem_reason(docs)
+
+
+def hours_of(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every hour that each valid one of the ``checked_documents`` gives."""
+    return _explode_hours(checked, [*_TIE_KEYS, *keep, "_tie_text"]).where(F.col("obs_ts_utc").isNotNull())
+
+
+def readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every hour that each valid document with a name and an ingest time gives.
+
+    Rows have the document's place, its ``keep`` columns, the position ``_pos``
+    and what ``newest_first`` needs to order readings of one hour.
+    """
+    return hours_of(checked_documents(raw, keep), keep)
 
 
 def newest_first() -> list[Column]:

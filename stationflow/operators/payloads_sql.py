@@ -92,7 +92,8 @@ LATEST_PAYLOAD_PER_LOCATION_SQL = f"""WITH {LATEST_PER_LOCATION_CTE}
 SELECT * FROM latest_per_location"""
 
 
-def _flatten(source: str, keep: str) -> str:
+def flatten_documents(source: str, keep: str) -> str:
+    """SELECT with one row per array position of each valid document of ``source``."""
     measures = ",\n      ".join(
         f"list_transform(json_extract(response_json, '$.hourly.{a}[*]'), lambda x: CAST(x AS DOUBLE)) AS {c}"
         for a, c in _MEASURES.items()
@@ -112,7 +113,7 @@ def _flatten(source: str, keep: str) -> str:
 HOURLY_FLATTEN_PART = f"""hourly_flatten AS (
   SELECT location_name, obs_ts_utc, lat, lon, temp_c, rel_humidity_pct, wind_speed_ms, precip_mm,
          TIMESTAMP '2026-04-01 06:00:00' AS load_ts_utc
-  FROM ({_flatten('SELECT * FROM latest_per_location', 'location_name, lat, lon')})
+  FROM ({flatten_documents('SELECT * FROM latest_per_location', 'location_name, lat, lon')})
 )"""
 
 HOURLY_FLATTEN_CTE = f"""{LATEST_PER_LOCATION_CTE},
@@ -130,7 +131,7 @@ def hourly_history_cte(archive: str = "weather_payloads", name: str = "hourly_hi
     SELECT *, row_number() OVER (
       PARTITION BY location_name, obs_ts_utc
       ORDER BY ingest_ts_utc DESC, lat ASC NULLS LAST, lon ASC NULLS LAST, response_json ASC NULLS LAST, pos ASC) AS rn
-    FROM ({_flatten(
+    FROM ({flatten_documents(
         f'SELECT * FROM {archive} WHERE location_name IS NOT NULL AND ingest_ts_utc IS NOT NULL',
         'location_name, ingest_ts_utc, lat, lon, response_json')})
     WHERE obs_ts_utc IS NOT NULL
@@ -162,7 +163,7 @@ documents AS (
 ),
 readings AS (
   SELECT location_name, ingest_ts_utc, obs_ts_utc, arg_min(struct_pack(t := temp_c), pos).t AS temp_c
-  FROM ({_flatten('SELECT * FROM documents', 'document, location_name, ingest_ts_utc')})
+  FROM ({flatten_documents('SELECT * FROM documents', 'document, location_name, ingest_ts_utc')})
   WHERE obs_ts_utc IS NOT NULL GROUP BY document, location_name, ingest_ts_utc, obs_ts_utc
 ),
 changes AS (

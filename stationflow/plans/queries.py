@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import events, forecasts, history, marts, payloads, quality
+from stationflow.operators import events, forecasts, history, marts, payloads, quality, series
 from stationflow.sources.tables import read_input
 
 DEFAULT_RUN_TS = "2026-04-01 06:00:00"
@@ -58,6 +58,11 @@ def daily_history_all_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.daily_history(payloads.hourly_history(_raw(spark, data_dir)))
 
 
+def complete_hourly_series(spark: SparkSession, data_dir: str, start="2026-01-01", end="2026-03-31") -> DataFrame:
+    """Gapless hourly temperatures per location, interpolated hours marked."""
+    return series.complete_hourly(payloads.hourly_history(_raw(spark, data_dir)), start, end)
+
+
 # -- hourly, daily and events ---------------------------------------------------
 
 
@@ -215,6 +220,25 @@ def daily_distinct_places(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN
     return forecasts.daily_distinct_places(staging_events(spark, data_dir, run_ts))
 
 
+def forecast_skill_over_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and lead time, whether supplied forecasts beat the last temperature observed before their issue."""
+    supplied = _forecasts(spark, data_dir)
+    hourly = payloads.hourly_history(_raw(spark, data_dir))
+    return forecasts.skill_over_persistence(
+        forecasts.paired_forecast_errors(supplied, hourly), supplied, forecasts.observed_by_place_hour(hourly)
+    )
+
+
+MAX_ISSUE_AGE_HOURS = 48
+
+
+def stale_forecast_models(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_TS, max_age_hours=MAX_ISSUE_AGE_HOURS
+) -> DataFrame:
+    """Model versions per place that have issued nothing for ``max_age_hours``."""
+    return forecasts.stale_models(_forecasts(spark, data_dir), as_of, max_age_hours)
+
+
 # -- history --------------------------------------------------------------------
 
 AS_OF = "2026-03-31 00:00:00"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.functions.text import ntz
-from stationflow.operators import events, forecasts, payloads, restatements, upsert
+from stationflow.operators import events, forecasts, payloads, restatements, series, upsert
 from stationflow.plans import jobs
 from stationflow.plans.queries import DEFAULT_RUN_TS, final_union, hourly_flatten
 from stationflow.sources.tables import new_database, read, read_input, refresh
@@ -228,6 +228,14 @@ def restated_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restated_days(documents, read(spark, wh.touched_days))
 
 
+def utc_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly history in real UTC and metres per second; documents that can't be converted are kept with the reason."""
+    wh = _warehouse(spark)
+    documents = series.with_units(payloads.checked_documents(read_input(spark, data_dir, "weather_payloads")))
+    refresh(payloads.problem_rows(documents, payloads.RAW_KEY), wh.unit_quarantine, allow_empty=True)
+    return series.utc_hourly_history(documents)
+
+
 BLEND_CUTOFF = "2026-03-15 00:00:00"
 
 

@@ -16,6 +16,7 @@ from stationflow.operators import (
     payloads_sql,
     quality_sql,
     restatements_sql,
+    series_sql,
     stations_sql,
     upsert_sql,
 )
@@ -69,6 +70,10 @@ MORE = [
     (R.compact_snapshot_history, history_sql.COMPACT_HISTORY_SQL),
     (R.assign_station_ids, stations_sql.ASSIGN_STATIONS_SQL),
     (R.restated_daily_weather, restatements_sql.RESTATED_DAYS_SQL),
+    (Q.complete_hourly_series, series_sql.COMPLETE_HOURLY_SQL),
+    (R.utc_hourly_history, series_sql.UTC_HOURLY_HISTORY_SQL),
+    (Q.forecast_skill_over_persistence, forecasts_sql.SKILL_OVER_PERSISTENCE_SQL),
+    (Q.stale_forecast_models, forecasts_sql.STALE_MODELS_SQL),
     (R.ingest_payload_batch, upsert_sql.INGEST_PAYLOAD_BATCH_SQL),
     (R.raw_upsert_replay_check, upsert_sql.RAW_UPSERT_REPLAY_CHECK_SQL),
     (R.upsert_batches_in_order, upsert_sql.UPSERT_BATCHES_IN_ORDER_SQL),
