@@ -132,6 +132,20 @@ def snapshot_changes(
     return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
 
 
+def undo_runs(history: DataFrame, run_ts) -> DataFrame:
+    """The history as it stood before the run at ``run_ts``; later runs are undone with it.
+
+    Versions opened since are gone, and versions closed since are open again.
+    ``history_as_of`` gives the same rows for every earlier time.
+    """
+    ts = ntz(run_ts)
+    return (
+        history.where(F.col("valid_from") < ts)
+        .withColumn("valid_to", F.when(F.col("valid_to") < ts, F.col("valid_to")))
+        .select(*schemas.HISTORY_COLUMNS)
+    )
+
+
 def snapshot_first_run(final: DataFrame, run_ts) -> DataFrame:
     """The history started from nothing: one open version per ready source row."""
     ready, _ = snapshot_source(final)

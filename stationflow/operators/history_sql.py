@@ -124,3 +124,20 @@ SELECT valid_from AS run_ts, record_type, count(*) AS added, count(*) FILTER (is
        count(*) FILTER (NOT is_new AND is_equal) AS load_only,
        (SELECT count(*) FROM versions t WHERE t.record_type = c.record_type AND t.valid_from <= c.valid_from) AS total_after
 FROM compared c GROUP BY valid_from, record_type"""
+
+
+def _redo_run_sql(run_ts: str) -> str:
+    """The snapshot at ``run_ts`` over what was known then, and the history without that run and later ones."""
+    snapshot = SNAPSHOT_WEATHER_FINAL_SQL.removeprefix("WITH ").replace("2026-04-01 06:00:00", run_ts)
+    for table in ["weather_payloads", "weather_forecasts", "final_history"]:
+        snapshot = snapshot.replace(table, f"earlier_{table}")
+    at = f"TIMESTAMP '{run_ts}'"
+    return f"""WITH earlier_weather_payloads AS (SELECT * FROM weather_payloads WHERE ingest_ts_utc <= {at}),
+earlier_weather_forecasts AS (SELECT * FROM weather_forecasts WHERE load_ts_utc <= {at}),
+earlier_final_history AS (
+  SELECT * REPLACE (CASE WHEN valid_to < {at} THEN valid_to END AS valid_to) FROM final_history WHERE valid_from < {at}
+),
+{snapshot}"""
+
+
+REDO_SNAPSHOT_RUN_SQL = _redo_run_sql("2026-03-31 06:00:00")

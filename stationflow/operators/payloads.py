@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import payload as P
+from stationflow.functions.keys import matching
 from stationflow.functions.text import ntz, ntz_micros, whole_hours_floor
 from stationflow.operators.sizing import broadcast_if_small, spread_for_parsing
 
@@ -203,7 +204,12 @@ def newest_first() -> list[Column]:
 
 
 def hourly_history(raw: DataFrame) -> DataFrame:
-    """Merged hourly history from every valid archived document.
+    """Merged hourly history from every valid archived document (``merge_readings``)."""
+    return merge_readings(readings(raw))
+
+
+def merge_readings(found: DataFrame) -> DataFrame:
+    """The reading that counts for each hour.
 
     One row per exact (location name, hour).  The value comes from the newest
     document covering the hour; ties go to the smallest lat, lon and document
@@ -211,8 +217,7 @@ def hourly_history(raw: DataFrame) -> DataFrame:
     """
     best = pick_min(newest_first(), ["lat", "lon", *HOURLY_MEASURES, "ingest_ts_utc"])
     return (
-        readings(raw)
-        .groupBy("location_name", "obs_ts_utc")
+        found.groupBy("location_name", "obs_ts_utc")
         .agg(best)
         .select(
             "location_name",
@@ -225,6 +230,38 @@ def hourly_history(raw: DataFrame) -> DataFrame:
     )
 
 
+# What makes two archive rows the same document; the text is compared by its SHA-256 digest.
+DOCUMENT = [*_TIE_KEYS, "digest"]
+
+
+def with_digest(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("digest", F.unhex(F.sha2("response_json", 256)))
+
+
+def rows_of_documents(raw: DataFrame, documents: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Archive rows that are one of ``documents``, or with ``left_anti`` those that are none."""
+    return matching(with_digest(raw), documents, DOCUMENT, how).select(*raw.columns)
+
+
+def superseded_documents(raw: DataFrame) -> DataFrame:
+    """Documents that neither the hourly history nor the newest per location needs.
+
+    These are documents whose every hour a newer one covers, invalid ones that
+    are not their location's newest, and those without a name or an ingest
+    time.  Only keys and digests are compared, so document text is not shuffled.
+    """
+    all_documents = with_digest(raw)
+    best = pick_min(newest_first(), DOCUMENT[1:])
+    supplies_an_hour = (
+        readings(all_documents, keep=("digest",))
+        .groupBy("location_name", "obs_ts_utc")
+        .agg(best)
+        .select("location_name", *[f"_best.{c}" for c in DOCUMENT[1:]])
+    )
+    needed = supplies_an_hour.unionByName(with_digest(latest_payload_per_location(raw)).select(*DOCUMENT)).distinct()
+    return matching(all_documents.select(*DOCUMENT).distinct(), needed, DOCUMENT, "left_anti")
+
+
 def observation_settling(raw: DataFrame) -> DataFrame:
     """How much later documents still revise an hour's temperature, by the hour's age.
 

@@ -175,3 +175,24 @@ changes AS (
 SELECT age_hours, count(*) AS readings, count(*) FILTER (change > 0) AS revised, avg(change) AS mean_abs_change,
        max(change) AS max_abs_change
 FROM changes WHERE change IS NOT NULL GROUP BY age_hours"""
+
+_DOCUMENT = "location_name, ingest_ts_utc, lat, lon, response_json"
+
+NEEDED_DOCUMENTS_SQL = f"""WITH {LATEST_PER_LOCATION_CTE},
+needed AS (
+  SELECT {_DOCUMENT} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY location_name, obs_ts_utc
+      ORDER BY ingest_ts_utc DESC, lat ASC NULLS LAST, lon ASC NULLS LAST, response_json ASC NULLS LAST, pos ASC) AS rn
+    FROM ({flatten_documents(
+        'SELECT * FROM weather_payloads WHERE location_name IS NOT NULL AND ingest_ts_utc IS NOT NULL', _DOCUMENT)})
+    WHERE obs_ts_utc IS NOT NULL
+  ) WHERE rn = 1
+  UNION
+  SELECT {_DOCUMENT} FROM latest_per_location
+)
+SELECT ingest_id, ingest_ts_utc, location_name, lat, lon, api_url, response_json FROM weather_payloads w
+WHERE EXISTS (
+  SELECT 1 FROM needed n
+  WHERE n.location_name = w.location_name AND n.ingest_ts_utc = w.ingest_ts_utc AND n.lat IS NOT DISTINCT FROM w.lat
+    AND n.lon IS NOT DISTINCT FROM w.lon AND n.response_json = w.response_json)"""

@@ -39,6 +39,14 @@ def touched_days(documents: DataFrame) -> DataFrame:
     return changed.groupBy("location_name").agg(F.collect_set(F.to_date("obs_ts_utc")).alias("days"))
 
 
+def readings_of_days(documents: DataFrame, days: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Readings on each location's ``days``; documents that mention none of them are not parsed."""
+    # The document mentions one of the days, or hides its times behind escapes.
+    covers = F.exists("days", lambda d: F.col("response_json").contains(d.cast("string"))) | F.col("response_json").rlike(_ESCAPED_TIME)
+    relevant = documents.join(broadcast_if_small(days), "location_name").where(covers)
+    return payloads.readings(relevant, keep=(*keep, "days")).where(F.array_contains("days", F.to_date("obs_ts_utc")))
+
+
 def _newest(side: str) -> Column:
     """The reading that counts for an hour on one side."""
     order = [c.alias(f"_o{i}") for i, c in enumerate(payloads.newest_first())]
@@ -70,10 +78,7 @@ def restated_days(documents: DataFrame, days: DataFrame) -> DataFrame:
     again with other coordinates can remove a day at one place and add it at
     another.
     """
-    # The document mentions one of the days, or hides its times behind escapes.
-    covers = F.exists("days", lambda d: F.col("response_json").contains(d.cast("string"))) | F.col("response_json").rlike(_ESCAPED_TIME)
-    relevant = documents.join(broadcast_if_small(days), "location_name").where(covers)
-    hours = payloads.readings(relevant, keep=("before", "after", "days")).where(F.array_contains("days", F.to_date("obs_ts_utc")))
+    hours = readings_of_days(documents, days, keep=("before", "after"))
     newest = hours.groupBy("location_name", "obs_ts_utc").agg(_newest("before").alias("old"), _newest("after").alias("new"))
     sides = F.array(*[F.when(F.col(s).isNotNull(), F.struct(F.lit(s).alias("side"), f"{s}.lat", f"{s}.lon", *[f"{s}.{m}" for m in payloads.HOURLY_MEASURES])) for s in ("old", "new")])
     daily = (

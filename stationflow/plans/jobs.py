@@ -10,6 +10,7 @@ with the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,10 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.functions.keys import matching
 from stationflow.functions.text import ntz
-from stationflow.operators import events, history, ledger, marts, payloads, quality, stations, upsert
+from stationflow.operators import (
+    events,
+    history,
+    history_trends,
+    ledger,
+    marts,
+    payloads,
+    quality,
+    restatements,
+    stations,
+    upsert,
+)
+from stationflow.operators.sizing import broadcast_if_small
 from stationflow.sources import compaction
 from stationflow.sources.tables import (
+    APPLIED,
     HISTORY_PARTITION,
     EmptyRefreshError,
     applied_mark,
@@ -94,10 +109,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, run_ts) -
     this = f"{digest[0]}/{digest[1]}"
     if this not in batches:
         touched = applied.select(F.to_date("ingest_ts_utc").alias(schemas.ARCHIVE_PARTITION)).distinct()
-        stored = read(spark, wh.raw)
-        before = stored.join(
-            touched, stored[schemas.ARCHIVE_PARTITION].eqNullSafe(touched[schemas.ARCHIVE_PARTITION]), "left_semi"
-        )
+        before = matching(read(spark, wh.raw), touched, [schemas.ARCHIVE_PARTITION])
         changed = _with_ingest_date(upsert.apply_batch(before.select(*RAW_COLUMNS), applied))
         mark = run + ",".join([*batches, this])
         replace_partitions(changed, wh.raw, schemas.ARCHIVE_PARTITION, schemas.RAW_STORED, mark=mark)
@@ -225,13 +237,33 @@ def snapshot_final(
     if stored_by != [HISTORY_PARTITION]:
         raise ValueError(f"{wh.final_history} must be stored by {HISTORY_PARTITION}; create it with load_history")
     events_now = read(spark, wh.final) if final is None else final
+    _keep_left_out(spark, wh, events_now, run_ts)
+    changes = history.snapshot_changes(read(spark, wh.final_history), events_now, run_ts, check_cols)
+    replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
+    return read(spark, wh.final_history).count()
+
+
+def _keep_left_out(spark: SparkSession, wh: Warehouse, events_now: DataFrame, run_ts) -> None:
     _, left_out = history.snapshot_source(events_now)
     left_out = left_out.withColumn("run_ts", ntz(run_ts))
     if table_exists(spark, wh.snapshot_quarantine):
         left_out = read(spark, wh.snapshot_quarantine).where(F.col("run_ts") != ntz(run_ts)).unionByName(left_out)
     refresh(left_out, wh.snapshot_quarantine, allow_empty=True)
-    changes = history.snapshot_changes(read(spark, wh.final_history), events_now, run_ts, check_cols)
-    replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
+
+
+def redo_snapshot(spark: SparkSession, wh: Warehouse, run_ts, final: DataFrame, check_cols=None) -> int:
+    """Undo the snapshot run at ``run_ts`` and all later ones, then repeat that one with the events ``final``.
+
+    Versions closed before the run are neither read nor rewritten.  The
+    repaired versions are stored whole before they replace the others, so a
+    failure keeps the old history.  Repairing again gives the same history.
+    Returns the history's row count.
+    """
+    stored = read(spark, wh.final_history)
+    _keep_left_out(spark, wh, final, run_ts)
+    changes = history.snapshot_changes(history.undo_runs(stored, run_ts), final, run_ts, check_cols)
+    since = stored.where(F.col("valid_to") >= ntz(run_ts))
+    replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY, emptied=since)
     return read(spark, wh.final_history).count()
 
 
@@ -315,6 +347,35 @@ def compact_archive(spark: SparkSession, wh: Warehouse, target_bytes: int = comp
     )
 
 
+def retire_documents(spark: SparkSession, wh: Warehouse) -> int:
+    """Move documents that newer ones have fully replaced from ``raw`` to ``raw_cold``; returns the rows moved.
+
+    The rows are first written to ``raw_retiring``, which stays filled until
+    both archives are changed.  A run that finds rows there finishes that move
+    first: the cold archive is marked with the move, so it takes the rows once,
+    and taking them out of ``raw`` twice does no harm.
+    """
+    date = schemas.ARCHIVE_PARTITION
+    if not table_exists(spark, wh.raw_retiring) or read(spark, wh.raw_retiring).isEmpty():
+        refresh(payloads.superseded_documents(read_archive(spark, wh)), wh.superseded, allow_empty=True)
+        rows = payloads.rows_of_documents(read(spark, wh.raw), broadcast_if_small(read(spark, wh.superseded)))
+        move = {APPLIED: uuid.uuid4().hex}
+        if not refresh(rows, wh.raw_retiring, allow_empty=True, ddl=schemas.RAW_STORED, properties=move):
+            return 0
+    rows, move = read(spark, wh.raw_retiring), applied_mark(spark, wh.raw_retiring)
+    dates = rows.select(date).distinct()
+    create_table(spark, wh.raw_cold, schemas.RAW_STORED, partition_by=date)
+    if applied_mark(spark, wh.raw_cold) != move:
+        cold = matching(read(spark, wh.raw_cold), dates, [date]).unionByName(rows)
+        replace_partitions(cold, wh.raw_cold, date, schemas.RAW_STORED, mark=move)
+    moved = broadcast_if_small(payloads.with_digest(rows).select(*payloads.DOCUMENT).distinct())
+    staying = payloads.rows_of_documents(matching(read(spark, wh.raw), dates, [date]), moved, "left_anti")
+    replace_partitions(staying, wh.raw, date, schemas.RAW_STORED, emptied=dates)
+    count = rows.count()
+    refresh(rows.limit(0), wh.raw_retiring, allow_empty=True)
+    return count
+
+
 # -- stations ---------------------------------------------------------------------
 
 
@@ -327,6 +388,54 @@ def assign_stations(spark: SparkSession, wh: Warehouse, documents: DataFrame, fo
     return found
 
 
+# -- trends over the whole history --------------------------------------------------
+
+
+def build_history_trends(spark: SparkSession, wh: Warehouse) -> int:
+    """Build ``history_trends`` from the whole archive and ``forecast``; returns its rows."""
+    days = history_trends.location_days(payloads.hourly_history(read_archive(spark, wh)))
+    refresh(days, wh.history_days, allow_empty=True)
+    trends = history_trends.history_trends(read(spark, wh.history_days), read(spark, wh.forecast))
+    return refresh(trends, wh.history_trends, allow_empty=True)
+
+
+def refresh_history_trends(spark: SparkSession, wh: Warehouse, batch: DataFrame, run_ts) -> int:
+    """Ingest a batch and bring ``history_trends`` up to date; returns the mart's rows.
+
+    Only documents that mention a touched day are parsed, and only places with
+    such a day are worked out again; one restated day can change the moving
+    averages of later ones.  Touched days are noted in ``restated_days`` before
+    the archive changes and stay there until the mart is done, so a run after a
+    failure catches up.  Each table stays readable until its replacement is whole.
+    """
+    refresh(upsert.split_batch(batch)[0], wh.raw_applied, allow_empty=True)
+    documents = restatements.documents_by_side(read_archive(spark, wh), read(spark, wh.raw_applied))
+    touched = restatements.touched_days(documents).select("location_name", F.explode("days").alias("event_date"))
+    if table_exists(spark, wh.restated_days):
+        touched = touched.unionByName(read(spark, wh.restated_days)).distinct()
+    refresh(touched, wh.restated_days, allow_empty=True)
+    ingest_batch(spark, wh, batch, run_ts)
+
+    touched = read(spark, wh.restated_days)
+    per_location = touched.groupBy("location_name").agg(F.collect_set("event_date").alias("days"))
+    hours = payloads.merge_readings(restatements.readings_of_days(read_archive(spark, wh), per_location))
+    refresh(history_trends.location_days(hours), wh.history_days_restated, allow_empty=True)
+    before, restated = read(spark, wh.history_days), read(spark, wh.history_days_restated)
+    replaced = before.join(touched, history_trends.LOCATION_DAY, "left_semi")
+    places = broadcast_if_small(replaced.unionByName(restated).select(*marts.PLACE).distinct())
+    kept = before.join(touched, history_trends.LOCATION_DAY, "left_anti")
+    refresh(kept.unionByName(restated), wh.history_days_next, allow_empty=True)
+
+    days, at = read(spark, wh.history_days_next), marts.PLACE
+    trends = history_trends.history_trends(matching(days, places, at), matching(read(spark, wh.forecast), places, at))
+    elsewhere = matching(read(spark, wh.history_trends), places, at, "left_anti")
+    rows = refresh(elsewhere.unionByName(trends), wh.history_trends, allow_empty=True)
+    # The old days name the places to work out, so they go last.
+    refresh(days, wh.history_days, allow_empty=True)
+    refresh(touched.limit(0), wh.restated_days, allow_empty=True)
+    return rows
+
+
 # -- forecasts --------------------------------------------------------------------
 
 

@@ -165,6 +165,25 @@ def compact_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, wh.final_history)
 
 
+def _events_known_at(raw: DataFrame, supplied: DataFrame, run_ts) -> DataFrame:
+    """The final events of a run that sees only documents ingested and forecasts loaded by its time."""
+    ts = ntz(run_ts)
+    latest = payloads.latest_payload_per_location(raw.where(F.col("ingest_ts_utc") <= ts))
+    return events.final_union(payloads.flatten_hourly(latest, run_ts), supplied.where(F.col("load_ts_utc") <= ts), run_ts)
+
+
+BAD_RUN = "2026-03-31 06:00:00"
+
+
+def redo_snapshot_run(spark: SparkSession, data_dir: str, bad_run=BAD_RUN) -> DataFrame:
+    """Undo the snapshot run at ``bad_run`` and repeat it on the tables as they are now; returns the history."""
+    wh = _warehouse(spark)
+    _seed_history(spark, wh, data_dir)
+    raw, supplied = (read_input(spark, data_dir, name) for name in ("weather_payloads", "weather_forecasts"))
+    jobs.redo_snapshot(spark, wh, bad_run, _events_known_at(raw, supplied, bad_run))
+    return read(spark, wh.final_history)
+
+
 BACKFILL_FIRST_DAY = "2026-03-25"
 BACKFILL_LAST_DAY = "2026-03-31"
 BACKFILL_RUN_TIME = "23:00:00"
@@ -186,12 +205,7 @@ def snapshot_backfill_runs(
     day = date.fromisoformat(str(first_day))
     while day <= date.fromisoformat(str(last_day)):
         run_ts = f"{day.isoformat()} {BACKFILL_RUN_TIME}"
-        ts = ntz(run_ts)
-        hourly = payloads.flatten_hourly(
-            payloads.latest_payload_per_location(raw.where(F.col("ingest_ts_utc") <= ts)), run_ts
-        )
-        final = events.final_union(hourly, fc.where(F.col("load_ts_utc") <= ts), run_ts)
-        jobs.snapshot_final(spark, wh, run_ts, final=final)
+        jobs.snapshot_final(spark, wh, run_ts, final=_events_known_at(raw, fc, run_ts))
         day += timedelta(days=1)
     return read(spark, wh.final_history)
 
@@ -236,6 +250,24 @@ def utc_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.utc_hourly_history(documents)
 
 
+def retire_superseded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move documents that newer ones have fully replaced to the cold archive; returns the archive that stays."""
+    wh = _warehouse(spark)
+    _seed_archive(spark, wh, data_dir)
+    jobs.retire_documents(spark, wh)
+    return jobs.read_archive(spark, wh)
+
+
+def refresh_history_trends(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Build the trends of the whole history, ingest the fetched batch and refresh them; returns the mart."""
+    wh = _warehouse(spark)
+    _seed_archive(spark, wh, data_dir)
+    _seed(spark, wh, data_dir, {"forecast": "weather_forecasts"})
+    jobs.build_history_trends(spark, wh)
+    jobs.refresh_history_trends(spark, wh, read_input(spark, data_dir, "payload_batch"), run_ts)
+    return read(spark, wh.history_trends)
+
+
 BLEND_CUTOFF = "2026-03-15 00:00:00"
 
 

@@ -65,7 +65,9 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 _ASIDE = "__previous"
 _PENDING = "__pending"
-_APPLIED, _WHOLE = "applied", "whole"
+APPLIED, _WHOLE = "applied", "whole"
+# Column of changed rows that is true where a row only names a partition to be emptied.
+_EMPTIED = "_emptied"
 # Column of changed rows that says which file each row goes to, counted from 0.
 FILE_NUMBER = "_file_number"
 
@@ -181,7 +183,7 @@ HISTORY_PARTITION = "valid_to"
 def applied_mark(spark: SparkSession, table: str) -> str | None:
     """The ``mark`` of the last marked write to ``table``."""
     _finish_pending(spark, table)
-    return _properties(spark, table).get(_APPLIED)
+    return _properties(spark, table).get(APPLIED)
 
 
 def _properties(spark: SparkSession, table: str) -> dict[str, str]:
@@ -196,6 +198,12 @@ def _finish_pending(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(pending)
     columns = spark.catalog.listColumns(table)
     rows = spark.table(pending)
+    emptied = []
+    if _EMPTIED in rows.columns:
+        partition = next(c.name for c in columns if c.isPartition)
+        without_rows = rows.groupBy(partition).agg(F.count_if(F.col(_EMPTIED).isNull()).alias("_rows")).where("_rows = 0")
+        emptied = [r[0] for r in without_rows.select(F.col(partition).cast("string")).collect()]
+        rows = rows.where(F.col(_EMPTIED).isNull())
     if FILE_NUMBER in rows.columns:
         files = (rows.agg(F.max(FILE_NUMBER)).first()[0] or 0) + 1
         rows = rows.repartitionById(files, FILE_NUMBER)
@@ -214,21 +222,31 @@ def _finish_pending(spark: SparkSession, table: str) -> None:
             spark.conf.unset(mode_key)
         else:
             spark.conf.set(mode_key, previous)
-    if _APPLIED in properties:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_APPLIED}' = '{properties[_APPLIED]}')")
+    for value in emptied:
+        spec = "null" if value is None else f"'{value}'"
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition} = {spec})")
+    if APPLIED in properties:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{APPLIED}' = '{properties[APPLIED]}')")
     spark.sql(f"DROP TABLE {pending}")
     spark.catalog.refreshTable(table)
 
 
 def replace_partitions(
-    df: DataFrame, table: str, partition_by: str, ddl: str, mark: str | None = None, whole: bool = False
+    df: DataFrame,
+    table: str,
+    partition_by: str,
+    ddl: str,
+    mark: str | None = None,
+    whole: bool = False,
+    emptied: DataFrame | None = None,
 ) -> int:
     """Replace only the partitions of ``table`` that the rows of ``df`` fall in.
 
     A failure while computing the rows changes nothing.  Once they are stored,
     the change is certain: a swap that stops half way is repeated by the next
-    access.  Partitions without rows in ``df`` are untouched, or emptied if
-    ``whole`` is set, which replaces the table.  ``mark`` is set on
+    access.  Partitions without rows in ``df`` are untouched, unless ``emptied``
+    has their value in its column ``partition_by``; ``whole`` empties them all,
+    which replaces the table.  ``mark`` is set on
     the table with the change, so a restarted job can tell that it was made
     (``applied_mark``).  With a column ``FILE_NUMBER``, rows of one number go to
     one file; a number must not span partitions.  Returns the number of rows written.
@@ -236,8 +254,14 @@ def replace_partitions(
     spark = df.sparkSession
     create_table(spark, table, ddl, partition_by=partition_by)
     _finish_pending(spark, table)
-    properties = ({} if mark is None else {_APPLIED: mark}) | ({_WHOLE: "true"} if whole else {})
+    properties = ({} if mark is None else {APPLIED: mark}) | ({_WHOLE: "true"} if whole else {})
     stored = ddl + f", {FILE_NUMBER} int" if FILE_NUMBER in df.columns else ddl
+    named = 0
+    if emptied is not None:
+        names = emptied.select(partition_by, F.lit(True).alias(_EMPTIED)).distinct()
+        named = names.count()
+        df = df.withColumn(_EMPTIED, F.lit(None).cast("boolean")).unionByName(names, allowMissingColumns=True)
+        stored += f", {_EMPTIED} boolean"
     rows = refresh(df, table + _PENDING, allow_empty=True, ddl=stored, properties=properties)
     _finish_pending(spark, table)
-    return rows
+    return rows - named

@@ -12,6 +12,7 @@ from stationflow.operators import (
     events_sql,
     forecasts_sql,
     history_sql,
+    history_trends_sql,
     marts_sql,
     payloads_sql,
     quality_sql,
@@ -74,6 +75,9 @@ MORE = [
     (R.utc_hourly_history, series_sql.UTC_HOURLY_HISTORY_SQL),
     (Q.forecast_skill_over_persistence, forecasts_sql.SKILL_OVER_PERSISTENCE_SQL),
     (Q.stale_forecast_models, forecasts_sql.STALE_MODELS_SQL),
+    (R.redo_snapshot_run, history_sql.REDO_SNAPSHOT_RUN_SQL),
+    (R.retire_superseded_documents, payloads_sql.NEEDED_DOCUMENTS_SQL),
+    (R.refresh_history_trends, history_trends_sql.HISTORY_TRENDS_SQL),
     (R.ingest_payload_batch, upsert_sql.INGEST_PAYLOAD_BATCH_SQL),
     (R.raw_upsert_replay_check, upsert_sql.RAW_UPSERT_REPLAY_CHECK_SQL),
     (R.upsert_batches_in_order, upsert_sql.UPSERT_BATCHES_IN_ORDER_SQL),
