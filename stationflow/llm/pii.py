@@ -1,36 +1,38 @@
 """Personal data in texts: exact patterns, and spans learned from labelers that disagree.
 
-E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern and always kept.  Access keys and tokens have no such pattern.  For
-them, every long string that doesn't look like a plain word, and all that has a
-known key format, is a candidate, on which several simple labelers vote or abstain: a pattern of known key formats, a
-gazetteer of words that announce a key, the characters around the string, and
-how evenly its characters are spread.
+E-mail addresses, IP addresses, payment cards and international phone numbers
+are found by pattern and always kept.  Access keys, names, street addresses and
+national phone numbers have no such pattern.  For each of these kinds, several
+simple labelers vote on every candidate or abstain: known formats, gazetteers,
+the words around the string, and how it is made up.
 
 No candidate is labelled by hand.  Expectation-maximisation over the votes of
-the whole corpus estimates how reliable each labeler is, and a classifier of the
-strings' shape is trained on the outcome; it decides on each span.  Votes and
-shapes take few distinct values, so both are fitted on counts that Spark makes.
+the whole corpus estimates how reliable each labeler of a kind is, and a
+classifier of the candidates' shapes is trained on the outcome; it decides on
+each span.  Votes and shapes take few distinct values, so both are fitted on
+counts that Spark makes.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from stationflow.llm.personal_labelers import ABSTAIN, NO, YES, addresses, names, national_phones
 from stationflow.llm.storage import written
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "secret")
-#: Probability from which a candidate is taken for a secret.
+KINDS = (*PATTERN_KINDS, "secret", "address", "name")
+#: Probability from which a candidate is taken for what it may be.
 SURE = 0.9
 SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
-FOUND = f"doc_id bigint, spans {SPANS}, candidates array<struct<start:bigint,end:bigint,votes:string,shape:string>>"
+FOUND = f"doc_id bigint, spans {SPANS}, candidates array<struct<kind:int,start:bigint,end:bigint,votes:string,shape:string>>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -39,7 +41,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LONG = re.compile(r"[A-Za-z0-9_+/-]{12,}+")
-_MIXED = re.compile(r"[A-Za-z][^0-9]*+[0-9]|[0-9][^A-Za-z]*+[A-Za-z]|[a-z][A-Z]")
+_DIGIT, _LETTER, _CAMEL = re.compile("[0-9]"), re.compile("[A-Za-z]"), re.compile("[a-z][A-Z]")
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?\Z")
 
 #: Formats of widely used access keys.
@@ -48,7 +50,6 @@ _KNOWN = re.compile(rf"(?<![A-Za-z0-9])(?:{_KEY_FORMATS.pattern})(?![A-Za-z0-9])
 #: Words that announce a key, and words that announce something harmless.
 _ANNOUNCES = re.compile(r"(?i)\b(?:token|secret|key|password|passwd|pwd|auth|bearer|credentials?)\b")
 _HARMLESS = re.compile(r"(?i)\b(?:page|version|figure|model|isbn|doi|http|https|www|chapter)\b")
-YES, NO, ABSTAIN = "1", "0", "-"
 
 
 def luhn(digits: str) -> bool:
@@ -90,7 +91,9 @@ def key_candidates(text: str) -> Iterator[tuple[int, int]]:
         at = m.start()
         known = [k.span() for k in _KNOWN.finditer(text, *m.span())]
         for a, b in [*known, (m.end(), m.end())]:
-            if a - at >= 12 and (_MIXED.search(text, at, a) or _ASSIGNED.search(text[max(0, at - 4) : at]) and re.search("[A-Za-z]", text[at:a])):
+            if a - at >= 12 and _LETTER.search(text, at, a) and (
+                _DIGIT.search(text, at, a) or _CAMEL.search(text, at, a) or _ASSIGNED.search(text[max(0, at - 4) : at])
+            ):
                 yield at, a
             if b > a:
                 yield a, b
@@ -121,32 +124,49 @@ def shape(text: str, start: int, end: int) -> str:
     )
 
 
+def keys(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, votes and shape of strings that may be keys."""
+    for a, b in key_candidates(text):
+        yield a, b, votes(text, a, b), shape(text, a, b)
+
+
+#: Learned kinds; where candidates overlap, the earlier kind has them.
+LEARNED = (("secret", keys), ("phone", national_phones), ("address", addresses), ("name", names))
+
+
+def candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, str, str]]:
+    """Kind, start, end, votes and shape of all candidates outside the spans that are ``taken``."""
+    for kind, propose in LEARNED:
+        taken = sorted(taken)
+        starts, own = [a for a, _ in taken], []
+        for a, b, said, form in propose(text):
+            i = bisect_left(starts, b)
+            if i == 0 or max(e for _, e in taken[max(0, i - 4) : i]) <= a:
+                own.append((a, b))
+                yield KINDS.index(kind), a, b, said, form
+        taken = taken + own
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [
             ("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))),
-            ("candidates", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("votes", pa.string()), ("shape", pa.string())]))),
+            ("candidates", pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("votes", pa.string()), ("shape", pa.string())]))),
         ]
     )
     for batch in batches:
-        spans, candidates = [], []
+        spans, maybe = [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
             found = pattern_spans(text)
-            taken = sorted((a, b) for _, a, b in found)
-            starts = [a for a, _ in taken]
-            maybe = []
-            for a, b in key_candidates(text):
-                i = int(np.searchsorted(starts, b)) - 1
-                if i < 0 or max(e for _, e in taken[max(0, i - 3) : i + 1]) <= a:
-                    maybe.append({"start": a, "end": b, "votes": votes(text, a, b), "shape": shape(text, a, b)})
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-            candidates.append(maybe)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, schema.field(1).type), pa.array(candidates, schema.field(2).type)], schema=schema)
+            proposed = candidates(text, [(a, b) for _, a, b in found])
+            maybe.append([{"kind": k, "start": a, "end": b, "votes": v, "shape": s} for k, a, b, v, s in proposed])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, schema.field(1).type), pa.array(maybe, schema.field(2).type)], schema=schema)
 
 
 def reliabilities(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """Probability that candidates with each vote pattern are secrets, and each labeler's reliability.
+    """Probability that candidates with each vote pattern are what they may be, and each labeler's reliability.
 
     Expectation-maximisation for two classes: a labeler has a probability of
     each answer for either class.  It starts from the majority of the votes.
@@ -165,7 +185,7 @@ def reliabilities(patterns: list[str], counts: np.ndarray, rounds: int = 100) ->
 
 
 def shape_classifier(shapes: list[str], secret: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Probability of a secret by shape alone: logistic regression on soft labels, by Newton steps."""
+    """Probability of a true candidate by shape alone: logistic regression on soft labels, by Newton steps."""
     known = sorted({(i, c) for s in shapes for i, c in enumerate(s)})
     x = np.array([[float(s[i] == c) for i, c in known] + [1.0] for s in shapes])
     w = np.zeros(x.shape[1])
@@ -176,6 +196,16 @@ def shape_classifier(shapes: list[str], secret: np.ndarray, counts: np.ndarray)
     return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
 
 
+def sure_shapes(seen: list[Row]) -> list[str]:
+    """The shapes that mark true candidates of one kind, from the ``count`` of each ``votes`` and ``shape``."""
+    total = lambda column, value: sum(r["count"] for r in seen if r[column] == value)
+    patterns, shapes = sorted({r.votes for r in seen}), sorted({r.shape for r in seen})
+    by_votes = dict(zip(patterns, reliabilities(patterns, np.array([total("votes", p) for p in patterns], float))[0]))
+    counts = np.array([total("shape", s) for s in shapes], float)
+    true = np.array([sum(r["count"] * by_votes[r.votes] for r in seen if r.shape == s) for s in shapes]) / counts
+    return [s for s, p in zip(shapes, shape_classifier(shapes, true, counts)) if p >= SURE]
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``base_spans`` of the patterns and ``spans`` with the learned ones added.
 
@@ -185,18 +215,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     texts have no spans; repeated rows are all returned.
     """
     found = written(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_search, FOUND), "personal-data")
-    seen = found.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.shape").count().collect()  # a few hundred vote patterns and shapes
-    sure: list[str] = []
-    if seen:
-        patterns = sorted({r.votes for r in seen})
-        by_votes = dict(zip(patterns, reliabilities(patterns, np.array([sum(r["count"] for r in seen if r.votes == p) for p in patterns], float))[0]))
-        shapes = sorted({r.shape for r in seen})
-        counts = np.array([sum(r["count"] for r in seen if r.shape == s) for s in shapes], float)
-        secret = np.array([sum(r["count"] * by_votes[r.votes] for r in seen if r.shape == s) for s in shapes]) / counts
-        sure = [s for s, p in zip(shapes, shape_classifier(shapes, secret, counts)) if p >= SURE]
+    groups = found.select(F.explode("candidates").alias("c")).groupBy("c.kind", "c.votes", "c.shape").count()
+    seen = groups.collect()  # a few hundred vote patterns and shapes
+    sure = [F.struct(F.lit(kind).alias("kind"), F.lit(s).alias("shape")) for kind in sorted({r.kind for r in seen}) for s in sure_shapes([r for r in seen if r.kind == kind])]
+    accepted = F.array(*sure) if sure else F.array().cast("array<struct<kind:int,shape:string>>")
     learned = F.transform(
-        F.filter("candidates", lambda c: F.array_contains(F.array(*map(F.lit, sure)).cast("array<string>"), c["shape"])),
-        lambda c: F.struct(F.lit(len(PATTERN_KINDS)).alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
+        F.filter("candidates", lambda c: F.array_contains(accepted, F.struct(c["kind"].alias("kind"), c["shape"].alias("shape")))),
+        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
     )
     base = F.sort_array("spans")
     return found.select("doc_id", base.alias("base_spans"), F.sort_array(F.concat("spans", learned.cast(SPANS))).alias("spans"))
