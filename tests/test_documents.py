@@ -7,7 +7,7 @@ import copy
 import pytest
 from helpers import ALPHA, G1_DOCUMENT, raw_frame, rows_by, ts
 
-from stationflow.operators import events, payloads
+from stationflow.operators import events, payloads, sizing
 
 RUN_TS = "2026-04-02 06:00:00"
 
@@ -138,3 +138,10 @@ def test_history_takes_newest_document_per_hour(spark):
     assert {hours[("beta", t)]["temp_c"] for (n, t) in hours if n == "beta"} == {50.0}
     daily = rows_by(events.daily_history(payloads.hourly_history(raw)), "location_name", "date")
     assert daily[("alpha", ts("2026-04-02 00:00:00").date())]["hours"] == 3
+
+
+def test_larger_archives_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TEXT_BYTES_PER_TASK", 200, raising=False)
+    raw = raw_frame(spark, [(f"station {i}", "2026-04-01 06:00:00", 1.0, 2.0, G1_DOCUMENT) for i in range(20)])
+    assert payloads.checked_documents(raw).rdd.getNumPartitions() >= 20
+    assert payloads.hourly_history(raw).count() == 80
