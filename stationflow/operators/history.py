@@ -46,21 +46,27 @@ def snapshot_source(final: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split this run's events into snapshot-ready rows and quarantined keys.
 
     A key with a NULL part, or carried by more than one row, is quarantined:
-    it produces no version and its history stays untouched.  One partial
-    aggregation per key counts the rows and keeps the values of a lone row,
-    so a key carried by very many rows is reduced in every task before the
-    shuffle; its output is already partitioned by key for the history join.
+    it produces no version and its history stays untouched.
+    """
+    return split_source(rows_per_key(final))
+
+
+def rows_per_key(final: DataFrame) -> DataFrame:
+    """Per event key its number of ``rows``, and the values if there is one.
+
+    One partial aggregation per key counts the rows and keeps the values of a
+    lone row, so a key carried by very many rows is reduced in every task before
+    the shuffle.  The least of each column is that of a lone row; numbers and
+    times alone are aggregated by hash, without sorting the events.
     """
     values = [c for c in schemas.FINAL_COLUMNS if c not in KEY]
-    per_key = final.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.struct(*values)).alias("_row")
-    )
+    return final.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), *[F.min(c).alias(c) for c in values])
+
+
+def split_source(per_key: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Snapshot-ready rows and quarantined keys of ``rows_per_key``."""
     bad = _key_has_null() | (F.col("rows") > 1)
-    ready = per_key.where(~bad).select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
-        *schemas.FINAL_COLUMNS
-    )
-    quarantined = per_key.where(bad).select(*KEY, "rows")
-    return ready, quarantined
+    return per_key.where(~bad).select(*schemas.FINAL_COLUMNS), per_key.where(bad).select(*KEY, "rows")
 
 
 def _new_version(src: str, run_ts: Column) -> Column:
@@ -97,6 +103,11 @@ def snapshot_changes(
     run_ts,
     check_cols: list[str] | None = None,
 ) -> DataFrame:
+    """The versions that a snapshot of the events ``final`` rewrites (``changes_from``)."""
+    return changes_from(history, snapshot_source(final)[0], run_ts, check_cols)
+
+
+def changes_from(history: DataFrame, ready: DataFrame, run_ts, check_cols: list[str] | None = None) -> DataFrame:
     """The versions a snapshot run rewrites: every version open before it, and the new ones.
 
     These are all the versions whose ``valid_to`` is NULL or ``run_ts`` after
@@ -105,7 +116,6 @@ def snapshot_changes(
     """
     check_cols = list(check_cols or schemas.TRACKED_COLUMNS)
     ts = ntz(run_ts)
-    ready, _ = snapshot_source(final)
     open_rows = history.where(F.col("valid_to").isNull()).select(
         *KEY, F.struct(*schemas.HISTORY_COLUMNS).alias("old")
     )

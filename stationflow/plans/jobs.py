@@ -237,18 +237,24 @@ def snapshot_final(
     if stored_by != [HISTORY_PARTITION]:
         raise ValueError(f"{wh.final_history} must be stored by {HISTORY_PARTITION}; create it with load_history")
     events_now = read(spark, wh.final) if final is None else final
-    _keep_left_out(spark, wh, events_now, run_ts)
-    changes = history.snapshot_changes(read(spark, wh.final_history), events_now, run_ts, check_cols)
+    ready = _ready_events(spark, wh, events_now, run_ts)
+    changes = history.changes_from(read(spark, wh.final_history), ready, run_ts, check_cols)
     replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY)
     return read(spark, wh.final_history).count()
 
 
-def _keep_left_out(spark: SparkSession, wh: Warehouse, events_now: DataFrame, run_ts) -> None:
-    _, left_out = history.snapshot_source(events_now)
+def _ready_events(spark: SparkSession, wh: Warehouse, events_now: DataFrame, run_ts) -> DataFrame:
+    """This run's snapshot-ready events; keys that are left out go to ``snapshot_quarantine``.
+
+    The events are worked out once and stored by key, since both need them.
+    """
+    refresh(history.rows_per_key(events_now), wh.snapshot_source, allow_empty=True)
+    ready, left_out = history.split_source(read(spark, wh.snapshot_source))
     left_out = left_out.withColumn("run_ts", ntz(run_ts))
     if table_exists(spark, wh.snapshot_quarantine):
         left_out = read(spark, wh.snapshot_quarantine).where(F.col("run_ts") != ntz(run_ts)).unionByName(left_out)
     refresh(left_out, wh.snapshot_quarantine, allow_empty=True)
+    return ready
 
 
 def redo_snapshot(spark: SparkSession, wh: Warehouse, run_ts, final: DataFrame, check_cols=None) -> int:
@@ -260,8 +266,8 @@ def redo_snapshot(spark: SparkSession, wh: Warehouse, run_ts, final: DataFrame,
     Returns the history's row count.
     """
     stored = read(spark, wh.final_history)
-    _keep_left_out(spark, wh, final, run_ts)
-    changes = history.snapshot_changes(history.undo_runs(stored, run_ts), final, run_ts, check_cols)
+    ready = _ready_events(spark, wh, final, run_ts)
+    changes = history.changes_from(history.undo_runs(stored, run_ts), ready, run_ts, check_cols)
     since = stored.where(F.col("valid_to") >= ntz(run_ts))
     replace_partitions(changes, wh.final_history, HISTORY_PARTITION, schemas.HISTORY, emptied=since)
     return read(spark, wh.final_history).count()

@@ -6,9 +6,12 @@ from collections import Counter
 
 import pytest
 from helpers import ts
+from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators import history
+from stationflow.plans import jobs
+from stationflow.sources.tables import new_database
 
 RUN_1 = "2026-04-01 06:00:00"
 RUN_2 = "2026-04-02 06:00:00"
@@ -105,3 +108,20 @@ def test_as_of_current_and_change_counts_agree_with_brute_force(spark):
     as_of = history.history_as_of(hist, "2026-04-01 12:00:00").collect()
     assert sorted(r["temp_c"] for r in as_of) == [1.0, 10.0, 11.0]
     assert len(history.current_history(hist.unionByName(hist)).collect()) == 4
+
+
+def test_a_snapshot_works_out_its_events_once(spark):
+    wh, read_rows = jobs.Warehouse(new_database(spark, "one_pass")), spark.sparkContext.accumulator(0)
+
+    def seen(value: float) -> float:
+        read_rows.add(1)
+        return value
+
+    at = F.lit("2026-04-01 00:00:00").cast("timestamp_ntz")
+    events = spark.range(6).select(
+        at.alias("event_ts_utc"), F.col("id").cast("double").alias("lat"), F.lit(1.0).alias("lon"),
+        F.udf(seen, "double")(F.col("id").cast("double")).alias("temp_c"), F.lit(None).cast("double").alias("pred_temp_c"),
+        F.lit("OBS").alias("record_type"), at.alias("load_ts_utc"),
+    )
+    assert jobs.snapshot_final(spark, wh, "2026-04-01 06:00:00", final=events) == 6
+    assert read_rows.value == 6
