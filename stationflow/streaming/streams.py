@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.functions import payload as P
+from stationflow.functions.keys import matching
 from stationflow.functions.text import ntz_micros
-from stationflow.operators import forecasts, upsert
-from stationflow.operators.payloads import HOURLY_MEASURES, asc_nulls_last_fields, pick_min, with_problem_reason
+from stationflow.operators import forecasts, payloads, upsert
+from stationflow.operators.payloads import HOURLY_MEASURES, asc_nulls_last_fields, pick_min
+from stationflow.operators.sizing import broadcast_if_small
 from stationflow.sources.tables import applied_mark, create_table, read, refresh, replace_partitions
 
 
@@ -50,6 +51,41 @@ def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
         raise query.exception()
 
 
+MICRO_BATCH = "_micro_batch"
+
+
+def run_and_merge(
+    stream: DataFrame,
+    checkpoint: str,
+    reduced: Callable[[DataFrame], DataFrame],
+    arrived: str,
+    ddl: str,
+    merge: Callable[[DataFrame], None],
+) -> None:
+    """Process everything that has arrived, and merge it once at the end of the run.
+
+    What ``reduced`` leaves of a micro-batch is kept in the table ``arrived``, in
+    a partition of its own, so a repeated micro-batch replaces itself.
+    ``merge`` gets the rows of all micro-batches and must give the same when it
+    is repeated: after a failure the next run merges what is still kept.
+    """
+    spark = stream.sparkSession
+    create_table(spark, arrived, f"{ddl}, {MICRO_BATCH} bigint", partition_by=MICRO_BATCH)
+    columns = schemas.column_names(ddl)
+
+    def keep(batch: DataFrame, number: int) -> None:
+        batch.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {arrived} PARTITION ({MICRO_BATCH} = {number}) SELECT * FROM {{rows}}",
+            rows=reduced(batch).select(*columns),
+        )
+
+    run_to_end(stream, checkpoint, keep, "append")
+    rows = read(spark, arrived).select(*columns)
+    if not rows.isEmpty():
+        merge(rows)
+    spark.sql(f"DROP TABLE {arrived}")
+
+
 def merge_by_key_in_partitions(updates: DataFrame, table: str, keys: list[str], part: str, stored_ddl: str) -> int:
     """Merge ``updates`` into ``table`` (stored by ``part``), rewriting only touched partitions.
 
@@ -126,18 +162,23 @@ def latest_forecast_stream(
 ) -> None:
     """Keep the newest issued forecast per place, hour, model and version as files arrive.
 
-    The same ordering as ``forecasts.latest_forecast_per_hour`` is kept in
-    state, so a late older issue never replaces a newer one.  The table is
-    stored by target date; a micro-batch rewrites only the dates it changes.
+    Each micro-batch is reduced by ``forecasts.latest_forecast_per_hour``, and
+    at the end of the run so are these rows together with the stored ones: a
+    late older issue never replaces a newer one.  The table is stored by target
+    date, and a run rewrites only the dates of its forecasts.
     """
-    rows = read_stream(spark, source, schemas.FORECASTS, max_files_per_trigger)
-    latest = forecasts.latest_forecast_per_hour(rows)
+    create_table(spark, table, LATEST_FORECAST_STORED, partition_by="forecast_date")
+    columns = schemas.column_names(LATEST_FORECAST)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        dated = batch.withColumn("forecast_date", F.to_date("forecast_ts_utc"))
-        merge_by_key_in_partitions(dated, table, forecasts.FORECAST_KEY, "forecast_date", LATEST_FORECAST_STORED)
+    def merge(arrived: DataFrame) -> None:
+        dates = broadcast_if_small(arrived.select(F.to_date("forecast_ts_utc").alias("forecast_date")).distinct())
+        current = matching(read(spark, table), dates, ["forecast_date"]).select(*columns)
+        latest = forecasts.latest_forecast_per_hour(current.unionByName(arrived))
+        dated = latest.withColumn("forecast_date", F.to_date("forecast_ts_utc"))
+        replace_partitions(dated, table, "forecast_date", LATEST_FORECAST_STORED)
 
-    run_to_end(latest, checkpoint, handle, "update")
+    arriving = read_stream(spark, source, schemas.FORECASTS, max_files_per_trigger)
+    run_and_merge(arriving, checkpoint, forecasts.latest_forecast_per_hour, f"{table}__arrived", LATEST_FORECAST, merge)
 
 
 def latest_forecast_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -159,12 +200,12 @@ def payload_upsert_stream(
 ) -> None:
     """Upsert arriving documents into ``archive``, starting from the archive ``base``.
 
-    A key may conflict only once a later micro-batch brings a second version,
-    and a conflicting key must not be applied at all.  So each micro-batch is
-    added to the distinct ``received`` rows, and the archive dates it touches
-    are recomputed from ``base`` and everything received for those dates: the
-    result equals one upsert of all rows, whatever the split, and a replayed
-    micro-batch adds nothing new.  ``received`` and ``archive`` are stored by
+    A key may conflict only once a later file brings a second version, and a
+    conflicting key must not be applied at all.  So at the end of a run what
+    arrived is added to the distinct ``received`` rows, and the archive dates it
+    touches are recomputed from ``base`` and everything received for those
+    dates: the result equals one upsert of all rows, whatever the split, and
+    rows that come again add nothing new.  ``received`` and ``archive`` are stored by
     ingest date, and a key never spans two dates, so other dates are not
     read or written.  Rows that are not applied are kept with their reason in
     ``<received>_quarantine``, for all dates so far.
@@ -182,12 +223,10 @@ def payload_upsert_stream(
     create_table(spark, received, stored, partition_by=part)
     if not spark.catalog.tableExists(archive) or applied_mark(spark, archive) is None:
         replace_partitions(dated(read(spark, base)), archive, part, stored, mark="seeded", whole=True)
-    staged = f"{received}__batch"
 
-    def handle(batch: DataFrame, _: int) -> None:
-        refresh(dated(batch), staged, allow_empty=True, ddl=stored)
-        arrived = read(spark, staged)
-        dates = arrived.select(part).distinct()
+    def merge(rows: DataFrame) -> None:
+        arrived = dated(rows)
+        dates = broadcast_if_small(arrived.select(part).distinct())
         seen = on_dates(read(spark, received), dates).select(*schemas.column_names(stored))
         replace_partitions(seen.unionByName(arrived).distinct(), received, part, stored)
         applied, _ = upsert.split_batch(on_dates(read(spark, received), dates).select(*raw_columns))
@@ -195,7 +234,8 @@ def payload_upsert_stream(
         changed = upsert.apply_batch(start, applied.select(*upsert.KEY, *upsert.UPDATED))
         replace_partitions(dated(changed), archive, part, stored)
 
-    run_to_end(read_stream(spark, source, schemas.RAW, max_files_per_trigger), checkpoint, handle, "append")
+    arriving = read_stream(spark, source, schemas.RAW, max_files_per_trigger)
+    run_and_merge(arriving, checkpoint, DataFrame.distinct, f"{received}__arrived", schemas.RAW, merge)
     _, quarantined = upsert.split_batch(read(spark, received).select(*raw_columns))
     refresh(quarantined, f"{received}_quarantine", allow_empty=True)
 
@@ -215,22 +255,17 @@ HOUR_KEY = ["location_name", "obs_ts_utc"]
 DOC_KEY = ["location_name", "source_ingest_ts_utc", "lat", "lon"]
 
 
-def _candidate_hours(docs: DataFrame) -> DataFrame:
-    """Hour rows of the valid documents in ``docs``, tagged with the document digest."""
-    keyed = docs.where(F.col("location_name").isNotNull() & F.col("ingest_ts_utc").isNotNull()).select(
-        "location_name", "ingest_ts_utc", "lat", "lon", "response_json",
-        F.sha2("response_json", 256).alias("_doc_sha"),
+def _hours_of_batch(docs: DataFrame) -> DataFrame:
+    """The reading that counts for each hour and month of ingest, with its document's digest and its position there.
+
+    Documents are dealt out by location and month, so hours are not shuffled.
+    """
+    found = payloads.readings(docs.withColumn("_doc_sha", F.sha2("response_json", 256)), keep=("_doc_sha",))
+    values = ["lat", "lon", *HOURLY_MEASURES, "ingest_ts_utc", "_doc_sha", "_pos"]
+    best = found.groupBy("location_name", "_month", "obs_ts_utc").agg(pick_min(payloads.newest_first(), values))
+    return best.select(
+        *HOUR_KEY, *[F.col(f"_best.{c}").alias("source_ingest_ts_utc" if c == "ingest_ts_utc" else c) for c in values]
     )
-    checked = with_problem_reason(keyed)
-    hours = checked.select(
-        "location_name",
-        F.col("ingest_ts_utc").alias("source_ingest_ts_utc"),
-        "lat",
-        "lon",
-        "_doc_sha",
-        F.posexplode(P.valid_hours(F.col("reason"), F.col("_doc"))).alias("_pos", "_hour"),
-    ).select("location_name", "source_ingest_ts_utc", "lat", "lon", "_doc_sha", "_pos", "_hour.*")
-    return hours.where(F.col("obs_ts_utc").isNotNull()).select(*schemas.column_names(HOURLY_HISTORY))
 
 
 def merge_hours(current: DataFrame, candidates: DataFrame, texts: DataFrame | None) -> DataFrame:
@@ -239,10 +274,13 @@ def merge_hours(current: DataFrame, candidates: DataFrame, texts: DataFrame | No
     Newest ingest first, then smallest lat and lon; documents sharing those
     compare by text (``texts``: key, digest and text of such documents), and
     an hour repeated in one document takes its first position.
+
+    Rows are dealt out by location and day.  The hours of a day mostly come
+    from one document, so they take little room side by side.
     """
     pool = current.unionByName(candidates)
     if texts is not None:
-        pool = pool.join(texts, [*DOC_KEY, "_doc_sha"], "left")
+        pool = pool.join(broadcast_if_small(texts), [*DOC_KEY, "_doc_sha"], "left")
     else:
         pool = pool.withColumn("_tie_text", F.lit(None).cast("string"))
     order = [
@@ -251,9 +289,10 @@ def merge_hours(current: DataFrame, candidates: DataFrame, texts: DataFrame | No
         F.col("_pos"),
     ]
     values = ["lat", "lon", *HOURLY_MEASURES, "source_ingest_ts_utc", "_doc_sha", "_pos"]
-    return pool.groupBy(*HOUR_KEY).agg(pick_min(order, values)).select(
-        *HOUR_KEY, *[F.col(f"_best.{c}").alias(c) for c in values]
-    ).select(*schemas.column_names(HOURLY_HISTORY))
+    dealt = pool.withColumn("_obs_date", F.to_date("obs_ts_utc")).repartition("location_name", "_obs_date")
+    return dealt.groupBy("location_name", "_obs_date", "obs_ts_utc").agg(pick_min(order, values)).select(
+        *HOUR_KEY, *[F.col(f"_best.{c}").alias(c) for c in values], "_obs_date"
+    ).select(*schemas.column_names(HOURLY_HISTORY_STORED))
 
 
 def hourly_history_stream(
@@ -268,45 +307,37 @@ def hourly_history_stream(
 
     A document ingested earlier than the stored winner of an hour never
     replaces it, whatever the arrival order.  Text decides only between
-    documents sharing location, ingest time and coordinates; when a
-    micro-batch brings such a pair, their texts are looked up in ``lookup``
-    (the document archive) for those keys only.  The result after the whole
-    stream equals ``payloads.hourly_history`` over the same documents.  The
-    table is stored by observation date; a micro-batch rewrites only the dates
-    its documents cover.
+    documents sharing location, ingest time and coordinates; when such a pair
+    arrives, their texts are looked up in ``lookup`` (the document archive) and
+    among the arrived files for those keys only.  The result after the whole
+    stream equals ``payloads.hourly_history`` over the same documents.
+
+    Each micro-batch is parsed once and reduced to about one row per hour.  These
+    rows are merged into the table at the end of the run; it is stored by
+    observation date, and only the dates that documents cover are rewritten.
     """
     create_table(spark, table, HOURLY_HISTORY_STORED, partition_by="_obs_date")
-    staged_docs, staged_hours = f"{table}__batch", f"{table}__candidates"
     columns = schemas.column_names(HOURLY_HISTORY)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        # The micro-batch is stored once and parsed once; later steps read files.
-        refresh(batch.select(*schemas.column_names(schemas.RAW)), staged_docs, allow_empty=True, ddl=schemas.RAW)
-        refresh(_candidate_hours(read(spark, staged_docs)), staged_hours, allow_empty=True, ddl=HOURLY_HISTORY)
-        candidates = read(spark, staged_hours)
-        dates = candidates.select(F.to_date("obs_ts_utc").alias("_obs_date")).distinct()
-        stored = read(spark, table)
-        current = stored.join(dates, stored["_obs_date"].eqNullSafe(dates["_obs_date"]), "left_semi").select(*columns)
+    def merge(candidates: DataFrame) -> None:
+        dates = broadcast_if_small(candidates.select(F.to_date("obs_ts_utc").alias("_obs_date")).distinct())
+        current = matching(read(spark, table), dates, ["_obs_date"]).select(*columns)
         pool_docs = current.select(*DOC_KEY, "_doc_sha").unionByName(candidates.select(*DOC_KEY, "_doc_sha"))
-        contested = (
+        contested = broadcast_if_small(
             pool_docs.distinct().groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") > 1)
+            .select(*DOC_KEY)
         )
         texts = None
         if not contested.isEmpty():
-            docs = read(spark, staged_docs)
-            known = lookup.unionByName(docs.select(*lookup.columns)).select(
-                "location_name",
-                F.col("ingest_ts_utc").alias("source_ingest_ts_utc"),
-                "lat",
-                "lon",
-                F.sha2("response_json", 256).alias("_doc_sha"),
-                F.col("response_json").alias("_tie_text"),
-            )
-            texts = known.join(contested.select(*DOC_KEY), DOC_KEY, "left_semi").dropDuplicates([*DOC_KEY, "_doc_sha"])
-        merged = merge_hours(current, candidates, texts).withColumn("_obs_date", F.to_date("obs_ts_utc"))
-        replace_partitions(merged, table, "_obs_date", HOURLY_HISTORY_STORED)
-
-    run_to_end(read_stream(spark, source, schemas.RAW, max_files_per_trigger), checkpoint, handle, "append")
+            arrived = spark.read.schema(schemas.RAW).parquet(source)
+            known = lookup.unionByName(arrived.select(*lookup.columns)).withColumnRenamed("ingest_ts_utc", "source_ingest_ts_utc")
+            texts = known.join(contested, DOC_KEY, "left_semi").select(
+                *DOC_KEY, F.sha2("response_json", 256).alias("_doc_sha"), F.col("response_json").alias("_tie_text")
+            ).dropDuplicates([*DOC_KEY, "_doc_sha"])
+        replace_partitions(merge_hours(current, candidates, texts), table, "_obs_date", HOURLY_HISTORY_STORED)
+
+    arriving = read_stream(spark, source, schemas.RAW, max_files_per_trigger)
+    run_and_merge(arriving, checkpoint, _hours_of_batch, f"{table}__arrived", HOURLY_HISTORY, merge)
 
 
 def hourly_history_rows(spark: SparkSession, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from compare import same_bags
-from helpers import data_root
+from helpers import ALPHA, G1_DOCUMENT, data_root, raw_frame
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -70,3 +70,23 @@ def test_document_streams_equal_batch_whatever_the_split(spark):
         )
     ok, why = same_bags(_rows(streams.archive_rows(spark, f"{db}.raw")), _rows(upsert.upsert(archive, batch)))
     assert ok, why
+
+
+def _counted(monkeypatch):
+    """The tables that streams rewrite from now on, one entry for each time."""
+    tables, replace = [], streams.replace_partitions
+    monkeypatch.setattr(streams, "replace_partitions", lambda df, table, *a, **k: tables.append(table) or replace(df, table, *a, **k))
+    return tables
+
+
+def test_hours_of_several_micro_batches_are_merged_once(spark, monkeypatch):
+    folder, db = tempfile.mkdtemp(prefix="stream-"), new_database(spark, "merged_hours")
+    days = ["2026-04-01 06:00:00", "2026-04-02 06:00:00", "2026-04-03 06:00:00"]
+    archive = raw_frame(spark, [(*ALPHA[:1], day, *ALPHA[1:], G1_DOCUMENT) for day in days])
+    for day in reversed(days):
+        archive.where(F.col("ingest_ts_utc") == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    rewritten = _counted(monkeypatch)
+    streams.hourly_history_stream(spark, f"{folder}/in", archive, f"{db}.hourly", f"{folder}/checkpoint")
+    assert rewritten == [f"{db}.hourly"]
+    ok, why = same_bags(_rows(streams.hourly_history_rows(spark, f"{db}.hourly")), _rows(payloads.hourly_history(archive)))
+    assert ok, why
