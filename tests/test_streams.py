@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from compare import same_bags
-from helpers import ALPHA, G1_DOCUMENT, data_root, raw_frame
+from helpers import ALPHA, G1_DOCUMENT, data_root, forecast_frame, raw_frame
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -90,3 +91,24 @@ def test_hours_of_several_micro_batches_are_merged_once(spark, monkeypatch):
     assert rewritten == [f"{db}.hourly"]
     ok, why = same_bags(_rows(streams.hourly_history_rows(spark, f"{db}.hourly")), _rows(payloads.hourly_history(archive)))
     assert ok, why
+
+
+def test_forecasts_kept_by_a_stopped_run_are_merged_by_the_next(spark, monkeypatch):
+    folder, db = tempfile.mkdtemp(prefix="stream-"), new_database(spark, "merged_forecasts")
+    issues = ["2026-04-01 03:00:00", "2026-04-01 01:00:00", "2026-04-01 02:00:00"]
+    for n, issued in enumerate(issues):
+        row = forecast_frame(spark, [("2026-04-02 00:00:00", issued, 1.0, 2.0, float(n))])
+        row.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    run = lambda: streams.latest_forecast_stream(spark, f"{folder}/in", f"{db}.latest", f"{folder}/checkpoint")
+
+    def stopped(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streams, "replace_partitions", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            run()
+    rewritten = _counted(monkeypatch)
+    run()
+    assert rewritten == [f"{db}.latest"]
+    assert [r["pred_temp_c"] for r in streams.latest_forecast_rows(spark, f"{db}.latest").collect()] == [0.0]
