@@ -10,7 +10,9 @@ import pytest
 from helpers import raw_frame, ts
 
 from stationflow import schemas
-from stationflow.sources import fetch, payload_files
+from stationflow.plans import jobs
+from stationflow.sources import fetch, payload_files, tables
+from stationflow.sources.tables import new_database
 
 
 def test_json_lines_round_trip_and_quarantine(spark):
@@ -59,3 +61,12 @@ def test_fetch_uses_the_injected_service_and_fails_on_errors(spark):
 
     with pytest.raises(Exception, match="HTTP 503"):
         fetch.fetch_payloads(sites, "2026-04-01 06:00:00", fetch=refuse).collect()
+
+
+def test_a_new_table_is_written_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tables, "refresh", lambda df, table, **_: stored.append(table))
+    wh = jobs.Warehouse(new_database(spark, "written_once"))
+    archive = raw_frame(spark, [("a", "2026-03-01 06:00:00", 1.0, 2.0, "{}"), ("a", None, 1.0, 2.0, "{}")])
+    assert jobs.load_archive(spark, wh, archive) == 2
+    assert stored == [] and jobs.read_archive(spark, wh).count() == 2
