@@ -6,8 +6,8 @@ ingest id and URL; other batch rows are added.  NULL key parts never match.
 
 The batch is small next to the archive.  Its size is measured first; when it
 fits under the broadcast threshold it is broadcast, and neither the archive's
-rows nor its keys are shuffled.  Beyond the threshold the joins stay shuffle
-joins.
+rows nor its keys are shuffled.  Of a larger batch the keys alone are usually
+small enough, so only the archive rows that it changes are shuffled.
 """
 
 from __future__ import annotations
@@ -70,16 +70,15 @@ def apply_batch(archive: DataFrame, applied: DataFrame) -> DataFrame:
     """
     keyed = applied.where(_has_key())
     incoming = broadcast_if_small(
-        keyed.select(*KEY, *[F.col(c).alias(f"_new_{c}") for c in UPDATED], F.lit(True).alias("_hit"))
+        keyed.select(*KEY, *[F.col(c).alias(f"_new_{c}") for c in UPDATED])
     )
-    updated = archive.join(incoming, KEY, "left").select(
-        *[
-            F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED else F.col(c)
-            for c in RAW_COLUMNS
-        ]
+    keys = broadcast_if_small(keyed.select(*KEY))
+    changed = archive.join(keys, KEY, "left_semi").join(incoming, KEY).select(
+        *[F.col(f"_new_{c}").alias(c) if c in UPDATED else F.col(c) for c in RAW_COLUMNS]
     )
+    updated = archive.join(keys, KEY, "left_anti").select(*RAW_COLUMNS).unionByName(changed)
     # Keys of the batch already in the archive: at most one row per batch key.
-    matched = archive.select(*KEY).join(incoming.select(*KEY), KEY, "left_semi").distinct()
+    matched = archive.select(*KEY).join(keys, KEY, "left_semi").distinct()
     added = applied.join(matched, KEY, "left_anti")
     added = added.select(
         F.lit(None).cast("string").alias("ingest_id"),

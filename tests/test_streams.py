@@ -93,6 +93,21 @@ def test_hours_of_several_micro_batches_are_merged_once(spark, monkeypatch):
     assert ok, why
 
 
+def test_documents_of_several_micro_batches_are_upserted_once(spark, monkeypatch):
+    folder, db = tempfile.mkdtemp(prefix="stream-"), new_database(spark, "merged_documents")
+    base = raw_frame(spark, [(*ALPHA[:1], "2026-04-01 06:00:00", *ALPHA[1:], "{}")])
+    refresh(base, f"{db}.base", ddl=schemas.RAW)
+    # The third file brings a second version of the second one's document, so neither is applied.
+    texts = [("2026-04-01 06:00:00", '{"v": 1}'), ("2026-04-01 07:00:00", '{"v": 2}'), ("2026-04-01 07:00:00", '{"v": 3}')]
+    arriving = [raw_frame(spark, [(*ALPHA[:1], at, *ALPHA[1:], text)]) for at, text in texts]
+    for file in arriving:
+        file.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    rewritten = _counted(monkeypatch)
+    streams.payload_upsert_stream(spark, f"{folder}/in", f"{db}.base", f"{db}.received", f"{db}.raw", f"{folder}/checkpoint")
+    assert sorted(rewritten) == [f"{db}.raw", f"{db}.raw", f"{db}.received"]  # The archive is first filled from its base.
+    assert [r["response_json"] for r in streams.archive_rows(spark, f"{db}.raw").collect()] == ['{"v": 1}']
+
+
 def test_forecasts_kept_by_a_stopped_run_are_merged_by_the_next(spark, monkeypatch):
     folder, db = tempfile.mkdtemp(prefix="stream-"), new_database(spark, "merged_forecasts")
     issues = ["2026-04-01 03:00:00", "2026-04-01 01:00:00", "2026-04-01 02:00:00"]
