@@ -50,7 +50,7 @@ ROW = "__row"
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` stored with a number for each row, which tells apart rows whose ``doc_id`` is NULL or repeated."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered", compression="zstd")
 
 
 def _by_number(rows: DataFrame) -> DataFrame:

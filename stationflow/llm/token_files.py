@@ -16,13 +16,13 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -33,8 +33,8 @@ from stationflow.llm.words import mixed, slices, split_words
 
 MANIFEST = "file string, shard bigint, first_key bigint, last_key bigint, n_docs bigint, n_tokens bigint"
 ROWS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-#: Distinct words whose ids a worker remembers; beyond it, it forgets the half it met first.
-REMEMBERED_WORDS = 800_000
+#: Distinct words whose ids a worker remembers, and their bytes; beyond either, it forgets the half it met first.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 800_000, 32 << 20
 #: New words handed to the tokenizer at a time; its results take far more memory than the ids.
 NEW_WORDS_AT_ONCE = 10_000
 #: Words encoded as one text, and how the vocabulary marks tokens that end a word.
@@ -101,6 +101,37 @@ class PerfectHash:
         return np.where(known, found, -1)
 
 
+class KnownWords:
+    """Words met before and their ids, in flat arrays.
+
+    Spark keeps Python workers, and with them these words, while it runs other
+    work; in a dictionary they would take several times the memory.
+    """
+
+    def __init__(self):
+        self.words = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def places(self, vocabulary: pa.StringArray, encoded: Callable[[list[str]], list[list[int]]]) -> np.ndarray:
+        """Where each word is among the known ones; those not met before are ``encoded`` and added."""
+        if len(self.words) + len(vocabulary) > REMEMBERED_WORDS or self.words.nbytes > REMEMBERED_BYTES:
+            half = len(self.words) // 2
+            self.words = self.words[half:]
+            self.ids, self.ends = self.ids[self.ends[half] :], self.ends[half:] - self.ends[half]
+        found = pc.index_in(vocabulary, value_set=self.words)
+        new = vocabulary.filter(found.is_null())
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        ids, sizes = [self.ids], []
+        for start in range(0, len(new), NEW_WORDS_AT_ONCE):
+            some = encoded(new[start : start + NEW_WORDS_AT_ONCE].to_pylist())
+            sizes += map(len, some)
+            ids.append(np.fromiter(chain.from_iterable(some), np.uint32))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
+        return places
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
@@ -109,7 +140,7 @@ def _tokenizer(path: str):
     tokenizer = Tokenizer.from_file(path)
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-    return tokenizer, {}, ends
+    return tokenizer, KnownWords(), ends
 
 
 def _word_ids(tokenizer, ends: np.ndarray, words: list[str]) -> list[list[int]]:
@@ -145,21 +176,11 @@ def encode(texts: pa.Array, tokenizer_file: str, end_id: int, dtype: np.dtype) -
     """
     tokenizer, known, word_ends = _tokenizer(tokenizer_file)
     words = split_words(texts, None)
-    vocabulary = words.vocabulary.to_pylist()
-    if len(known) + len(vocabulary) > REMEMBERED_WORDS:
-        for word in list(islice(known, len(known) // 2)):
-            del known[word]
-    new = [w for w in vocabulary if w not in known]
-    code = "H" if dtype.itemsize == 2 else "I"
-    for some in batched(new, NEW_WORDS_AT_ONCE):
-        for word, ids in zip(some, _word_ids(tokenizer, word_ends, list(some))):
-            known[word] = array(code, ids).tobytes()
-    pieces = [known[w] for w in vocabulary]
-    pieces.append(array(code, [end_id]).tobytes())
-    flat = np.frombuffer(b"".join(pieces), dtype)
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // dtype.itemsize
-    starts = np.cumsum(sizes) - sizes
-    codes = np.insert(words.codes, words.ends[1:], len(pieces) - 1)
+    places = known.places(words.vocabulary, lambda new: _word_ids(tokenizer, word_ends, new))
+    flat = np.append(known.ids, np.uint32(end_id)).astype(dtype)
+    starts = np.append(known.ends[places], len(known.ids))
+    sizes = np.append(known.ends[places + 1] - known.ends[places], 1)
+    codes = np.insert(words.codes, words.ends[1:], len(places))
     ends = words.ends + np.arange(len(words.ends))
     n = sizes[codes]
     placed = np.concatenate([[0], np.cumsum(n)])

@@ -201,7 +201,8 @@ def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(50):
         inside = y * (x @ w) < 1
-        new = np.linalg.solve(x[inside].T @ x[inside] + penalty * np.eye(x.shape[1]), x[inside].T @ y[inside])
+        near = x[inside]
+        new = np.linalg.solve(near.T @ near + penalty * np.eye(x.shape[1]), near.T @ y[inside])
         if np.allclose(new, w, atol=1e-6):
             break
         w = 0.5 * (w + new)
@@ -214,13 +215,16 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray) -> Model:
     Copies teach nothing new: of texts that share their first or last shingle
     in hash order, as near copies mostly do, only one is used.
     """
-    ends = np.array([(s[0], s[-1]) if len(s) else (0, i) for i, s in enumerate(shingle_sets(texts))], np.uint64).reshape(-1, 2)
+    pieces = slices(pa.RecordBatch.from_arrays([texts], names=["text"]))
+    sets = (s for piece in pieces for s in shingle_sets(piece.column("text")))
+    ends = np.array([(s[0], s[-1]) if len(s) else (0, i) for i, s in enumerate(sets)], np.uint64).reshape(-1, 2)
     own = np.zeros((2, len(texts)), bool)
     for k in range(2):
         own[k, np.unique(ends[:, k], return_index=True)[1]] = True
     keep = own.all(axis=0)
     texts, toxic = texts.filter(pa.array(keep)), toxic[keep]
     strings, text, word = _instances(texts)
+    pa.default_memory_pool().release_unused()
     letters = _letters(strings)
     landmarks = _landmarks(letters, text, word, toxic) if len(strings) else []
     if not landmarks:
@@ -237,7 +241,9 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray) -> Model:
     own = features(_letters(landmarks), landmarks)
     size, axes = np.linalg.eigh((own + own.T) / 2)
     root = axes @ np.diag(np.maximum(size, 1e-2) ** -0.5) @ axes.T
-    w = _separate(np.column_stack([x @ root, np.ones(len(x))]), y)
+    x = np.column_stack([x @ root, np.ones(len(x))])
+    w = _separate(x, y)
+    del x  # as large as the values of all words, which are needed on
     model = Model(landmarks, (root @ w[:-1]).tolist(), float(w[-1]))
     worst = _guilt(model.words(values), text, word, len(toxic))
     # Toxic texts count once more with a character put into each of their insults, at a place that varies.
