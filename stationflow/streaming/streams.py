@@ -256,13 +256,13 @@ DOC_KEY = ["location_name", "source_ingest_ts_utc", "lat", "lon"]
 
 
 def _hours_of_batch(docs: DataFrame) -> DataFrame:
-    """The reading that counts for each hour and month of ingest, with its document's digest and its position there.
+    """The reading that counts for each hour and slice of documents, with its document's digest and its position there.
 
-    Documents are dealt out by location and month, so hours are not shuffled.
+    Documents are dealt out by location and slice, so hours are not shuffled.
     """
     found = payloads.readings(docs.withColumn("_doc_sha", F.sha2("response_json", 256)), keep=("_doc_sha",))
     values = ["lat", "lon", *HOURLY_MEASURES, "ingest_ts_utc", "_doc_sha", "_pos"]
-    best = found.groupBy("location_name", "_month", "obs_ts_utc").agg(pick_min(payloads.newest_first(), values))
+    best = found.groupBy("location_name", "_slice", "obs_ts_utc").agg(pick_min(payloads.newest_first(), values))
     return best.select(
         *HOUR_KEY, *[F.col(f"_best.{c}").alias("source_ingest_ts_utc" if c == "ingest_ts_utc" else c) for c in values]
     )

@@ -6,6 +6,7 @@ import copy
 
 import pytest
 from helpers import ALPHA, G1_DOCUMENT, raw_frame, rows_by, ts
+from pyspark.sql import functions as F
 
 from stationflow.operators import events, payloads, sizing
 
@@ -145,3 +146,12 @@ def test_larger_archives_are_parsed_in_more_tasks(spark, monkeypatch):
     raw = raw_frame(spark, [(f"station {i}", "2026-04-01 06:00:00", 1.0, 2.0, G1_DOCUMENT) for i in range(20)])
     assert payloads.checked_documents(raw).rdd.getNumPartitions() >= 20
     assert payloads.hourly_history(raw).count() == 80
+
+
+def test_documents_of_one_busy_station_are_parsed_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TEXT_BYTES_PER_TASK", 4 * len(G1_DOCUMENT))
+    raw = raw_frame(spark, [("busy", f"2026-04-01 06:{i:02d}:00", 1.0, 2.0, G1_DOCUMENT) for i in range(60)])
+    per_task = payloads.checked_documents(raw).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task < 30
+    newest = payloads.hourly_history(raw).select("source_ingest_ts_utc").distinct().collect()
+    assert [r[0] for r in newest] == [ts("2026-04-01 06:59:00")]
