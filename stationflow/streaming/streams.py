@@ -25,7 +25,7 @@ from stationflow.functions.text import ntz_micros
 from stationflow.operators import forecasts, payloads, upsert
 from stationflow.operators.payloads import HOURLY_MEASURES, asc_nulls_last_fields, pick_min
 from stationflow.operators.sizing import broadcast_if_small
-from stationflow.sources.tables import applied_mark, create_table, read, refresh, replace_partitions
+from stationflow.sources.tables import applied_mark, create_table, read, refresh, replace_partitions, table_exists
 
 
 def read_stream(spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -162,15 +162,20 @@ def latest_forecast_stream(
 ) -> None:
     """Keep the newest issued forecast per place, hour, model and version as files arrive.
 
-    Each micro-batch is reduced by ``forecasts.latest_forecast_per_hour``, and
-    at the end of the run so are these rows together with the stored ones: a
-    late older issue never replaces a newer one.  The table is stored by target
-    date, and a run rewrites only the dates of its forecasts.
+    Micro-batches are kept as they arrive.  At the end of the run their rows and
+    the stored ones are reduced together by ``forecasts.latest_forecast_per_hour``:
+    a late older issue never replaces a newer one, and rows are grouped once.
+    The table is stored by target date, and a run rewrites only the dates of its
+    forecasts; the first run writes it directly.
     """
-    create_table(spark, table, LATEST_FORECAST_STORED, partition_by="forecast_date")
     columns = schemas.column_names(LATEST_FORECAST)
 
     def merge(arrived: DataFrame) -> None:
+        if not table_exists(spark, table):
+            latest = forecasts.latest_forecast_per_hour(arrived)
+            dated = latest.withColumn("forecast_date", F.to_date("forecast_ts_utc"))
+            replace_partitions(dated, table, "forecast_date", LATEST_FORECAST_STORED, whole=True)
+            return
         dates = broadcast_if_small(arrived.select(F.to_date("forecast_ts_utc").alias("forecast_date")).distinct())
         current = matching(read(spark, table), dates, ["forecast_date"]).select(*columns)
         latest = forecasts.latest_forecast_per_hour(current.unionByName(arrived))
@@ -178,7 +183,8 @@ def latest_forecast_stream(
         replace_partitions(dated, table, "forecast_date", LATEST_FORECAST_STORED)
 
     arriving = read_stream(spark, source, schemas.FORECASTS, max_files_per_trigger)
-    run_and_merge(arriving, checkpoint, forecasts.latest_forecast_per_hour, f"{table}__arrived", LATEST_FORECAST, merge)
+    run_and_merge(arriving, checkpoint, lambda batch: batch, f"{table}__arrived", LATEST_FORECAST, merge)
+    create_table(spark, table, LATEST_FORECAST_STORED, partition_by="forecast_date")
 
 
 def latest_forecast_rows(spark: SparkSession, table: str) -> DataFrame:

@@ -127,3 +127,15 @@ def test_forecasts_kept_by_a_stopped_run_are_merged_by_the_next(spark, monkeypat
     run()
     assert rewritten == [f"{db}.latest"]
     assert [r["pred_temp_c"] for r in streams.latest_forecast_rows(spark, f"{db}.latest").collect()] == [0.0]
+
+
+def test_forecasts_of_several_micro_batches_are_grouped_once(spark, monkeypatch):
+    folder, db = tempfile.mkdtemp(prefix="stream-"), new_database(spark, "grouped_forecasts")
+    for n in range(3):
+        row = forecast_frame(spark, [("2026-04-02 00:00:00", f"2026-04-01 0{n}:00:00", 1.0, 2.0, float(n))])
+        row.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    calls, latest = [], forecasts.latest_forecast_per_hour
+    monkeypatch.setattr(forecasts, "latest_forecast_per_hour", lambda rows: calls.append(1) or latest(rows))
+    streams.latest_forecast_stream(spark, f"{folder}/in", f"{db}.latest", f"{folder}/checkpoint")
+    assert len(calls) == 1
+    assert [r["pred_temp_c"] for r in streams.latest_forecast_rows(spark, f"{db}.latest").collect()] == [2.0]
