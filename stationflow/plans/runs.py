@@ -316,7 +316,10 @@ def train_temperature_forecaster(
     """
     wh = _warehouse(spark)
     _seed(spark, wh, data_dir, {"forecast": "weather_forecasts"})
-    levels, shapes = forecasts.fit_level_shape(payloads.hourly_history(read_input(spark, data_dir, "weather_payloads")), cutoff)
+    known = payloads.hourly_history(read_input(spark, data_dir, "weather_payloads")).where(F.col("obs_ts_utc") < ntz(cutoff))
+    # The parts of the model are fitted one by one; stored hours spare parsing every document for each of them.
+    refresh(known.select("lat", "lon", "obs_ts_utc", "temp_c"), wh.training_hours, allow_empty=True)
+    levels, shapes = forecasts.fit_level_shape(read(spark, wh.training_hours), cutoff)
     new = forecasts.forecast_level_shape(levels, shapes, cutoff, cutoff, last_hour)
     jobs.publish_forecasts(spark, wh, new)
     return (

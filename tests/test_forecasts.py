@@ -12,7 +12,7 @@ from helpers import forecast_frame, raw_frame, ts
 from pyspark.sql import functions as F
 
 from stationflow.operators import forecasts, payloads
-from stationflow.plans import queries as Q
+from stationflow.plans import queries as Q, runs
 from stationflow.sources.tables import read_input
 
 CUTOFF = "2026-03-29 00:00:00"
@@ -133,3 +133,11 @@ def test_distinct_places_within_five_percent(spark):
         for name in ["obs_places", "fcst_places"]:
             want = exact[name].get(row["event_date"], 0)
             assert abs(row[name] - want) <= 0.05 * want
+
+
+def test_forecaster_is_fitted_on_stored_hours(spark, sf_small, monkeypatch):
+    plans, fit = [], forecasts.fit_level_shape
+    text = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(forecasts, "fit_level_shape", lambda hours, cutoff: plans.append(text(hours)) or fit(hours, cutoff))
+    assert runs.train_temperature_forecaster(spark, sf_small).count() > 0
+    assert len(plans) == 1 and "parse_json" not in plans[0] and "response_json" not in plans[0]
