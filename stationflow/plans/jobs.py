@@ -399,7 +399,7 @@ def assign_stations(spark: SparkSession, wh: Warehouse, documents: DataFrame, fo
 
 def build_history_trends(spark: SparkSession, wh: Warehouse) -> int:
     """Build ``history_trends`` from the whole archive and ``forecast``; returns its rows."""
-    days = history_trends.location_days(payloads.hourly_history(read_archive(spark, wh)))
+    days = history_trends.location_days(payloads.hourly_history(read_archive(spark, wh), payloads.TEMPERATURE))
     refresh(days, wh.history_days, allow_empty=True)
     trends = history_trends.history_trends(read(spark, wh.history_days), read(spark, wh.forecast))
     return refresh(trends, wh.history_trends, allow_empty=True)
@@ -424,7 +424,7 @@ def refresh_history_trends(spark: SparkSession, wh: Warehouse, batch: DataFrame,
 
     touched = read(spark, wh.restated_days)
     per_location = touched.groupBy("location_name").agg(F.collect_set("event_date").alias("days"))
-    hours = payloads.merge_readings(restatements.readings_of_days(read_archive(spark, wh), per_location))
+    hours = payloads.merge_readings(restatements.readings_of_days(read_archive(spark, wh), per_location), payloads.TEMPERATURE)
     refresh(history_trends.location_days(hours), wh.history_days_restated, allow_empty=True)
     before, restated = read(spark, wh.history_days), read(spark, wh.history_days_restated)
     replaced = before.join(touched, history_trends.LOCATION_DAY, "left_semi")

@@ -197,7 +197,8 @@ def latest_forecast_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.paired_forecast_errors(_forecasts(spark, data_dir), payloads.hourly_history(_raw(spark, data_dir)))
+    hourly = payloads.hourly_history(_raw(spark, data_dir), payloads.TEMPERATURE)
+    return forecasts.paired_forecast_errors(_forecasts(spark, data_dir), hourly)
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +224,7 @@ def daily_distinct_places(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN
 def forecast_skill_over_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and lead time, whether supplied forecasts beat the last temperature observed before their issue."""
     supplied = _forecasts(spark, data_dir)
-    hourly = payloads.hourly_history(_raw(spark, data_dir))
+    hourly = payloads.hourly_history(_raw(spark, data_dir), payloads.TEMPERATURE)
     return forecasts.skill_over_persistence(
         forecasts.paired_forecast_errors(supplied, hourly), supplied, forecasts.observed_by_place_hour(hourly)
     )

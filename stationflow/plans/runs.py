@@ -275,7 +275,7 @@ def blend_forecasts(spark: SparkSession, data_dir: str, cutoff=BLEND_CUTOFF) ->
     """One combined forecast per place and hour from ``cutoff`` on, learned from earlier errors."""
     wh = _warehouse(spark)
     supplied = read_input(spark, data_dir, "weather_forecasts")
-    history = payloads.hourly_history(read_input(spark, data_dir, "weather_payloads")).where(F.col("obs_ts_utc") < ntz(cutoff))
+    history = payloads.hourly_history(read_input(spark, data_dir, "weather_payloads"), payloads.TEMPERATURE).where(F.col("obs_ts_utc") < ntz(cutoff))
     refresh(forecasts.fit_blend(forecasts.paired_forecast_errors(supplied, history), cutoff), wh.blend_weights, allow_empty=True)
     return forecasts.blend_forecasts(supplied, read(spark, wh.blend_weights), cutoff)
 
@@ -316,7 +316,7 @@ def train_temperature_forecaster(
     """
     wh = _warehouse(spark)
     _seed(spark, wh, data_dir, {"forecast": "weather_forecasts"})
-    known = payloads.hourly_history(read_input(spark, data_dir, "weather_payloads")).where(F.col("obs_ts_utc") < ntz(cutoff))
+    known = payloads.hourly_history(read_input(spark, data_dir, "weather_payloads"), payloads.TEMPERATURE).where(F.col("obs_ts_utc") < ntz(cutoff))
     # The parts of the model are fitted one by one; stored hours spare parsing every document for each of them.
     refresh(known.select("lat", "lon", "obs_ts_utc", "temp_c"), wh.training_hours, allow_empty=True)
     levels, shapes = forecasts.fit_level_shape(read(spark, wh.training_hours), cutoff)

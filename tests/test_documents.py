@@ -155,3 +155,10 @@ def test_documents_of_one_busy_station_are_parsed_in_several_tasks(spark, monkey
     assert per_task < 30
     newest = payloads.hourly_history(raw).select("source_ingest_ts_utc").distinct().collect()
     assert [r[0] for r in newest] == [ts("2026-04-01 06:59:00")]
+
+
+def test_history_of_temperatures_leaves_other_measures_out(spark):
+    raw = raw_frame(spark, [("alpha", "2026-04-01 06:00:00", 1.0, 2.0, G1_DOCUMENT)])
+    whole, part = payloads.hourly_history(raw), payloads.hourly_history(raw, payloads.TEMPERATURE)
+    assert not set(part.columns) & {"rel_humidity_pct", "wind_speed_ms", "precip_mm"}
+    assert sorted(map(str, part.collect())) == sorted(map(str, whole.select(*part.columns).collect()))
