@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.functions.text import hours_between, ntz, ntz_micros, whole_hours_floor
 from stationflow.operators.payloads import pick_min
-from stationflow.operators.sizing import broadcast_if_small
+from stationflow.operators.sizing import broadcast_if_small, tasks_for_rows
 
 FORECAST_KEY = ["lat", "lon", "forecast_ts_utc", "model_name", "model_version"]
 
@@ -48,15 +48,16 @@ def latest_forecast_per_hour(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def observed_by_place_hour(history: DataFrame) -> DataFrame:
+def observed_by_place_hour(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mean observed temperature per exact (lat, lon, hour) of the hourly history.
 
     Several stations can share coordinates; their values are averaged.  Only
-    hours with a non-NULL temperature are kept.
+    hours with a non-NULL temperature are kept.  ``keep`` names columns that
+    follow from place and hour.
     """
     return (
         history.where(F.col("temp_c").isNotNull())
-        .groupBy("lat", "lon", F.col("obs_ts_utc").alias("forecast_ts_utc"))
+        .groupBy(*keep, "lat", "lon", F.col("obs_ts_utc").alias("forecast_ts_utc"))
         .agg(F.avg("temp_c").alias("obs_temp_c"))
     )
 
@@ -80,16 +81,28 @@ def paired_forecast_errors(forecasts: DataFrame, history: DataFrame) -> DataFram
     """Each distinct forecast paired with the observation at its place and hour.
 
     Forecasts need a prediction and an issue time; pairs need an observed
-    value.  Repeated forecast rows are removed after the join: the join already
-    partitions rows by place and hour, so removing them needs no second shuffle.
+    value.  Repeated forecast rows are removed after the join.
+
+    Both sides are dealt out once by a hash of place and hour, into tasks whose
+    size doesn't grow with the forecasts.  Averaging, joining and removing
+    repeated rows all happen there: Spark would shuffle again for keys that are
+    floating point numbers.
     """
+    tasks = tasks_for_rows(forecasts)
+    dealt = lambda df, hour: df.withColumn("_spot", F.xxhash64("lat", "lon", hour)).repartition(tasks, "_spot")
     fc = clean_forecasts(forecasts).where(
         F.col("pred_temp_c").isNotNull() & F.col("issued_ts_utc").isNotNull()
+        & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("forecast_ts_utc").isNotNull()
     )
-    obs = observed_by_place_hour(history)
-    paired = fc.join(obs, ["lat", "lon", "forecast_ts_utc"], "inner")
+    places = history.where(F.col("temp_c").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    f = dealt(fc, "forecast_ts_utc").alias("f")
+    o = observed_by_place_hour(dealt(places, "obs_ts_utc"), ("_spot",)).alias("o")
+    # Ranges of one value compare exactly, but do not become keys to shuffle by.
+    same = [F.col(f"f.{c}").between(F.col(f"o.{c}"), F.col(f"o.{c}")) for c in ("lat", "lon", "forecast_ts_utc")]
+    paired = f.join(o, [F.col("f._spot") == F.col("o._spot"), *same], "inner").select("f.*", "o.obs_temp_c")
     return (
         paired.select(
+            "_spot",
             "lat",
             "lon",
             "forecast_ts_utc",
@@ -103,6 +116,7 @@ def paired_forecast_errors(forecasts: DataFrame, history: DataFrame) -> DataFram
             (F.col("pred_temp_c") - F.col("obs_temp_c")).alias("error"),
         )
         .distinct()
+        .drop("_spot")
     )
 
 
@@ -378,7 +392,7 @@ def blend_forecasts(forecasts: DataFrame, fitted: DataFrame, cutoff) -> DataFram
         & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("pred_temp_c").isNotNull()
     )
     # Rows dealt out by place and hour stay there for both steps below.
-    rows = usable.repartition("lat", "lon", "forecast_ts_utc").distinct()
+    rows = usable.repartition(tasks_for_rows(usable), "lat", "lon", "forecast_ts_utc").distinct()
     band = _lead_band(whole_hours_floor(F.col("issued_ts_utc"), F.col("forecast_ts_utc")))
     biases, spreads = fitted.select("model_name", "model_version", "bias").distinct(), fitted.drop("bias")
     usual = fitted.groupBy(F.col("band").alias("_band")).agg(F.first("usual").alias("_usual"))

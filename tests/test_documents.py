@@ -145,7 +145,9 @@ def test_larger_archives_are_parsed_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TEXT_BYTES_PER_TASK", 200, raising=False)
     raw = raw_frame(spark, [(f"station {i}", "2026-04-01 06:00:00", 1.0, 2.0, G1_DOCUMENT) for i in range(20)])
     assert payloads.checked_documents(raw).rdd.getNumPartitions() >= 20
-    assert payloads.hourly_history(raw).count() == 80
+    history = payloads.hourly_history(raw)
+    assert history.count() == 80
+    assert history.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30
 
 
 def test_documents_of_one_busy_station_are_parsed_in_several_tasks(spark, monkeypatch):

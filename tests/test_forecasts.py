@@ -11,7 +11,7 @@ from helpers import data_root
 from helpers import forecast_frame, raw_frame, ts
 from pyspark.sql import functions as F
 
-from stationflow.operators import forecasts, payloads
+from stationflow.operators import forecasts, payloads, sizing
 from stationflow.plans import queries as Q, runs
 from stationflow.sources.tables import read_input
 
@@ -61,6 +61,25 @@ def test_pairs_use_the_mean_of_co_located_stations(spark):
     assert {r["lead_hours"]: r["rmse"] for r in skill.collect()} == {9: 2.0, -1: 2.0}
 
 
+def _most_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_more_forecasts_are_paired_and_blended_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4)
+    hours = [f"2026-04-{day:02d}T{hour:02d}:00" for day in (1, 2, 3) for hour in range(24)]
+    measures = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation"]
+    raw = raw_frame(spark, [("a", "2026-04-04 00:00:00", 0.0, 1.0, {"hourly": {"time": hours, **{m: [1.0] * 72 for m in measures}}})])
+    # The station's latitude of zero equals the forecasts' negative zero.
+    fc = forecast_frame(spark, [(h.replace("T", " ") + ":00", "2026-03-31 12:00:00", -0.0, 1.0, 3.0) for h in hours] * 2)
+    pairs = forecasts.paired_forecast_errors(fc, payloads.hourly_history(raw))
+    assert [(r["error"], r["count"]) for r in pairs.groupBy("error").count().collect()] == [(2.0, 72)]
+    assert _most_in_a_task(pairs) < 20
+    cutoff = "2026-04-01 00:00:00"
+    blended = forecasts.blend_forecasts(fc, forecasts.fit_blend(pairs, cutoff), cutoff)
+    assert blended.count() == 72 and _most_in_a_task(blended) < 20
+
+
 def test_forecaster_beats_persistence_on_held_out_days(spark):
     history = payloads.hourly_history(read_input(spark, _medium(), "weather_payloads"))
     levels, shapes = forecasts.fit_level_shape(history, CUTOFF)
